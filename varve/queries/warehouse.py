@@ -1,0 +1,36 @@
+"""Taking the raw sources in: checking them, landing them and loading the dimensions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from varve.jobs.landing import land_hits
+from varve.jobs.yearly import dimension_report, load_dimension_tables
+from varve.plans.traffic import first_deliveries
+from varve.reports.quality import BUSINESS_KEYS, business_key_report, hit_accounting
+from varve.sources.raw import read_source
+from varve.sources.workspace import new_folder
+
+
+def source_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report every business key in the sources that is repeated or has a null part."""
+    sources = {table: read_source(spark, source_dir, table) for table in BUSINESS_KEYS}
+    return business_key_report(sources)
+
+
+def web_events_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove re-delivered hits, keeping the first arrival of each and counting the deliveries."""
+    return first_deliveries(read_source(spark, source_dir, "web_events"))
+
+
+def web_events_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """File the raw hits by day, and account for those that the daily loads will drop."""
+    hits = read_source(spark, source_dir, "web_events")
+    devices = read_source(spark, source_dir, "devices")
+    dated, undated = land_hits(hits, new_folder(spark))
+    return hit_accounting(dated.read().unionByName(undated.read()), devices)
+
+
+def dimension_load_entry(spark: SparkSession, source_dir: str, as_of: int = 2021) -> DataFrame:
+    """Load both cumulative dimensions and both histories, and report on what was stored."""
+    target_dir = new_folder(spark)
+    load_dimension_tables(spark, source_dir, target_dir, as_of)
+    return dimension_report(spark, target_dir, as_of)

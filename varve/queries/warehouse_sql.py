@@ -1,0 +1,68 @@
+"""The results of the source checks and load reports, in DuckDB's SQL."""
+
+from varve.plans.actors_sql import snapshots
+from varve.plans.players_sql import PLAYER_STATES
+
+
+def _violations(table: str, *key: str) -> str:
+    parts = [*key, "NULL", "NULL"][:3]
+    texts = ", ".join(f"{part}::VARCHAR AS key_{place}" for place, part in enumerate(parts, 1))
+    return f"""
+        SELECT '{table}' AS table_name, {texts}, count(*) AS row_count,
+               count(DISTINCT content) AS variants,
+               {" OR ".join(f"{part} IS NULL" for part in key)} AS has_null
+        FROM (SELECT COLUMNS(lambda name: name <> 'received_at') FROM {table}) AS content
+        GROUP BY {", ".join(key)} HAVING row_count > 1 OR has_null"""
+
+
+def _load_report(name: str, rows: str, key: str, period: str, history: str, state: str) -> str:
+    return f"""
+        SELECT '{name}' AS dimension, {period} AS period, count(*) AS snapshot_rows,
+               count(*) FILTER (is_active) AS active_rows,
+               sum(len({history}))::BIGINT AS history_entries,
+               count(*) FILTER (opens) AS intervals_opened
+        FROM (SELECT *, lag(struct_pack({state})) OVER (PARTITION BY {key} ORDER BY {period})
+                        IS DISTINCT FROM struct_pack({state}) AS opens
+              FROM {rows} WHERE {period} <= 2021)
+        GROUP BY ALL"""
+
+
+KEY_VIOLATIONS = " UNION ALL ".join(
+    [
+        _violations("player_seasons", "player_name", "season"),
+        _violations("actor_films", "actorid", "filmid"),
+        _violations("game_details", "game_id", "team_id", "player_id"),
+        _violations("devices", "device_id"),
+    ]
+)
+
+FIRST_DELIVERIES = """
+    SELECT *, count(*) OVER hit AS deliveries
+    FROM web_events
+    WINDOW hit AS (PARTITION BY user_id, device_id, host, event_time)
+    QUALIFY row_number() OVER (hit ORDER BY received_at) = 1"""
+
+HIT_ACCOUNTING = """
+    SELECT event_time::DATE AS day, count(*) AS hits,
+           count(*) - count(user_id) AS anonymous_hits, count(*) - count(host) AS no_host_hits,
+           count(*) FILTER (NOT EXISTS (FROM devices
+                                        WHERE devices.device_id = web_events.device_id
+                                          AND browser_type IS NOT NULL)) AS no_browser_hits,
+           count(*) FILTER (received_at::DATE > event_time::DATE) AS late_hits
+    FROM web_events GROUP BY day"""
+
+DIMENSION_REPORT = " UNION ALL ".join(
+    [
+        _load_report(
+            "players",
+            PLAYER_STATES,
+            "player_name",
+            "current_season",
+            "seasons",
+            "scoring_class, is_active",
+        ),
+        _load_report(
+            "actors", snapshots(), "actorid", "year", "films", "actor, quality_class, is_active"
+        ),
+    ]
+)

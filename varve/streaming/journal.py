@@ -1,0 +1,36 @@
+"""Additive stream state that is safe to replay and never has to expire."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from varve.functions.periods import Period, parse_period
+from varve.sources.files import Location
+
+
+def record_batch(
+    subtotals: DataFrame, batch_id: int, folder: str, section: Column
+) -> tuple[list[Period], DataFrame]:
+    """File a batch's subtotals in the journal at ``folder``, by ``section``.
+
+    Returns the sections that the batch touched, and all subtotals ever filed in them. Adding
+    those up gives the true totals: a replayed batch replaces its own entry instead of counting
+    twice. Untouched sections are not read, so old days cost storage but no time or memory.
+    """
+    spark = subtotals.sparkSession
+    (
+        subtotals.withColumns({"section": section, "batch": F.lit(batch_id)})
+        .hint("rebalance", "section")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("section", "batch")
+        .parquet(folder)
+    )
+    journal = Location(spark, folder)
+    touched = [
+        name
+        for name in journal.names()
+        if name.startswith("section=") and (journal / f"{name}/batch={batch_id}").exists()
+    ]
+    reader = spark.read.schema(subtotals.schema).option("basePath", folder)
+    entries = reader.parquet(*(f"{folder}/{name}" for name in touched)).select(subtotals.columns)
+    return [parse_period(name.removeprefix("section=")) for name in touched], entries
