@@ -68,7 +68,9 @@ class SnapshotLoad(PeriodLoad):
         return self.table.partitions()
 
     def backfill(self, first: Period, last: Period) -> None:
-        self.table.replace(self.build(first, last), period_range(first, last))
+        # Each task fans its entities out into every period. Only the compact state before that
+        # is ever shuffled, never the snapshots, which grow with the square of the range.
+        self.table.replace(self.build(first, last), period_range(first, last), regroup=False)
 
     def load(self, period: Period) -> None:
         """Raises ``MissingPeriod`` rather than leave a gap, which would lose all history."""

@@ -47,6 +47,31 @@ def load_activity_tables(
         on_loaded(load.table.spec.name, day)
 
 
+def repair_activity_tables(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    first: date,
+    last: date,
+    since: date = traffic.FIRST_DAY,
+) -> dict[str, DataFrame]:
+    """Add the hits of the days ``first`` through ``last`` that arrived after their load.
+
+    Returns what changed in each table.
+    """
+    hits = read_source(spark, source_dir, "web_events")
+    devices = read_source(spark, source_dir, "devices")
+    late = hits.where(traffic.is_late() & F.col("event_time").cast("date").between(first, last))
+    browsers = user_devices_load(hits, devices, target_dir, since)
+    hosts = hosts_load(hits, target_dir, since)
+    arrays = HostActivityLoad(hits, target_dir)
+    return {
+        browsers.table.spec.name: browsers.repair(late),
+        hosts.table.spec.name: hosts.repair(late),
+        arrays.table.spec.name: arrays.restate(first, last),
+    }
+
+
 def activity_report(spark: SparkSession, target_dir: str, first: date, last: date) -> DataFrame:
     """Count from the stored tables the keys that were active, and known, on each day."""
     days = period_range(first, last)

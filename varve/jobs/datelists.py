@@ -62,7 +62,7 @@ class DateListLoad(SnapshotLoad):
         # The latest snapshot goes last: until it is replaced, a rerun finds the same work to do.
         for days in (stale[:-1], stale[-1:]):
             if days:
-                self.table.replace(self._snapshots(repaired, days), days)
+                self.table.replace(self._snapshots(repaired, days), days, regroup=False)
 
         as_of = F.col(self._layout.as_of)
         action = F.when(as_of >= F.col("known_from"), "updated").otherwise("inserted")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.periods import each_period
+from varve.functions.periods import each_period, period_range
 from varve.jobs.base import SnapshotLoad
 from varve.operators import scd
-from varve.operators.spans import clip
+from varve.operators.spans import as_spans, clip
 from varve.plans import actors, players, tables
 from varve.sources.table import Table, TableSpec
 from varve.sources.workspace import Scratch, materialize
@@ -15,20 +15,20 @@ from varve.sources.workspace import Scratch, materialize
 class HistoryLoad(SnapshotLoad):
     """Stores a complete version of a history per as-of year, so every version stays readable.
 
-    ``spans`` are the dimension's states: derived from the facts, or stored snapshots seen
-    through ``as_spans``.
+    ``states`` is the stored table of a dimension's snapshots, or its states as spans.
     """
 
     def __init__(
-        self, spans: DataFrame, target_dir: str, spec: TableSpec, history: scd.History
+        self, states: Table | DataFrame, target_dir: str, spec: TableSpec, history: scd.History
     ) -> None:
-        self.table = Table(spans.sparkSession, target_dir, spec)
-        self._spans = spans
+        spark = states.spark if isinstance(states, Table) else states.sparkSession
+        self.table = Table(spark, target_dir, spec)
+        self._states = states
         self._history = history
 
     def build(self, first: int, last: int) -> DataFrame:
         history, version = self._history, self.table.spec.partition
-        intervals = scd.collapse(clip(self._spans, last=last), history)
+        intervals = scd.collapse(self._spans(None, last), history)
         # An earlier version is the latest one, cut off at its own year.
         versions = each_period(F.greatest(history.start, F.lit(first)), F.lit(last))
         return intervals.withColumn(version, versions).withColumn(
@@ -36,13 +36,21 @@ class HistoryLoad(SnapshotLoad):
         )
 
     def advance(self, previous: DataFrame, period: int) -> DataFrame:
-        merged = scd.increment(previous, clip(self._spans, period, period), self._history, period)
+        merged = scd.increment(previous, self._spans(period, period), self._history, period)
         return merged.withColumn(self.table.spec.partition, F.lit(period))
 
+    def _spans(self, first: int | None, last: int) -> DataFrame:
+        """Raises ``MissingPeriod`` if a stored snapshot in the range is not finished."""
+        if isinstance(self._states, DataFrame):
+            return clip(self._states, first, last)
+        if first is None:
+            first = min([last, *self._states.partitions()])
+        return as_spans(self._states.read(period_range(first, last)), self._states.spec.partition)
 
-def player_history_load(spans: DataFrame, target_dir: str) -> HistoryLoad:
+
+def player_history_load(states: Table | DataFrame, target_dir: str) -> HistoryLoad:
     """The ``players_scd`` table: scoring class and activity."""
-    return HistoryLoad(spans, target_dir, tables.PLAYERS_SCD, players.STATE_HISTORY)
+    return HistoryLoad(states, target_dir, tables.PLAYERS_SCD, players.STATE_HISTORY)
 
 
 def profile_history_load(spans: DataFrame, target_dir: str) -> HistoryLoad:
@@ -50,9 +58,9 @@ def profile_history_load(spans: DataFrame, target_dir: str) -> HistoryLoad:
     return HistoryLoad(spans, target_dir, tables.PLAYER_PROFILES_SCD, players.PROFILE_HISTORY)
 
 
-def actor_history_load(spans: DataFrame, target_dir: str) -> HistoryLoad:
+def actor_history_load(states: Table | DataFrame, target_dir: str) -> HistoryLoad:
     """The ``actors_history_scd`` table: quality class and activity, with the actor's name."""
-    return HistoryLoad(spans, target_dir, tables.ACTORS_HISTORY_SCD, actors.NAMED_HISTORY)
+    return HistoryLoad(states, target_dir, tables.ACTORS_HISTORY_SCD, actors.NAMED_HISTORY)
 
 
 class ActorStates:

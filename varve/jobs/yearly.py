@@ -9,7 +9,6 @@ from varve.functions.periods import period_range, unbroken_runs
 from varve.jobs.base import PeriodLoad
 from varve.jobs.dimensions import actors_load, players_load
 from varve.jobs.histories import actor_history_load, player_history_load
-from varve.operators.spans import as_spans
 from varve.plans import actors, players, tables
 from varve.sources.raw import read_source
 from varve.sources.table import Table, TableSpec
@@ -32,8 +31,7 @@ def load_dimension_tables(
         (actors_load(credits, target_dir), actors.FIRST_YEAR, actor_history_load),
     ]:
         _backfill_unfinished(snapshots, first, as_of)
-        stored = as_spans(snapshots.table.read(), snapshots.table.spec.partition)
-        _backfill_unfinished(history_load(stored, target_dir), as_of, as_of)
+        _backfill_unfinished(history_load(snapshots.table, target_dir), as_of, as_of)
 
 
 def dimension_report(spark: SparkSession, target_dir: str, as_of: int) -> DataFrame:

@@ -93,10 +93,12 @@ def monthly_arrays_step(
     """Load one day into the ``stored`` rows of its month.
 
     Days may be repeated, skipped or loaded out of order. ``width`` is the number of slots that
-    the month already has, so that a key first seen on an earlier day gets as many.
+    the month already has, so that a key first seen on an earlier day gets as many. A key whose
+    only activity a reload takes back is dropped.
     """
     today = daily.where(F.col("day") == day)
-    return patch_slots(stored, today, layout, F.lit(max(width, day.day)), reset=day)
+    arrays = patch_slots(stored, today, layout, F.lit(max(width, day.day)), reset=day)
+    return arrays.where(F.exists(F.concat(*layout.metrics), lambda value: value != 0))
 
 
 def unpack_days(arrays: DataFrame, layout: MonthlyArrays) -> DataFrame:

@@ -63,21 +63,25 @@ def heavy_hitters(frame: DataFrame, columns: Sequence[str], share: float) -> Dat
     """The non-null values that stand on at least ``share`` of all rows, with their ``hits``.
 
     A frequent-items summary (Karp, Shenker and Papadimitriou, 2003) first names at most
-    ``2 / share`` candidates per column, among them every such value. A second pass counts only
-    those, so the long tail of rare values is never shuffled.
+    ``2 / share`` candidates per column, among them every such value. They are broadcast, and a second
+    pass counts only them, so the long tail of rare values is never shuffled.
     """
-    candidates = frame.freqItems(list(columns), share / 2).first()
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(F.col(name).isin(values), F.col(name).cast("string")).alias("key_value"),
-        )
-        for name, values in zip(columns, candidates)
-    ]
+    hashes = frame.select(*(F.xxhash64(name).alias(name) for name in columns))
+    candidates = (
+        hashes.freqItems(list(columns), share / 2)
+        .select(F.posexplode(F.array("*")).alias("position", "hashes"))
+        .select("position", F.explode("hashes").alias("hash"))
+    )
+    cells = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("position", "hash")
+    texts = F.array(*(F.col(name).cast("string") for name in columns))
     return (
-        frame.select(F.inline(F.array(*cells)))
-        .where(F.col("key_value").isNotNull())
-        .groupBy("column_name", "key_value")
+        frame.select(*columns, cells)
+        .join(F.broadcast(candidates), ["position", "hash"], "left_semi")
+        .groupBy(
+            F.get(F.lit(list(columns)), "position").alias("column_name"),
+            F.get(texts, "position").alias("key_value"),
+        )
         .agg(F.count("*").alias("hits"))
+        .where(F.col("key_value").isNotNull())
         .where(F.try_divide("hits", F.lit(frame.count())) >= share)
     )

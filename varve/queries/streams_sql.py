@@ -9,6 +9,8 @@ TIMELY_DAILY_METRICS = f"""
     SELECT host, day, hits AS daily_hits, visitors AS daily_unique_visitors
     FROM {host_daily(_TIMELY)}"""
 
+MISTIMED_HITS = f"SELECT * EXCLUDE (day, month) FROM {HOST_HITS} WHERE NOT {_TIMELY}"
+
 CLOSED_DAILY_METRICS = f"""{TIMELY_DAILY_METRICS}
     WHERE day + 3 <= (SELECT max(day) FROM {HOST_HITS} WHERE {_TIMELY})"""
 

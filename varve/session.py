@@ -6,11 +6,13 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints: adaptive execution picks the strategy from measured sizes
-    # and splits the partitions of hot keys.
+    # Adaptive execution picks each join's strategy from measured sizes, splits the partitions of
+    # hot keys and sizes the files that are written.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

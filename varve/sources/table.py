@@ -54,6 +54,11 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     order_by: tuple[str, ...] = ()
 
+    @property
+    def identity(self) -> list[str]:
+        """The partition column, then the rest of the key: the usual order of rows in a file."""
+        return list(dict.fromkeys([self.partition, *self.key]))
+
 
 def hash_bucket(column: str, buckets: int = 16) -> str:
     """SQL for partitioning a table that has no period, so that small changes rewrite little.
@@ -95,13 +100,22 @@ class Table:
         """The rows of those of the given partitions that are finished."""
         return self.read(set(partitions) & set(self.partitions()))
 
-    def replace(self, rows: DataFrame, partitions: Sequence[Period] | None = None) -> list[Period]:
+    def replace(
+        self, rows: DataFrame, partitions: Sequence[Period] | None = None, regroup: bool = True
+    ) -> list[Period]:
         """Make ``rows`` the content of ``partitions`` and leave the others untouched.
 
         A named partition that gets no row ends up finished and empty. Without ``partitions``,
         those that get rows are replaced. Returns the partitions replaced.
+
+        Rows for several partitions are shuffled so that each gets few, large files. Turn
+        ``regroup`` off when every task has enough rows for a file in each partition anyway.
         """
-        return self._overwrite(self._checked(rows, partitions), partitions)
+        rows = self._checked(rows, partitions)
+        if regroup and (partitions is None or len(partitions) > 1):
+            rows = rows.hint("rebalance", self.spec.partition)
+            rows = rows.sortWithinPartitions(self.spec.identity)
+        return self._overwrite(rows, partitions)
 
     def upsert(self, rows: DataFrame, on: Sequence[str] | None = None) -> None:
         """Add ``rows`` in place of the stored rows that match them on ``on``, or on the key."""
@@ -168,29 +182,25 @@ class Table:
         return [value for (value,) in values.collect()]
 
     def _checked(self, rows: DataFrame, partitions: Sequence[Period] | None) -> DataFrame:
-        """Lay ``rows`` out for writing, with the constraints as assertions in the same pass."""
+        """``rows`` with the constraints as assertions, which the write checks in the same pass.
+
+        Rows that are already partitioned by their key, or by part of it, are not shuffled again.
+        """
         spec = self.spec
         rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise SchemaMismatch(f"{spec.name} cannot take {rows.schema.simpleString()}")
         rows = self._with_partition(rows)
 
-        identity = list(dict.fromkeys([spec.partition, *spec.key]))
-        if not spec.key:
-            rows = rows.hint("rebalance", spec.partition).withColumn("_copy", F.lit(1))
-        else:
-            if partitions is None or len(partitions) > 1:
-                # Even ranges give each partition few files, however unequal the partitions are.
-                rows = rows.repartitionByRange(*identity)
-            copies = Window.partitionBy(*identity).orderBy(spec.partition)
-            rows = rows.withColumn("_copy", F.row_number().over(copies))
-
+        copies = Window.partitionBy(spec.identity).orderBy(spec.partition)
         problem = self._problem(partitions)
-        message = F.concat(F.lit(_REFUSAL), problem, F.lit(" at "), F.to_json(F.struct(*identity)))
-        rows = rows.where(F.assert_true(problem.isNull(), message).isNull()).drop("_copy")
-        if spec.order_by:
-            rows = rows.orderBy(spec.partition, *map(F.asc_nulls_last, spec.order_by))
-        return rows
+        culprit = F.to_json(F.struct(spec.identity), {"ignoreNullFields": "false"})
+        message = F.concat(F.lit(_REFUSAL), problem, F.lit(" at "), culprit)
+        return (
+            rows.withColumn("_copy", F.row_number().over(copies) if spec.key else F.lit(1))
+            .where(F.assert_true(problem.isNull(), message).isNull())
+            .drop("_copy")
+        )
 
     def _problem(self, partitions: Sequence[Period] | None) -> Column:
         """What is wrong with a row, or null."""
@@ -207,14 +217,7 @@ class Table:
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Period] | None) -> list[Period]:
         at_stake = self._folders() if partitions is None else self._folders() & set(partitions)
         old_files = {value: self._location(value).any_entry() for value in at_stake}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        try:
-            writer.partitionBy(self.spec.partition).parquet(self.folder.path)
-        except (PySparkException, Py4JJavaError) as error:
-            refusal = re.search(f"{_REFUSAL}(.*}})", str(error))
-            if refusal:
-                raise ConstraintViolation(f"{self.spec.name}: {refusal[1]}") from error
-            raise
+        self._write(rows)
 
         # Spark skips the partitions that got no row: their old files are still there.
         skipped = {value for value, file in old_files.items() if file and file.exists()}
@@ -228,6 +231,19 @@ class Table:
         self._finished.add(replaced)
         return sorted(replaced)
 
+    def _write(self, rows: DataFrame) -> None:
+        spec = self.spec
+        if spec.order_by:
+            rows = rows.orderBy(spec.partition, *map(F.asc_nulls_last, spec.order_by))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        try:
+            writer.partitionBy(spec.partition).parquet(self.folder.path)
+        except (PySparkException, Py4JJavaError) as error:
+            refusal = re.search(f"{_REFUSAL}(.*}})", str(error))
+            if refusal:
+                raise ConstraintViolation(f"{spec.name}: {refusal[1]}") from error
+            raise
+
     def _location(self, partition: Period) -> Location:
         return Location(self.spark, self.partition_path(partition))
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from varve.functions.bitmask import bit_string
 from varve.functions.keys import all_present
-from varve.functions.periods import month_start
+from varve.functions.periods import midnight, month_start
 from varve.operators.activity import merge_masks
 from varve.operators.datelist import merge_lists
 from varve.operators.reduced import daily_metrics, month_width, patch_slots
@@ -27,6 +27,10 @@ CLOSED_DAYS = "host_closed_days"
 
 _HOST_HIT = ("host", "user_id", "event_time")
 
+# A watermark starts at the epoch and drops whatever is older, so it runs 2000 years ahead.
+_EPOCH = date(1970, 1, 1)
+_WATERMARK_LEAD = date(3970, 1, 1) - _EPOCH
+
 
 def start_browser_lists(
     hits: DataFrame, devices: DataFrame, target_dir: str, interval: str | None = None
@@ -112,13 +116,13 @@ def start_closed_days(
     delay = f"{2 * lateness // timedelta(milliseconds=1)} milliseconds"
     closed = (
         hits.where(all_present(_HOST_HIT) & _is_timely(lateness))
-        .withColumn("instant", _utc_instant(F.col("event_time")))
+        .withColumn("instant", _to_watermark_time(F.col("event_time")))
         .withWatermark("instant", delay)
         .groupBy("host", "user_id", F.window("instant", "1 day"))
         .count()
         .groupBy("host", "window")
         .agg(F.sum("count").alias("hits"), F.count("*").alias("visitors"))
-        .select("host", _utc_date(F.col("window.start")).alias("day"), "hits", "visitors")
+        .select("host", _day_of(F.col("window.start")).alias("day"), "hits", "visitors")
         .withColumnsRenamed(traffic.DAILY_METRIC_NAMES)
     )
     return start_appending(closed, target_dir, CLOSED_DAYS, interval)
@@ -136,11 +140,12 @@ def _recount(batch: DataFrame, batch_id: int, folder: str) -> tuple[list[date],
     return days, daily_metrics(journal, ["host"], "user_id", weight="count")
 
 
-def _utc_instant(clock: Column) -> Column:
-    """A zone-free UTC timestamp as the instant that a watermark needs, in any session zone."""
-    since_epoch = clock - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+def _to_watermark_time(clock: Column) -> Column:
+    """A zone-free timestamp as the instant that a watermark needs, in any session time zone."""
+    elapsed = clock - midnight(_EPOCH) + _WATERMARK_LEAD
+    return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
 
 
-def _utc_date(instant: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+def _day_of(watermark_time: Column) -> Column:
+    days = (F.unix_seconds(watermark_time) / 86_400).cast("int")
+    return F.date_add(F.lit(_EPOCH), days - _WATERMARK_LEAD.days)
