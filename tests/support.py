@@ -3,7 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import duckdb
@@ -13,9 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from varve.session import build_session
 from varve.sources.raw import SOURCE_SCHEMAS
 
 
+def start_test_session(shared_folder: Path) -> SparkSession:
+    """A small local session. Its time zone is far from UTC, since no result may depend on it."""
+    return build_session(
+        "local[4]",
+        {
+            "spark.checkpoint.dir": str(shared_folder),
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+            ),
+            "spark.log.level": "FATAL",
+        },
+    )
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -29,6 +47,12 @@ def feb(day: int) -> date:
     return date(2023, 2, day)
 
 
+def hit(user: int | None, host: str | None, day: date, device: int = 1, days_late: int = 0):
+    """A row of ``web_events`` at noon."""
+    at = datetime.combine(day, time(12))
+    return user, device, host, at, at + timedelta(days=days_late)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows given as tuples, or as dicts that leave out the null columns."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -83,6 +107,11 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
         assert actual == wanted or all(map(_close, actual, wanted)), f"{actual} != {wanted}"
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files below ``folder``. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
