@@ -92,6 +92,8 @@ def _line(pool: _Pool, names: list[str]) -> dict:
         "player_id": player_id,
         "player_name": pool.pick([*names[:15], "unlisted"]),
         "comment": pool.pick(["", "sat out\nagain"], nulls=0.6),
+        "start_position": pool.pick("GFC", nulls=0.5),
+        "min": pool.pick(["0:07", "35:60", "12", "", "n/a", "12:"]),
         "pts": pool.pick([0.0, 10.0, 15.0, 20.0, 31.0], nulls=0.2),
         "reb": pool.pick([1.0, 2.0], nulls=0.3),
         "ast": pool.pick([1.0, 2.0], nulls=0.3),

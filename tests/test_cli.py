@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, hit, jan, rows_of, write_sources
 from varve import cli
-from varve.jobs.warehouse import PERIOD_TABLES, Warehouse
+from varve.jobs.warehouse import DAILY_TABLES, YEARLY_TABLES, Warehouse
 from varve.plans import tables
 from varve.queries import hosts_sql
 from varve.sources.table import Table
@@ -19,9 +19,8 @@ def run(awkward_dir, target_dir):
 
 
 def test_every_period_table_can_be_backfilled_and_caught_up(spark, run, awkward_dir, target_dir):
-    for table in PERIOD_TABLES:
-        is_daily = table.startswith(("user", "host"))
-        first, second = (jan(1), jan(2)) if is_daily else (2019, 2020)
+    for table in YEARLY_TABLES + DAILY_TABLES:
+        first, second = (jan(1), jan(2)) if table in DAILY_TABLES else (2019, 2020)
         assert run(f"backfill {table} {first} {first}") == 0
         assert run(f"catch-up {table} {second}") == 0
         load = Warehouse(spark, awkward_dir, target_dir).load_of(table)

@@ -100,7 +100,7 @@ def test_folding_steps_gives_the_closed_forms(spark):
         spark,
         "a int, b string, year int, items array<int>, name string, tier string, n bigint",
         [
-            (a, b, year, [year, a], *chance.choices(["x", "y", None], k=2), chance.choice([2, None]))
+            (a, b, year, [year, a], *chance.choices([*"xy", None], k=2), chance.choice([2, None]))
             for a in range(8)
             for b in ("k", None)
             for year in range(1, 8)

@@ -1,6 +1,7 @@
 """What loads do to their tables when they are repeated, interrupted or corrected."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -26,6 +27,7 @@ from varve.jobs.dimensions import actors_load, players_load
 from varve.jobs.histories import ActorStates, HistoryLoad, actor_history_load, player_history_load
 from varve.jobs.host_activity import HostActivityLoad
 from varve.jobs.landing import land_hits
+from varve.jobs.warehouse import Warehouse
 from varve.jobs.yearly import load_dimension_tables
 from varve.plans import actors, box_scores, players, traffic
 from varve.sources.raw import read_source
@@ -210,24 +212,48 @@ def test_restating_arrays_gives_the_backfill_and_then_nothing(hits, tmp_path, ta
 def test_landing_twice_stores_every_hit_once_and_unchanged(hits, target_dir):
     land_hits(hits, target_dir)
     dated, undated = land_hits(hits, target_dir)
-    assert rows_of(dated.read().unionByName(undated.read())) == rows_of(hits)
+    assert rows_of(dated.read().drop("day").unionByName(undated.read())) == rows_of(hits)
     assert rows_of(undated.read()) == rows_of(hits.where("event_time is null"))
     one_day = hits.where(F.col("event_time").cast("date") == jan(10))
-    assert rows_of(dated.read([jan(10)])) == rows_of(one_day)
+    assert rows_of(dated.read([jan(10)]).drop("day")) == rows_of(one_day)
+
+
+def test_landing_new_deliveries_files_only_their_days_again(spark, target_dir):
+    rows = [hit(1, "h1", jan(1)), hit(1, "h1", jan(2)), hit(2, "h1", jan(2), days_late=3)]
+    dated, _ = land_hits(source_frame(spark, "web_events", rows[:2]), target_dir)
+    first_day = data_files(dated.partition_path(jan(1)))
+    hits = source_frame(spark, "web_events", rows)
+    land_hits(hits, target_dir, received_from=jan(5))
+    assert rows_of(dated.read().drop("day")) == rows_of(hits)
+    assert data_files(dated.partition_path(jan(1))) == first_day
+
+
+def test_a_load_from_landed_hits_opens_only_its_own_day(spark, hits, awkward_dir, target_dir):
+    warehouse = Warehouse(spark, awkward_dir, target_dir, landed=True)
+    with pytest.raises(MissingPeriod):
+        warehouse.load_of("hosts_cumulated")
+    dated, _ = land_hits(hits.where(F.col("event_time") < midnight(jan(3))), target_dir)
+    # This damage is made up for the test: reading the file would fail the load.
+    for file in data_files(dated.partition_path(jan(2))):
+        file.write_text("not parquet")
+
+    load = warehouse.load_of("hosts_cumulated")
+    load.load(jan(1))
+    expected = traffic.host_lists(hits, jan(1), jan(1))
+    assert rows_of(load.table.read().drop("date")) == rows_of(expected)
 
 
 def test_the_daily_run_repeats_no_day_and_skips_none_after_a_stop(spark, tmp_path, target_dir):
     rows = [hit(1, "h1", jan(30)), hit(2, "h1", jan(31)), hit(1, "h2", jan(31))]
     source_dir = write_sources(tmp_path / "source", web_events=rows, devices=[(1, "A")])
-    load_activity_tables(spark, source_dir, target_dir, jan(30), since=jan(29))
+    run = partial(load_activity_tables, spark, source_dir, target_dir, since=jan(29))
+    run(jan(30))
     with pytest.raises(Stopped):
-        load_activity_tables(spark, source_dir, target_dir, feb(1), jan(29), stop)
+        run(feb(1), on_loaded=stop)
 
     loaded = []
     for _ in range(2):
-        load_activity_tables(
-            spark, source_dir, target_dir, feb(1), jan(29), lambda *step: loaded.append(step)
-        )
+        run(feb(1), on_loaded=lambda *step: loaded.append(step))
     assert loaded == [
         ("hosts_cumulated", jan(31)),
         ("host_activity_reduced", jan(31)),

@@ -34,6 +34,7 @@ EXPECTED = {
     actors.actor_year_rollup: actors_sql.YEAR_ROLLUP,
     actors.actors_cumulative_load: actors_sql.ALL_SNAPSHOTS,
     actors.actors_year_load: actors_sql.LATEST_SNAPSHOT,
+    actors.actors_late_repair: actors_sql.LAST_DECADE_SNAPSHOTS,
     actors.actors_scd_backfill: actors_sql.NAMED_HISTORY,
     actors.actors_scd_increment: actors_sql.MERGED_HISTORY,
     actors.actors_scd_restatement: actors_sql.RESTATED_INTERVALS,
@@ -44,6 +45,7 @@ EXPECTED = {
     actors.actor_best_films: actors_sql.BEST_FILMS,
     actors.film_cast_class_as_of: actors_sql.CAST_CLASSES,
     box_scores.game_details_dedupe: box_scores_sql.LATEST_LINES,
+    box_scores.player_game_facts: box_scores_sql.PLAYER_GAME_FACTS,
     box_scores.game_details_upsert: box_scores_sql.MERGED_LINES,
     box_scores.game_team_totals: box_scores_sql.TEAM_TOTALS,
     box_scores.box_scores_to_player_dimension: box_scores_sql.CAREERS,
@@ -62,6 +64,7 @@ EXPECTED = {
     users.user_cohort_retention: users_sql.COHORT_RETENTION,
     users.user_device_groups: users_sql.DEVICE_GROUPS,
     hosts.hosts_cumulated_load: hosts_sql.ALL_SNAPSHOTS,
+    hosts.hosts_day_load: hosts_sql.LATEST_SNAPSHOT,
     hosts.host_daily_metrics: hosts_sql.DAILY_METRICS,
     hosts.host_activity_first_load: hosts_sql.FIRST_DAY_ARRAYS,
     hosts.host_activity_day_upsert: hosts_sql.TEN_DAY_ARRAYS,
@@ -82,6 +85,7 @@ EXPECTED = {
     streams.stream_actors_scd: streams_sql.ACTOR_STATES,
     intake.source_key_violations: intake_sql.KEY_VIOLATIONS,
     intake.web_events_dedupe: intake_sql.FIRST_DELIVERIES,
+    intake.web_events_arrival_lag: intake_sql.ARRIVAL_LAG,
     intake.web_events_landing: intake_sql.HIT_ACCOUNTING,
     intake.dimension_load_entry: intake_sql.DIMENSION_REPORT,
 }

@@ -1,6 +1,7 @@
 """Type-2 histories: worked examples, and the laws that tie the operators together."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -106,7 +107,7 @@ def test_expanding_the_intervals_restores_the_snapshots(snapshots):
 @pytest.mark.parametrize("bin_width", [1, 3, 100])
 def test_a_lookup_finds_each_facts_snapshot_and_loses_no_fact(spark, snapshots, bin_width):
     ids = ["e0", "e1", "e1", "e7", "unknown", None]
-    facts = frame(spark, "id string, year int", [(i, y) for i in ids for y in [*range(-4, 8), None]])
+    facts = frame(spark, "id string, year int", product(ids, [*range(-4, 8), None]))
     intervals = scd.backfill(snapshots, HISTORY, "year", 5)
     found = scd.lookup_as_of(facts, intervals, HISTORY, "year", bin_width)
     assert rows_of(found) == rows_of(facts.join(snapshots, ["id", "year"], "left"))

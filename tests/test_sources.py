@@ -110,6 +110,14 @@ def test_a_partly_written_partition_is_never_read(table, rows):
     assert rows_of(table.read([3])) == [("whole", "low", 3)]
 
 
+def test_a_partition_lost_in_a_swap_is_an_error_until_it_is_replaced(table, rows, tmp_path):
+    Path(table.partition_path(2)).rename(tmp_path / "staged")
+    with pytest.raises(MissingPeriod, match="is gone"):
+        table.upsert(rows(("c", "low", 2)))
+    table.replace(rows(*STORED[1:]), [2])
+    assert rows_of(table.read()) == STORED
+
+
 def test_a_folder_that_holds_something_else_is_not_taken_over(spark, table, target_dir):
     with pytest.raises(SchemaMismatch, match="differs"):
         Table(spark, target_dir, replace(YEARLY, key=("year",)))

@@ -15,7 +15,7 @@ from varve.functions.periods import midnight, parse_period
 from varve.jobs.box_scores import merge_delivery
 from varve.jobs.daily import activity_report, load_activity_tables, repair_activity_tables
 from varve.jobs.landing import land_hits
-from varve.jobs.warehouse import PERIOD_TABLES, Warehouse
+from varve.jobs.warehouse import DAILY_TABLES, YEARLY_TABLES, Warehouse
 from varve.jobs.yearly import dimension_report, load_dimension_tables
 from varve.plans import tables
 from varve.plans.actors import LAST_YEAR
@@ -62,15 +62,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the three activity tables up to a date."""
     day = options.run_date
-    load_activity_tables(spark, options.source, options.target, day, options.since)
+    load_activity_tables(spark, options.source, options.target, day, options.since, options.landed)
     activity_report(spark, options.target, day, day).show(truncate=False)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add to the activity tables the hits of some days that arrived after their load."""
-    repair_activity_tables(
-        spark, options.source, options.target, options.first, options.last, options.since
-    )
+    changes = repair_activity_tables(_warehouse(spark, options), options.first, options.last)
+    for table_name, changed in changes.items():
+        print(f"{table_name}: {changed.count()} changes")
 
 
 def _yearly(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,7 +97,8 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """File the raw hits by day."""
-    land_hits(_warehouse(spark, options).source("web_events"), options.target)
+    hits = _warehouse(spark, options).source("web_events")
+    land_hits(hits, options.target, options.received_from)
 
 
 def _merge_lines(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,7 +132,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.source, options.target, options.since)
+    return Warehouse(spark, options.source, options.target, options.since, options.landed)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         if stores:
             sub.add_argument("--target", required=True, help="folder of the stored tables")
             sub.add_argument("--since", type=day, default=FIRST_DAY, help="first day of date lists")
+            sub.add_argument("--landed", action="store_true", help="read the hits filed by `land`")
         return sub
 
     command(_daily).add_argument("run_date", type=day)
@@ -157,12 +159,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for run, periods in {_backfill: "first last", _load: "period", _catch_up: "last"}.items():
         sub = command(run)
-        sub.add_argument("table", choices=PERIOD_TABLES)
+        sub.add_argument("table", choices=YEARLY_TABLES + DAILY_TABLES)
         for name in periods.split():
             sub.add_argument(name, type=parse_period, help="a year or a date")
 
-    command(_land)
-    command(_merge_lines).add_argument("--received-from", type=day, help="default: all lines")
+    for run in (_land, _merge_lines):
+        command(run).add_argument("--received-from", type=day, help="default: all deliveries")
 
     stream = command(_stream)
     stream.add_argument("table", choices=STREAMS)

@@ -2,10 +2,13 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
+from varve.errors import MissingPeriod
 from varve.functions.periods import Period, period_range, shift
 from varve.sources.table import Table
 
@@ -17,6 +20,16 @@ def log_progress(table_name: str, period: Period) -> None:
     logging.getLogger(__name__).info("%s is loaded for %s", table_name, period)
 
 
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], None]]) -> None:
+    """Run independent jobs side by side, so that one uses the cores that another leaves idle.
+
+    A failure is raised once the other jobs have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            running.result()
+
+
 class PeriodLoad(ABC):
     """A table that is filled for a range of periods at once, or one period at a time."""
 
@@ -77,3 +90,8 @@ class SnapshotLoad(PeriodLoad):
         is_first = all(stored >= period for stored in self.finished())
         previous = self.table.read([] if is_first else [shift(period, -1)])
         self.table.replace(self.advance(previous, period), [period])
+
+    def _periods_to_repair(self) -> list[Period]:
+        if not (finished := self.finished()):
+            raise MissingPeriod(f"{self.table.spec.name} has no snapshot to repair")
+        return finished

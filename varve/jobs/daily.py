@@ -1,17 +1,15 @@
 """The daily run: one call that brings the three activity tables up to a date."""
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.periods import month_start, period_range
-from varve.jobs.base import Progress, log_progress
-from varve.jobs.datelists import hosts_load, user_devices_load
-from varve.jobs.host_activity import HostActivityLoad
+from varve.jobs.base import Progress, log_progress, run_together
+from varve.jobs.warehouse import DAILY_TABLES, Warehouse
 from varve.plans import tables, traffic
-from varve.sources.raw import read_source
 from varve.sources.table import Table
 
 
@@ -21,6 +19,7 @@ def load_activity_tables(
     target_dir: str,
     run_date: date,
     since: date = traffic.FIRST_DAY,
+    landed: bool = False,
     on_loaded: Progress = log_progress,
 ) -> None:
     """Load the days through ``run_date`` that each activity table lacks.
@@ -29,17 +28,10 @@ def load_activity_tables(
     one table after the other, and ``on_loaded`` hears of each. The tables themselves record what
     is finished, so after a stop the same call continues where the last one ended.
     """
-    hits = read_source(spark, source_dir, "web_events")
-    devices = read_source(spark, source_dir, "devices")
-    loads = [
-        user_devices_load(hits, devices, target_dir, since),
-        hosts_load(hits, target_dir, since),
-        HostActivityLoad(hits, target_dir),
-    ]
-    for load in loads:
-        if not load.finished():
-            load.backfill(since, run_date)
-            on_loaded(load.table.spec.name, run_date)
+    warehouse = Warehouse(spark, source_dir, target_dir, since, landed)
+    loads = [warehouse.load_of(name) for name in DAILY_TABLES]
+    empty = [load for load in loads if not load.finished()]
+    run_together(spark, (partial(load.backfill, since, run_date) for load in empty))
 
     pending = [(day, load) for load in loads for day in load.missing(run_date)]
     for day, load in sorted(pending, key=lambda task: task[0]):
@@ -47,29 +39,16 @@ def load_activity_tables(
         on_loaded(load.table.spec.name, day)
 
 
-def repair_activity_tables(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str,
-    first: date,
-    last: date,
-    since: date = traffic.FIRST_DAY,
-) -> dict[str, DataFrame]:
+def repair_activity_tables(warehouse: Warehouse, first: date, last: date) -> dict[str, DataFrame]:
     """Add the hits of the days ``first`` through ``last`` that arrived after their load.
 
     Returns what changed in each table.
     """
-    hits = read_source(spark, source_dir, "web_events")
-    devices = read_source(spark, source_dir, "devices")
-    late = hits.where(traffic.is_late() & F.col("event_time").cast("date").between(first, last))
-    browsers = user_devices_load(hits, devices, target_dir, since)
-    hosts = hosts_load(hits, target_dir, since)
-    arrays = HostActivityLoad(hits, target_dir)
-    return {
-        browsers.table.spec.name: browsers.repair(late),
-        hosts.table.spec.name: hosts.repair(late),
-        arrays.table.spec.name: arrays.restate(first, last),
-    }
+    in_range = F.col("event_time").cast("date").between(first, last)
+    late = warehouse.hits.where(traffic.is_late() & in_range)
+    browsers, hosts, arrays = map(warehouse.load_of, DAILY_TABLES)
+    changes = browsers.repair(late), hosts.repair(late), arrays.restate(first, last)
+    return dict(zip(DAILY_TABLES, changes))
 
 
 def activity_report(spark: SparkSession, target_dir: str, first: date, last: date) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.errors import MissingPeriod
 from varve.jobs.base import SnapshotLoad
 from varve.operators.datelist import DateLists, datelist_range, datelist_step, union_dates
 from varve.operators.joins import align
@@ -51,9 +50,7 @@ class DateListLoad(SnapshotLoad):
         Only the latest snapshot is read, since every earlier one is a prefix of it. Returns the
         rows that changed, with ``action`` inserted or updated; none on a second run.
         """
-        stored_days = self.finished()
-        if not stored_days:
-            raise MissingPeriod(f"{self.table.spec.name} has no snapshot to repair")
+        stored_days = self._periods_to_repair()
         latest = stored_days[-1]
         repaired = materialize(self._with_late_days(late_hits, latest))
         (changed_from,) = repaired.agg(F.min("changed_from")).first()

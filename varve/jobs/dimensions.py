@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varve.jobs.base import SnapshotLoad
 from varve.operators.cumulative import Dimension, cumulate_at, cumulate_range, cumulate_step
@@ -26,6 +27,20 @@ class DimensionLoad(SnapshotLoad):
     def advance(self, previous: DataFrame, period: int) -> DataFrame:
         return cumulate_step(previous, self._activity, self._dimension, period)
 
+    def repair(self, late: DataFrame) -> None:
+        """Correct the stored snapshots for facts that arrived after their period was loaded.
+
+        ``late`` has the key and period of each such fact. Only those entities are rebuilt, and
+        only from the first period that a late fact belongs to.
+        """
+        stored = self._periods_to_repair()
+        keys, period = list(self._dimension.keys), F.col(self._dimension.period)
+        affected = late.groupBy(keys).agg(F.min(period).alias("stale_from"))
+        activity = self._activity.join(affected, keys, "left_semi")
+        rebuilt = cumulate_range(activity, self._dimension, stored[0], stored[-1])
+        is_stale = period.isin(stored) & (period >= F.col("stale_from"))
+        self.table.upsert(rebuilt.join(affected, keys).where(is_stale))
+
 
 def players_load(
     seasons: DataFrame,

@@ -1,19 +1,32 @@
 """Filing raw hits by day, so that a daily load reads one folder instead of the whole log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.periods import midnight, month_start
 from varve.plans import tables
 from varve.sources.table import Table
 
 
-def land_hits(hits: DataFrame, target_dir: str) -> tuple[Table, Table]:
-    """Store ``hits`` unchanged: by day, and those without a time in a table of their own.
+def land_hits(
+    hits: DataFrame, target_dir: str, received_from: date | None = None
+) -> tuple[Table, Table]:
+    """Store the log of ``hits`` unchanged: by day, and the undated ones in a table of their own.
 
-    Every day that occurs in ``hits`` is replaced, so they must hold all of that day's rows.
+    A day is always replaced whole, so landing again adds no rows. With ``received_from``, only
+    the days that have had a delivery since then are filed again.
     """
-    dated = Table(hits.sparkSession, target_dir, tables.WEB_EVENTS_BY_DAY)
-    undated = Table(hits.sparkSession, target_dir, tables.WEB_EVENTS_UNDATED)
-    dated.replace(hits.where(F.col("event_time").isNotNull()))
-    undated.replace(hits.where(F.col("event_time").isNull()))
-    return dated, undated
+    dated = hits.withColumn("day", F.col("event_time").cast("date")).where("event_time is not null")
+    undated = hits.where("event_time is null")
+    if received_from:
+        new_days = dated.where(F.col("received_at") >= midnight(received_from)).select("day")
+        dated = dated.where(F.col("day").isin([day for (day,) in new_days.distinct().collect()]))
+        undated = undated.where(F.col("received_at") >= midnight(month_start(received_from)))
+
+    by_day = Table(hits.sparkSession, target_dir, tables.WEB_EVENTS_BY_DAY)
+    set_aside = Table(hits.sparkSession, target_dir, tables.WEB_EVENTS_UNDATED)
+    by_day.replace(dated)
+    set_aside.replace(undated)
+    return by_day, set_aside

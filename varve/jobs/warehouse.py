@@ -1,11 +1,12 @@
-"""One source folder and one target folder, and every load between them by table name."""
+"""One source folder, one target folder, and the loads between them by table name."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.errors import MissingPeriod
 from varve.jobs.base import PeriodLoad
 from varve.jobs.datelists import hosts_load, user_devices_load
 from varve.jobs.dimensions import actors_load, players_load
@@ -15,46 +16,62 @@ from varve.plans import players, tables, traffic
 from varve.sources.raw import read_source
 from varve.sources.table import Table, TableSpec
 
+YEARLY_TABLES = ("players", "actors", "players_scd", "actors_history_scd", "player_profiles_scd")
+DAILY_TABLES = ("user_devices_cumulated", "hosts_cumulated", "host_activity_reduced")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the raw sources lie, where the tables go, and the day on which date lists begin."""
+    """Where the raw sources lie and where the stored tables go.
+
+    Attributes:
+        since: the day on which the date lists begin.
+        landed: whether hits are read from ``web_events_by_day`` instead of the raw log.
+    """
 
     spark: SparkSession
     source_dir: str
     target_dir: str
     since: date = traffic.FIRST_DAY
+    landed: bool = False
 
     def source(self, name: str) -> DataFrame:
+        """A raw source, checked against its declared schema."""
         return read_source(self.spark, self.source_dir, name)
 
     def table(self, spec: TableSpec) -> Table:
+        """A stored table, created if it is missing."""
         return Table(self.spark, self.target_dir, spec)
 
+    @cached_property
+    def hits(self) -> DataFrame:
+        """The web hits that the daily loads read."""
+        if not self.landed:
+            return self.source("web_events")
+        by_day = self.table(tables.WEB_EVENTS_BY_DAY)
+        if not by_day.partitions():
+            raise MissingPeriod(f"no hits have been landed in {by_day.folder.path}")
+        return by_day.read()
+
     def load_of(self, table_name: str) -> PeriodLoad:
-        """The load that fills one of the ``PERIOD_TABLES``."""
-        return PERIOD_TABLES[table_name](self)
-
-
-PERIOD_TABLES: dict[str, Callable[[Warehouse], PeriodLoad]] = {
-    tables.PLAYERS.name: lambda at: players_load(at.source("player_seasons"), at.target_dir),
-    tables.ACTORS.name: lambda at: actors_load(at.source("actor_films"), at.target_dir),
-    tables.PLAYERS_SCD.name: lambda at: player_history_load(
-        at.table(tables.PLAYERS), at.target_dir
-    ),
-    tables.ACTORS_HISTORY_SCD.name: lambda at: actor_history_load(
-        at.table(tables.ACTORS), at.target_dir
-    ),
-    tables.PLAYER_PROFILES_SCD.name: lambda at: profile_history_load(
-        players.profile_spans(at.source("player_seasons")), at.target_dir
-    ),
-    tables.USER_DEVICES_CUMULATED.name: lambda at: user_devices_load(
-        at.source("web_events"), at.source("devices"), at.target_dir, at.since
-    ),
-    tables.HOSTS_CUMULATED.name: lambda at: hosts_load(
-        at.source("web_events"), at.target_dir, at.since
-    ),
-    tables.HOST_ACTIVITY_REDUCED.name: lambda at: HostActivityLoad(
-        at.source("web_events"), at.target_dir
-    ),
-}
+        """The load that fills one of the ``YEARLY_TABLES`` or ``DAILY_TABLES``."""
+        target_dir = self.target_dir
+        match table_name:
+            case "players":
+                return players_load(self.source("player_seasons"), target_dir)
+            case "actors":
+                return actors_load(self.source("actor_films"), target_dir)
+            case "players_scd":
+                return player_history_load(self.table(tables.PLAYERS), target_dir)
+            case "actors_history_scd":
+                return actor_history_load(self.table(tables.ACTORS), target_dir)
+            case "player_profiles_scd":
+                spans = players.profile_spans(self.source("player_seasons"))
+                return profile_history_load(spans, target_dir)
+            case "user_devices_cumulated":
+                return user_devices_load(self.hits, self.source("devices"), target_dir, self.since)
+            case "hosts_cumulated":
+                return hosts_load(self.hits, target_dir, self.since)
+            case "host_activity_reduced":
+                return HostActivityLoad(self.hits, target_dir)
+        raise ValueError(f"no load fills {table_name}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.periods import period_range, unbroken_runs
-from varve.jobs.base import PeriodLoad
+from varve.jobs.base import PeriodLoad, run_together
 from varve.jobs.dimensions import actors_load, players_load
 from varve.jobs.histories import actor_history_load, player_history_load
 from varve.plans import actors, players, tables
@@ -25,13 +25,18 @@ def load_dimension_tables(
     """
     seasons = read_source(spark, source_dir, "player_seasons")
     credits = read_source(spark, source_dir, "actor_films")
-    player_snapshots = players_load(seasons, target_dir, players.backfill_activity)
-    for snapshots, first, history_load in [
-        (player_snapshots, players.FIRST_SEASON, player_history_load),
-        (actors_load(credits, target_dir), actors.FIRST_YEAR, actor_history_load),
-    ]:
-        _backfill_unfinished(snapshots, first, as_of)
-        _backfill_unfinished(history_load(snapshots.table, target_dir), as_of, as_of)
+
+    def load_players() -> None:
+        snapshots = players_load(seasons, target_dir, players.backfill_activity)
+        _backfill_unfinished(snapshots, players.FIRST_SEASON, as_of)
+        _backfill_unfinished(player_history_load(snapshots.table, target_dir), as_of, as_of)
+
+    def load_actors() -> None:
+        snapshots = actors_load(credits, target_dir)
+        _backfill_unfinished(snapshots, actors.FIRST_YEAR, as_of)
+        _backfill_unfinished(actor_history_load(snapshots.table, target_dir), as_of, as_of)
+
+    run_together(spark, [load_players, load_actors])
 
 
 def dimension_report(spark: SparkSession, target_dir: str, as_of: int) -> DataFrame:

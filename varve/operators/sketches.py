@@ -63,8 +63,8 @@ def heavy_hitters(frame: DataFrame, columns: Sequence[str], share: float) -> Dat
     """The non-null values that stand on at least ``share`` of all rows, with their ``hits``.
 
     A frequent-items summary (Karp, Shenker and Papadimitriou, 2003) first names at most
-    ``2 / share`` candidates per column, among them every such value. They are broadcast, and a second
-    pass counts only them, so the long tail of rare values is never shuffled.
+    ``2 / share`` candidates per column, among them every such value. They are broadcast, and a
+    second pass counts only them, so the long tail of rare values is never shuffled.
     """
     hashes = frame.select(*(F.xxhash64(name).alias(name) for name in columns))
     candidates = (

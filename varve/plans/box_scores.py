@@ -13,6 +13,12 @@ from varve.operators.spans import as_spans, timeline
 from varve.plans.players import LAST_SEASON, SCORING_SCALE
 
 LINE_KEY = ("game_id", "team_id", "player_id")
+ADDITIVE_FIGURES = tuple(
+    "fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk turnovers pf pts plus_minus".split()
+)
+
+# Whole minutes, or minutes:seconds.
+_TIME_PLAYED = r"^(\d{1,4})(?::(\d{1,2}))?$"
 
 CAREERS = Dimension(
     keys=("player_id",),
@@ -35,6 +41,25 @@ def latest_lines(lines: DataFrame, tie_break: Sequence[str] = ("pts", "reb", "as
     return dedupe(lines, LINE_KEY, [F.desc_nulls_last(name) for name in ranked])
 
 
+def player_game_facts(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """The latest lines as a lean fact table: dated, with flags and the time played as a number.
+
+    Names and ratios are left out, since they can be looked up or computed. Lines of games that
+    are not in the schedule are kept, without a date.
+    """
+    minutes, seconds = (F.regexp_extract("min", _TIME_PLAYED, part) for part in (1, 2))
+    latest = latest_lines(lines).join(games, "game_id", "left")
+    return latest.select(
+        *LINE_KEY,
+        "game_date",
+        "season",
+        F.col("start_position").isNotNull().alias("started"),
+        F.col("comment").isNotNull().alias("sat_out"),
+        (minutes.try_cast("int") * 60 + F.zeroifnull(seconds.try_cast("int"))).alias("seconds"),
+        *ADDITIVE_FIGURES,
+    )
+
+
 def scored_lines(lines: DataFrame, games: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The key, ``pts``, ``season`` and columns ``also`` of the latest lines that have points."""
     kept = ["pts", *also]
@@ -72,11 +97,14 @@ def team_history(lines: DataFrame, games: DataFrame) -> DataFrame:
     A player listed for several teams on one day counts for the smallest id. Time without games
     does not end a spell.
     """
+    team = F.min("team_id").alias("team_id")
     game_days = (
-        lines.join(games, "game_id")
-        .where(all_present(["player_id", "team_id", "game_date"]))
+        lines.where(all_present(LINE_KEY))
+        .groupBy("game_id", "player_id")
+        .agg(team)
+        .join(games.where(F.col("game_date").isNotNull()), "game_id")
         .groupBy("player_id", "game_date")
-        .agg(F.min("team_id").alias("team_id"))
+        .agg(team)
     )
     spells = collapse(
         as_spans(game_days, "game_date"),

@@ -134,9 +134,8 @@ GAME_DETAILS_LATEST = TableSpec(
 
 WEB_EVENTS_BY_DAY = TableSpec(
     name="web_events_by_day",
-    columns=SOURCE_SCHEMAS["web_events"],
+    columns=SOURCE_SCHEMAS["web_events"] + ", day date",
     partition="day",
-    derive="cast(event_time as date)",
 )
 WEB_EVENTS_UNDATED = TableSpec(
     name="web_events_undated",

@@ -4,6 +4,7 @@ A hit counts on the date of its ``event_time``. Anonymous hits count nowhere. Fu
 ``first`` and ``last`` look at those days only, and at all days by default.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,7 @@ def first_deliveries(hits: DataFrame) -> DataFrame:
 
 def browser_daily_counts(hits: DataFrame, devices: DataFrame) -> DataFrame:
     """Hits per user, browser and day. A device listed with two browsers counts for both."""
-    events = dated(hits, "event_time", ["user_id", "device_id"])
+    events = _dated(hits, ["user_id", "device_id"])
     return with_text_user(daily_activity(events, devices, "device_id", BROWSER_LISTS.keys))
 
 
@@ -49,7 +50,7 @@ def browser_masks(
 ) -> DataFrame:
     """One activity mask per user, browser and month. Hits without a known browser are dropped."""
     keys = ["user_id", "device_id"]
-    by_device = with_text_user(month_masks(dated(hits, "event_time", keys, first, last), keys))
+    by_device = with_text_user(month_masks(_dated(hits, keys, first, last), keys))
     return merge_masks(enrich(by_device, devices, "device_id"), BROWSER_LISTS.keys)
 
 
@@ -62,13 +63,13 @@ def browser_lists(
 
 def user_lists(hits: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The active days of each user, whatever the host or device."""
-    events = dated(hits, "event_time", USER_LISTS.keys, first, last)
+    events = _dated(hits, USER_LISTS.keys, first, last)
     return lists_from_masks(month_masks(events, USER_LISTS.keys), USER_LISTS)
 
 
 def host_hits(hits: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The host, user and day of every hit that counts towards a host. Repeats count each time."""
-    return dated(hits, "event_time", HOST_LISTS.keys, first, last)
+    return _dated(hits, HOST_LISTS.keys, first, last)
 
 
 def host_masks(hits: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -96,3 +97,11 @@ def host_sketches(
 def with_text_user(frame: DataFrame) -> DataFrame:
     """Write ``user_id`` as plain digits, as the user tables do: many ids do not fit a bigint."""
     return frame.withColumn("user_id", F.col("user_id").cast("string"))
+
+
+def _dated(
+    hits: DataFrame, columns: Sequence[str], first: date | None = None, last: date | None = None
+) -> DataFrame:
+    # Landed hits are partitioned by their day: a filter on that column skips whole folders.
+    time = "day" if "day" in hits.columns else "event_time"
+    return dated(hits, time, columns, first, last)

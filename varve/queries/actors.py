@@ -39,6 +39,18 @@ def actors_year_load(spark: SparkSession, source_dir: str, year: int = LAST_YEAR
     return load.table.read([year])
 
 
+def actors_late_repair(
+    spark: SparkSession, source_dir: str, first: int = 2012, last: int = LAST_YEAR
+) -> DataFrame:
+    """Repair stored snapshots that lack the credits catalogued after their film's year."""
+    credits, target_dir = _credits(spark, source_dir), new_folder(spark)
+    is_late = F.year("received_at") > F.col("year")
+    actors_load(credits.where(~is_late), target_dir).backfill(first, last)
+    load = actors_load(credits, target_dir)
+    load.repair(credits.where(is_late))
+    return load.table.read()
+
+
 def actors_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2020) -> DataFrame:
     """Go from film credits to a stored type-2 history of class, activity and name."""
     spans = actors.state_spans(_credits(spark, source_dir), as_of)

@@ -21,6 +21,11 @@ def game_details_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     return box_scores.latest_lines(_lines(spark, source_dir)).drop("received_at")
 
 
+def player_game_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model the deduplicated lines as a dated fact table whose figures can all be summed."""
+    return box_scores.player_game_facts(_lines(spark, source_dir), _games(spark, source_dir))
+
+
 def game_details_upsert(
     spark: SparkSession, source_dir: str, cut_off: date = date(2023, 1, 1)
 ) -> DataFrame:

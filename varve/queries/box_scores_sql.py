@@ -16,6 +16,14 @@ def _latest(*tie_break: str) -> str:
 LATEST_LINES = f"""
     SELECT * EXCLUDE (received_at) FROM {_latest("pts", "reb", "ast", *_OTHER_COLUMNS.split())}"""
 
+PLAYER_GAME_FACTS = f"""
+    SELECT game_id, team_id, player_id, game_date, season,
+           start_position IS NOT NULL AS started, comment IS NOT NULL AS sat_out,
+           try(split_part(min, ':', 1)::INT * 60 + split_part(min || ':0', ':', 2)::INT) AS seconds,
+           fgm, fga, fg3m, fg3a, ftm, fta, oreb, dreb, reb, ast, stl, blk, turnovers, pf, pts,
+           plus_minus
+    FROM ({LATEST_LINES}) LEFT JOIN games USING (game_id)"""
+
 MERGED_LINES = f"""
     SELECT game_id, team_id, player_id, pts, reb, ast, received_at,
            CASE WHEN received_at < TIMESTAMP '2023-01-01' THEN 'kept'

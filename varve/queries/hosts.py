@@ -33,6 +33,14 @@ def hosts_cumulated_load(
     return load.table.read()
 
 
+def hosts_day_load(spark: SparkSession, source_dir: str, day: date = LAST_DAY) -> DataFrame:
+    """Advance the stored host and user date lists by one day, carrying idle pairs forward."""
+    load = hosts_load(_hits(spark, source_dir), new_folder(spark))
+    load.backfill(shift(day, -1), shift(day, -1))
+    load.load(day)
+    return load.table.read([day])
+
+
 def host_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the hits and exact unique visitors of each host and day."""
     daily = traffic.host_daily(_hits(spark, source_dir))

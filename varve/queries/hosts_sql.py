@@ -11,6 +11,8 @@ def _arrays_since_new_year(last: str, condition: str = "true") -> str:
 
 ALL_SNAPSHOTS = f"SELECT host, user_id, host_activity_datelist, date FROM {_SNAPSHOTS}"
 
+LATEST_SNAPSHOT = f"{ALL_SNAPSHOTS} WHERE date = DATE '2023-02-28'"
+
 DAILY_METRICS = f"""
     SELECT host, day, hits AS daily_hits, visitors AS daily_unique_visitors FROM {host_daily()}"""
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.jobs.landing import land_hits
 from varve.jobs.yearly import dimension_report, load_dimension_tables
 from varve.plans.traffic import first_deliveries
-from varve.reports.quality import BUSINESS_KEYS, business_key_report, hit_accounting
+from varve.reports.quality import BUSINESS_KEYS, arrival_lag, business_key_report, hit_accounting
 from varve.sources.raw import read_source
 from varve.sources.workspace import new_folder
 
@@ -21,12 +21,17 @@ def web_events_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_deliveries(read_source(spark, source_dir, "web_events"))
 
 
+def web_events_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how long each day's hits took to arrive, and so how far back repairs must reach."""
+    return arrival_lag(read_source(spark, source_dir, "web_events"))
+
+
 def web_events_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """File the raw hits by day, and account for those that the daily loads will drop."""
     hits = read_source(spark, source_dir, "web_events")
     devices = read_source(spark, source_dir, "devices")
     dated, undated = land_hits(hits, new_folder(spark))
-    return hit_accounting(dated.read().unionByName(undated.read()), devices)
+    return hit_accounting(dated.read().drop("day").unionByName(undated.read()), devices)
 
 
 def dimension_load_entry(spark: SparkSession, source_dir: str, as_of: int = 2021) -> DataFrame:

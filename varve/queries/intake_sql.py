@@ -42,6 +42,12 @@ FIRST_DELIVERIES = """
     WINDOW hit AS (PARTITION BY user_id, device_id, host, event_time)
     QUALIFY row_number() OVER (hit ORDER BY received_at) = 1"""
 
+ARRIVAL_LAG = """
+    SELECT DISTINCT day, days_late, count(*) OVER (PARTITION BY day, days_late) AS hits,
+           cume_dist() OVER (PARTITION BY day ORDER BY days_late) AS share_arrived
+    FROM (SELECT event_time::DATE AS day, greatest(received_at::DATE - day, 0)::INT AS days_late
+          FROM web_events WHERE event_time IS NOT NULL)"""
+
 HIT_ACCOUNTING = """
     SELECT event_time::DATE AS day, count(*) AS hits,
            count(*) - count(user_id) AS anonymous_hits, count(*) - count(host) AS no_host_hits,

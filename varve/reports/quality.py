@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.operators.dedupe import key_violations
+from varve.operators.spans import so_far
 from varve.plans.box_scores import LINE_KEY
 from varve.plans.traffic import is_late
 
@@ -63,3 +64,19 @@ def hit_accounting(hits: DataFrame, devices: DataFrame) -> DataFrame:
         )
         .select("day", "hits", "anonymous_hits", "no_host_hits", "no_browser_hits", "late_hits")
     )
+
+
+def arrival_lag(hits: DataFrame) -> DataFrame:
+    """Per day, the hits that arrived so many days late, and the share complete by then.
+
+    Hits from clocks that run ahead count as on time.
+    """
+    day = F.col("event_time").cast("date")
+    days_late = F.greatest(F.datediff(F.col("received_at").cast("date"), day), F.lit(0))
+    arrived = F.sum("hits").over(so_far(["day"], "days_late"))
+    return (
+        hits.where(F.col("event_time").isNotNull())
+        .groupBy(day.alias("day"), days_late.alias("days_late"))
+        .agg(F.count("*").alias("hits"))
+        .withColumn("share_arrived", arrived / F.sum("hits").over(Window.partitionBy("day")))
+    )

@@ -91,6 +91,11 @@ class Table:
             raise MissingPeriod(
                 f"{self.spec.name} has no finished {self.spec.partition} {min(wanted - finished)}"
             )
+        if lost := wanted - self._folders():
+            raise MissingPeriod(
+                f"{self.partition_path(min(lost))} was finished but is gone. If a write was cut"
+                " off while swapping it in, the new files are in Spark's staging folder beside it."
+            )
         if not wanted:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
