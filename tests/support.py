@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -107,6 +109,12 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
         assert actual == wanted or all(map(_close, actual, wanted)), f"{actual} != {wanted}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files below ``folder``. Every write gives its files new names."""
     return set(Path(folder).rglob("*.parquet"))

@@ -1,8 +1,10 @@
 """Every query with a fixed result, against its SQL in DuckDB."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from varve.queries import (
     actors,
     actors_sql,
@@ -93,7 +95,9 @@ EXPECTED = {
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, source_dir, query):
-    assert_matches_sql(query(spark, source_dir), EXPECTED[query], source_dir)
+    result = query(spark, source_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, EXPECTED[query], source_dir)
 
 
 def test_masks_are_delivered_in_text_order_of_user_id(spark, awkward_dir):

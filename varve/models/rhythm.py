@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.sources.workspace import materialize
@@ -14,7 +14,7 @@ def weekly_profiles(daily: DataFrame, min_visitor_days: int = 20) -> DataFrame:
     """Each busy host's ``visitor_days``, their ``shares`` from Monday on, and the weekend's."""
     weekday, total = F.weekday("day"), F.sum("visitors")
 
-    def share(days):
+    def share(days: Column) -> Column:
         return F.sum(F.when(days, F.col("visitors")).otherwise(0)) / total
 
     return (

@@ -1,6 +1,6 @@
 """How far the audiences of any two groups overlap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.datelist import DateLists
@@ -25,7 +25,7 @@ def audience_overlap(
     tiles = F.ceil(F.col("reach") / tile_size)
     tile = F.pmod(F.xxhash64(group), tiles)
 
-    def side(name: str, own: str, other: str, first, last) -> DataFrame:
+    def side(name: str, own: str, other: str, first: Column, last: Column) -> DataFrame:
         partners = F.explode(F.sequence(first, last)).alias(other)
         return reach.select(member, group, layout.dates, tile.alias(own), partners).alias(name)
 

@@ -1,5 +1,6 @@
 """Summaries of bounded size for counts that are too costly to keep exactly."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,8 @@ from varve.operators.spans import fill_periods
 # are far smaller, and all but exact.
 SKETCH_PRECISION = 14
 
+_BUCKETS_PER_HEAVY_VALUE = 32
+
 
 def daily_sketches(events: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Per key and day, the exact ``hits`` and a mergeable ``sketch`` of the distinct members."""
@@ -62,26 +65,26 @@ def rolling_estimates(
 def heavy_hitters(frame: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values that stand on at least ``share`` of all rows, with their ``hits``.
 
-    A frequent-items summary (Karp, Shenker and Papadimitriou, 2003) first names at most
-    ``2 / share`` candidates per column, among them every such value. They are broadcast, and a
-    second pass counts only them, so the long tail of rare values is never shuffled.
+    A first pass counts rows by hash bucket (Fang et al., "Computing Iceberg Queries Efficiently",
+    1998). At most ``1 / share`` buckets per column can be that full, and they hold every such
+    value. They are broadcast, and a second pass counts only the values in them, so nearly all of
+    the long tail of rare values is never shuffled.
     """
-    hashes = frame.select(*(F.xxhash64(name).alias(name) for name in columns))
-    candidates = (
-        hashes.freqItems(list(columns), share / 2)
-        .select(F.posexplode(F.array("*")).alias("position", "hashes"))
-        .select("position", F.explode("hashes").alias("hash"))
-    )
-    cells = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("position", "hash")
-    texts = F.array(*(F.col(name).cast("string") for name in columns))
+    is_heavy = F.try_divide("hits", F.lit(frame.count())) >= share
+    hits = F.count("*").alias("hits")
+    buckets = F.lit(math.ceil(_BUCKETS_PER_HEAVY_VALUE / share))
+    cells = F.array(*(F.pmod(F.xxhash64(name), buckets) for name in columns))
+    bucketed = frame.select(*columns, F.posexplode(cells).alias("position", "bucket"))
+    heavy_buckets = bucketed.groupBy("position", "bucket").agg(hits).where(is_heavy)
+
+    position = F.col("position")
+    texts = (F.when(position == at, F.col(name).cast("string")) for at, name in enumerate(columns))
     return (
-        frame.select(*columns, cells)
-        .join(F.broadcast(candidates), ["position", "hash"], "left_semi")
+        bucketed.join(F.broadcast(heavy_buckets), ["position", "bucket"], "left_semi")
         .groupBy(
-            F.get(F.lit(list(columns)), "position").alias("column_name"),
-            F.get(texts, "position").alias("key_value"),
+            F.get(F.lit(list(columns)), position).alias("column_name"),
+            F.coalesce(*texts).alias("key_value"),
         )
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("key_value").isNotNull())
-        .where(F.try_divide("hits", F.lit(frame.count())) >= share)
+        .agg(hits)
+        .where(F.col("key_value").isNotNull() & is_heavy)
     )

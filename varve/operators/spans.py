@@ -6,7 +6,7 @@ to the number of periods that pass between them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.functions.periods import Period, each_period
@@ -68,13 +68,9 @@ def coverage(spans: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) ->
     total per key and boundary is sorted, so any number of spans may share a key.
     """
 
-    def edge(at, sign: int):
-        weights = (F.col(name) * sign for name in sums)
-        return F.struct(
-            at.alias(START),
-            F.lit(sign).alias("covering"),
-            *(weight.alias(name) for weight, name in zip(weights, sums)),
-        )
+    def edge(at: Column, sign: int) -> Column:
+        weights = ((F.col(name) * sign).alias(name) for name in sums)
+        return F.struct(at.alias(START), F.lit(sign).alias("covering"), *weights)
 
     levels = ["covering", *sums]
     changes = (

@@ -1,6 +1,6 @@
 """Host traffic, read from the monthly arrays, the daily metrics and the activity masks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.operators.reduced import unpack_days
@@ -14,7 +14,7 @@ def month_summary(arrays: DataFrame, masks: DataFrame) -> DataFrame:
     Daily visitors cannot be added up to monthly ones, so those come from the users' ``masks``.
     """
 
-    def total(array: str):
+    def total(array: str) -> Column:
         return F.aggregate(array, F.lit(0).cast("bigint"), lambda so_far, slot: so_far + slot)
 
     peak_hits = F.array_max("hit_array")

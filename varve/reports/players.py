@@ -1,6 +1,6 @@
 """What the player snapshots say about careers, without going back to the season facts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.plans.players import DESCRIPTIVE
@@ -58,7 +58,7 @@ def method_differences(backfilled: DataFrame, stepwise: DataFrame) -> DataFrame:
     A player who is only in the backfill gets a single row, for the column ``player_name``.
     """
 
-    def comparison(name: str):
+    def comparison(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.col(f"backfilled.{name}").alias("backfill_value"),
