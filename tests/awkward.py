@@ -12,6 +12,13 @@ USER_IDS = [0, -5, 9, 10, 100, 2**63, 10**38 - 1, 10**38 - 2, *range(20, 40)]
 
 _MICROSECOND = timedelta(microseconds=1)
 _DAY = timedelta(days=1)
+_UNSET_CLOCKS = [(9, 2, "a", time, datetime(2023, 1, 5)) for time in (datetime.min, datetime.max)]
+_FAR_YEARS = (-(2**31), 0, 2**31 - 1)
+_FAR_CREDITS = [
+    {"actorid": "a", "year": year, "rating": 9.0, "received_at": datetime(2000, 1, 1)}
+    for year in _FAR_YEARS
+]
+_FAR_SEASONS = [{"player_name": f"far{year}", "season": year, "pts": 25.0} for year in _FAR_YEARS]
 
 
 class _Pool(random.Random):
@@ -33,10 +40,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
     pool = _Pool(seed)
     names = [*TEXTS, *(f"p{number}" for number in range(50))]
     return {
-        "web_events": pool.rows(900, lambda: _hit(pool)),
+        "web_events": pool.rows(900, lambda: _hit(pool)) + _UNSET_CLOCKS,
         "devices": pool.rows(70, lambda: (pool.randrange(45), pool.key(TEXTS[:6], nulls=0.15))),
-        "actor_films": pool.rows(300, lambda: _credit(pool, names)),
-        "player_seasons": pool.rows(260, lambda: _season(pool, names)),
+        "actor_films": pool.rows(300, lambda: _credit(pool, names)) + _FAR_CREDITS,
+        "player_seasons": pool.rows(260, lambda: _season(pool, names)) + _FAR_SEASONS,
         "game_details": pool.rows(300, lambda: _line(pool, names)),
         "games": [_game(pool, game_id) for game_id in range(18)],
     }

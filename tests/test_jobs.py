@@ -18,7 +18,7 @@ from tests.support import (
     source_frame,
     write_sources,
 )
-from varve.errors import MissingPeriod, SchemaMismatch
+from varve.errors import InvalidPeriod, MissingPeriod, SchemaMismatch
 from varve.functions.periods import midnight
 from varve.jobs.box_scores import merge_delivery
 from varve.jobs.daily import activity_report, load_activity_tables
@@ -83,6 +83,20 @@ def test_a_step_refuses_to_skip_a_period(credits, target_dir):
         actor_history_load(load.table, target_dir).backfill(2019, 2019)
 
 
+def test_a_snapshot_without_a_predecessor_is_not_reloaded_from_nothing(credits, target_dir):
+    load = actors_load(credits, target_dir)
+    load.backfill(2020, 2020)
+    with pytest.raises(MissingPeriod, match="2019"):
+        load.load(2020)
+    assert rows_of(load.table.read()) == rows_of(actors.snapshot(credits, 2020))
+
+
+@pytest.mark.parametrize(("first", "last"), [(jan(9), jan(8)), (jan(4), jan(8)), (2023, 2023)])
+def test_reversed_early_and_mistyped_ranges_are_refused(hits, target_dir, first, last):
+    with pytest.raises(InvalidPeriod):
+        hosts_load(hits, target_dir, since=jan(5)).backfill(first, last)
+
+
 def test_catching_up_resumes_at_the_partly_written_year(credits, target_dir):
     first_run = actors_load(credits, target_dir)
     first_run.backfill(2017, 2017)
@@ -195,6 +209,12 @@ def test_a_shorter_backfill_keeps_the_days_already_loaded(hits, target_dir):
     assert rows_of(load.table.read()) == rows
 
 
+def test_a_backfill_of_all_days_leaves_none_to_catch_up(hits, target_dir):
+    load = HostActivityLoad(hits, target_dir)
+    load.backfill(None, jan(9))
+    assert load.missing(jan(10)) == [jan(10)]
+
+
 def test_restating_arrays_gives_the_backfill_and_then_nothing(hits, tmp_path, target_dir):
     HostActivityLoad(hits.where(~traffic.is_late()), target_dir).backfill(jan(1), feb(10))
     load = HostActivityLoad(hits, target_dir)

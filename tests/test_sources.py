@@ -45,6 +45,11 @@ def test_a_source_with_another_schema_is_refused(spark, tmp_path, read, columns,
         read(spark, str(tmp_path), "devices")
 
 
+def test_a_missing_source_is_refused(spark, tmp_path):
+    with pytest.raises(LoadError, match="cannot read games"):
+        read_source(spark, str(tmp_path), "games")
+
+
 def test_a_source_is_read_by_name_and_further_columns_are_ignored(spark, tmp_path):
     devices = arrow_table("os string, browser_type string, device_id bigint", [("x", "A", 1)])
     pq.write_table(devices, tmp_path / "devices.parquet")

@@ -15,3 +15,7 @@ class ConstraintViolation(LoadError):
 
 class MissingPeriod(LoadError):
     """A job needs a period that has not been loaded."""
+
+
+class InvalidPeriod(LoadError):
+    """A load was asked for a period that its table cannot hold, or for an empty range."""

@@ -19,18 +19,23 @@ def shift(period: Period, steps: int) -> Period:
     return period + (timedelta(days=steps) if isinstance(period, date) else steps)
 
 
+def distance(first: Period, last: Period) -> int:
+    """The number of steps from ``first`` to ``last``."""
+    return (last - first).days if isinstance(first, date) else last - first
+
+
 def period_range(first: Period, last: Period) -> list[Period]:
     """Every period from ``first`` through ``last``."""
-    distance = (last - first).days if isinstance(first, date) else last - first
-    return [shift(first, steps) for steps in range(distance + 1)]
+    return [shift(first, steps) for steps in range(distance(first, last) + 1)]
 
 
 def unbroken_runs(periods: Iterable[Period]) -> list[tuple[Period, Period]]:
     """The first and last period of each run of consecutive ones, in order."""
-    present = set(periods)
-    firsts = sorted(period for period in present if shift(period, -1) not in present)
-    lasts = sorted(period for period in present if shift(period, 1) not in present)
-    return list(zip(firsts, lasts))
+    runs = []
+    for period in sorted(set(periods)):
+        continues = runs and distance(runs[-1][1], period) == 1
+        runs.append((runs.pop()[0] if continues else period, period))
+    return runs
 
 
 def parse_period(text: str) -> Period:
@@ -53,6 +58,16 @@ def midnight(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def is_among(column: str, periods: Iterable[Period]) -> Column:
+    """Whether ``column`` is one of ``periods``.
+
+    Unlike ``isin``, this takes any date: PySpark cannot pass on those before the year 1000,
+    which is where unset clocks point.
+    """
+    values = [f"date '{period}'" if isinstance(period, date) else str(period) for period in periods]
+    return F.expr(f"`{column}` in ({', '.join(values)})" if values else "false")
+
+
 def each_period(first: Column, last: Column) -> Column:
     """A generator of one row per period from ``first`` through ``last``.
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.errors import MissingPeriod
+from varve.errors import InvalidPeriod, MissingPeriod
 from varve.functions.periods import Period, period_range, shift
 from varve.sources.table import Table
 
@@ -31,9 +31,16 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], None]]) -> Non
 
 
 class PeriodLoad(ABC):
-    """A table that is filled for a range of periods at once, or one period at a time."""
+    """A table that is filled for a range of periods at once, or one period at a time.
+
+    Attributes:
+        period_type: ``int`` for years and seasons, ``date`` for days.
+        origin: the period in which the table's histories begin, if there is one.
+    """
 
     table: Table
+    period_type: type
+    origin: Period | None = None
 
     @abstractmethod
     def finished(self) -> list[Period]:
@@ -65,6 +72,15 @@ class PeriodLoad(ABC):
             self.load(period)
             on_loaded(self.table.spec.name, period)
 
+    def _check_range(self, first: Period, last: Period) -> None:
+        name = self.table.spec.name
+        if not all(isinstance(period, self.period_type) for period in (first, last)):
+            raise InvalidPeriod(f"the periods of {name} are of type {self.period_type.__name__}")
+        if first > last:
+            raise InvalidPeriod(f"{name} cannot be loaded from {first} back to {last}")
+        if self.origin is not None and first < self.origin:
+            raise InvalidPeriod(f"{name} begins with {self.origin}, so it cannot hold {first}")
+
 
 class SnapshotLoad(PeriodLoad):
     """A table with a complete state per period, each derived from the one before."""
@@ -81,14 +97,15 @@ class SnapshotLoad(PeriodLoad):
         return self.table.partitions()
 
     def backfill(self, first: Period, last: Period) -> None:
+        self._check_range(first, last)
         # Each task fans its entities out into every period. Only the compact state before that
         # is ever shuffled, never the snapshots, which grow with the square of the range.
         self.table.replace(self.build(first, last), period_range(first, last), regroup=False)
 
     def load(self, period: Period) -> None:
-        """Raises ``MissingPeriod`` rather than leave a gap, which would lose all history."""
-        is_first = all(stored >= period for stored in self.finished())
-        previous = self.table.read([] if is_first else [shift(period, -1)])
+        """Only the origin starts from nothing: elsewhere that would lose all history."""
+        self._check_range(period, period)
+        previous = self.table.read([] if period == self.origin else [shift(period, -1)])
         self.table.replace(self.advance(previous, period), [period])
 
     def _periods_to_repair(self) -> list[Period]:

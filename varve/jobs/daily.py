@@ -62,7 +62,7 @@ def activity_report(spark: SparkSession, target_dir: str, first: date, last: dat
         ]
     }
     arrays = Table(spark, target_dir, tables.HOST_ACTIVITY_REDUCED)
-    keys[arrays.spec.name] = _slotted_keys(arrays.read(map(month_start, days)))
+    keys[arrays.spec.name] = _slotted_keys(arrays.read_existing(map(month_start, days)))
 
     # A blank row per day keeps the days without any key in the report.
     blank = spark.range(1).select(F.explode(F.lit(days)).alias("day"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.periods import is_among
 from varve.jobs.base import SnapshotLoad
 from varve.operators.datelist import DateLists, datelist_range, datelist_step, union_dates
 from varve.operators.joins import align
@@ -15,27 +16,29 @@ from varve.sources.workspace import materialize
 
 
 class DateListLoad(SnapshotLoad):
-    """Stores a snapshot per day of each key's active days since the day ``since``.
+    """Stores a snapshot per day of each key's active days since the day ``origin``.
 
     ``to_lists(hits, first, last)`` gives the lists of some hits for a range of days.
     """
 
+    period_type = date
+
     def __init__(
         self,
         table: Table,
         layout: DateLists,
         hits: DataFrame,
         to_lists: Callable[[DataFrame, date, date], DataFrame],
-        since: date,
+        origin: date,
     ) -> None:
         self.table = table
+        self.origin = origin
         self._layout = layout
         self._hits = hits
         self._to_lists = to_lists
-        self._since = since
 
     def build(self, first: date, last: date) -> DataFrame:
-        lists = self._to_lists(self._hits, self._since, last)
+        lists = self._to_lists(self._hits, self.origin, last)
         if first == last:
             return lists.withColumn(self._layout.as_of, F.lit(last))
         return datelist_range(lists, self._layout, first, last)
@@ -69,7 +72,7 @@ class DateListLoad(SnapshotLoad):
     def _with_late_days(self, late_hits: DataFrame, latest: date) -> DataFrame:
         """The complete lists, with each one's first stored day and first missing day."""
         layout = self._layout
-        late = self._to_lists(late_hits, self._since, latest)
+        late = self._to_lists(late_hits, self.origin, latest)
         old, new = F.col("old")[layout.dates], F.col("new")[layout.dates]
         return align(self.table.read([latest]), late, layout.keys).select(
             *layout.keys,
@@ -80,7 +83,7 @@ class DateListLoad(SnapshotLoad):
 
     def _snapshots(self, lists: DataFrame, days: list[date]) -> DataFrame:
         snapshots = datelist_range(lists, self._layout, days[0], days[-1])
-        return snapshots.where(F.col(self._layout.as_of).isin(days))
+        return snapshots.where(is_among(self._layout.as_of, days))
 
 
 def user_devices_load(

@@ -14,8 +14,13 @@ from varve.sources.table import Table
 class DimensionLoad(SnapshotLoad):
     """Stores the snapshots that ``activity`` accumulates to."""
 
-    def __init__(self, table: Table, activity: DataFrame, dimension: Dimension) -> None:
+    period_type = int
+
+    def __init__(
+        self, table: Table, activity: DataFrame, dimension: Dimension, origin: int
+    ) -> None:
         self.table = table
+        self.origin = origin
         self._activity = activity
         self._dimension = dimension
 
@@ -49,7 +54,7 @@ def players_load(
 ) -> DimensionLoad:
     """The ``players`` table. ``method`` is ``stepwise_activity`` or ``backfill_activity``."""
     table = Table(seasons.sparkSession, target_dir, tables.PLAYERS)
-    return DimensionLoad(table, method(seasons), players.DIMENSION)
+    return DimensionLoad(table, method(seasons), players.DIMENSION, players.FIRST_SEASON)
 
 
 def actors_load(
@@ -57,4 +62,4 @@ def actors_load(
 ) -> DimensionLoad:
     """The ``actors`` table, whose film histories begin in the year ``since``."""
     table = Table(credits.sparkSession, target_dir, tables.ACTORS)
-    return DimensionLoad(table, actors.activity(credits, since), actors.DIMENSION)
+    return DimensionLoad(table, actors.activity(credits, since), actors.DIMENSION, since)

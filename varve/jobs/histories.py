@@ -18,6 +18,8 @@ class HistoryLoad(SnapshotLoad):
     ``states`` is the stored table of a dimension's snapshots, or its states as spans.
     """
 
+    period_type = int
+
     def __init__(
         self, states: Table | DataFrame, target_dir: str, spec: TableSpec, history: scd.History
     ) -> None:

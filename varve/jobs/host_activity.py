@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.periods import month_end, month_start, period_range
+from varve.functions.periods import is_among, month_start, period_range
 from varve.jobs.base import PeriodLoad
 from varve.operators.reduced import monthly_arrays, monthly_arrays_step, patch_slots
 from varve.plans import tables, traffic
@@ -22,6 +22,8 @@ class HostActivityLoad(PeriodLoad):
     logged beside the arrays. Each month's arrays run to its latest loaded day.
     """
 
+    period_type = date
+
     def __init__(self, hits: DataFrame, target_dir: str) -> None:
         self.table = Table(hits.sparkSession, target_dir, tables.HOST_ACTIVITY_REDUCED)
         self._hits = hits
@@ -35,15 +37,16 @@ class HostActivityLoad(PeriodLoad):
 
         Days after ``last`` that its month already holds are rebuilt too, not dropped.
         """
-        first = first and month_start(first)
+        self._check_range(first or last, last)
         last = last.replace(day=max(last.day, self._widths().get(month_start(last), 0)))
-        arrays = monthly_arrays(traffic.host_daily(self._hits, first, last), HOST_ARRAYS, last)
-        months = self.table.replace(arrays, first and _months(period_range(first, last)))
-        days = (day for month in months for day in period_range(month, month_end(month)))
-        self._days.add(day for day in days if day <= last)
+        months = _months(period_range(first, last)) if first else None
+        daily = traffic.host_daily(self._hits, months[0] if months else None, last)
+        replaced = self.table.replace(monthly_arrays(daily, HOST_ARRAYS, last), months)
+        self._days.add(period_range(min(replaced, default=month_start(last)), last))
 
     def load(self, period: date) -> None:
         """Upsert one day into its month. Days may be repeated, skipped or out of order."""
+        self._check_range(period, period)
         month = month_start(period)
         arrays = monthly_arrays_step(
             self.table.read_existing([month]),
@@ -62,11 +65,11 @@ class HostActivityLoad(PeriodLoad):
         changed slot are upserted. Returns those slots, before and after; none on a second run.
         """
         days = [day for day in self.finished() if first <= day <= last]
-        stored = self.table.read(_months(days))
+        stored = self.table.read_existing(_months(days))
         slot = F.dayofmonth("day")
         changes = materialize(
             traffic.host_daily(self._hits, first, last)
-            .where(F.col("day").isin(days))
+            .where(is_among("day", days))
             .withColumn("month", F.trunc("day", "month"))
             .join(stored, HOST_ARRAYS.grain, "left")
             .select(
@@ -80,16 +83,16 @@ class HostActivityLoad(PeriodLoad):
             .where("hits_before != hits_after or visitors_before != visitors_after")
         )
         if days:
-            self.table.upsert(self._corrected(stored, changes))
+            self.table.upsert(self._corrected(stored, changes, _months(days)))
         return changes
 
-    def _corrected(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _corrected(self, stored: DataFrame, changes: DataFrame, months: list[date]) -> DataFrame:
         daily = changes.withColumnsRenamed({"hits_after": "hits", "visitors_after": "visitors"})
         affected = daily.select("host", F.trunc("day", "month").alias("month"))
         widths = self._widths()
-        width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("month")]
+        width_of = F.map_from_arrays(F.lit(months), F.lit([widths[month] for month in months]))
         rows = stored.join(affected, HOST_ARRAYS.grain, "left_semi")
-        return patch_slots(rows, daily, HOST_ARRAYS, width)
+        return patch_slots(rows, daily, HOST_ARRAYS, width_of[F.col("month")])
 
     def _widths(self) -> dict[date, int]:
         """The number of slots in each month: its latest loaded day."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.periods import midnight, month_start
+from varve.functions.periods import is_among, midnight, month_start
 from varve.plans import tables
 from varve.sources.table import Table
 
@@ -22,7 +22,7 @@ def land_hits(
     undated = hits.where("event_time is null")
     if received_from:
         new_days = dated.where(F.col("received_at") >= midnight(received_from)).select("day")
-        dated = dated.where(F.col("day").isin([day for (day,) in new_days.distinct().collect()]))
+        dated = dated.where(is_among("day", [day for (day,) in new_days.distinct().collect()]))
         undated = undated.where(F.col("received_at") >= midnight(month_start(received_from)))
 
     by_day = Table(hits.sparkSession, target_dir, tables.WEB_EVENTS_BY_DAY)

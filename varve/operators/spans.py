@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from varve.functions.periods import Period, each_period
 
@@ -67,23 +68,24 @@ def coverage(spans: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) ->
     that start with it. Each column in ``sums`` is added up over the covering spans. Only one
     total per key and boundary is sorted, so any number of spans may share a key.
     """
+    bound_type = spans.schema[START].dataType
+    # The period after the last one may not fit the type of the bounds.
+    end = F.col(END) if isinstance(bound_type, DateType) else F.col(END).cast("bigint")
 
     def edge(at: Column, sign: int) -> Column:
         weights = ((F.col(name) * sign).alias(name) for name in sums)
         return F.struct(at.alias(START), F.lit(sign).alias("covering"), *weights)
 
     levels = ["covering", *sums]
-    changes = (
-        spans.select(*keys, F.inline(F.array(edge(F.col(START), 1), edge(F.col(END) + 1, -1))))
+    return (
+        spans.select(*keys, F.inline(F.array(edge(F.col(START), 1), edge(end + 1, -1))))
         .groupBy(*keys, START)
         .agg(
             F.count_if(F.col("covering") == 1).alias("opened"),
             *(F.sum(name).alias(name) for name in levels),
         )
+        .withColumns({name: F.sum(name).over(so_far(keys, START)) for name in levels})
+        .withColumn(END, F.lead(START).over(timeline(keys, START)) - 1)
+        .where(F.col(END).isNotNull())
+        .withColumns({bound: F.col(bound).cast(bound_type) for bound in (START, END)})
     )
-    return changes.withColumns(
-        {
-            END: F.lead(START).over(timeline(keys, START)) - 1,
-            **{name: F.sum(name).over(so_far(keys, START)) for name in levels},
-        }
-    ).where(F.col(END).isNotNull())

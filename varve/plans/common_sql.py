@@ -13,6 +13,6 @@ def runs(rows: str, key: str, values: str, period: str, start: str, end: str) ->
         SELECT {key}, {values}, min({period}) AS {start}, max({period}) AS {end}
         FROM (
             SELECT *, {period} - row_number() OVER (PARTITION BY {key}, {values}
-                                                    ORDER BY {period})::INT AS island
+                                                    ORDER BY {period}) AS island
             FROM {rows})
         GROUP BY {key}, {values}, island)"""

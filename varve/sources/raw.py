@@ -1,9 +1,10 @@
 """The raw source tables. Each is a Parquet file or folder named ``<table>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from varve.errors import SchemaMismatch
+from varve.errors import LoadError, SchemaMismatch
 from varve.sources.files import Location
 
 SOURCE_SCHEMAS = {
@@ -62,7 +63,10 @@ def _source_path(source_dir: str, table: str) -> str:
 
 def _checked_schema(spark: SparkSession, path: str, table: str) -> StructType:
     declared = StructType.fromDDL(SOURCE_SCHEMAS[table])
-    found = _column_types(spark.read.parquet(path).schema)
+    try:
+        found = _column_types(spark.read.parquet(path).schema)
+    except AnalysisException as error:
+        raise LoadError(f"cannot read {table}: {error.getMessage()}") from error
     problems = [
         f"{name} is {found.get(name, 'missing')}, expected {expected}"
         for name, expected in _column_types(declared).items()

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from varve.errors import ConstraintViolation, MissingPeriod, SchemaMismatch
 from varve.functions.keys import all_present, same_key
-from varve.functions.periods import Period, parse_period
+from varve.functions.periods import Period, is_among, parse_period
 from varve.sources.files import Location, PeriodLog
 from varve.sources.workspace import Scratch
 
@@ -216,7 +216,7 @@ class Table:
         for column, labels in spec.labels.items():
             problem = problem.when(~F.col(column).isin(*labels).eqNullSafe(True), f"bad {column}")
         if partitions is not None:
-            problem = problem.when(~F.col(spec.partition).isin(*partitions), "foreign partition")
+            problem = problem.when(~is_among(spec.partition, partitions), "foreign partition")
         return problem
 
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Period] | None) -> list[Period]:
