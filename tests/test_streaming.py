@@ -101,9 +101,10 @@ def assert_one_whole_line_per_key(lines, source_dir):
 
 def test_first_lines_across_batches(spark, feed, awkward_dir, target_dir):
     settings = spark.conf.getAll
-    feed("game_details", start_first_lines)
+    feed("game_details", partial(start_first_lines, state_partitions=2))
     assert_one_whole_line_per_key(spark.read.parquet(f"{target_dir}/{FIRST_LINES}"), awkward_dir)
     assert spark.conf.getAll == settings
+    assert len(list(Path(target_dir).glob("streams/*/checkpoint/state/0/[0-9]*"))) == 2
 
 
 def test_first_lines_of_a_single_file(spark, source_dir):

@@ -1,8 +1,6 @@
 """Predicates on keys of several columns."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +8,9 @@ from pyspark.sql import functions as F
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this is pushed into the scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" and ".join(f"`{name}` is not null" for name in columns))
 
 
 def same_key(left: str, right: str, columns: Iterable[str]) -> Column:
     """A join condition between two aliased frames in which null equals null."""
-    return reduce(
-        operator.and_,
-        (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns),
-    )
+    return F.expr(" and ".join(f"`{left}`.`{name}` <=> `{right}`.`{name}`" for name in columns))

@@ -56,6 +56,7 @@ class PeriodLoad(ABC):
 
     def missing(self, last: Period) -> list[Period]:
         """The unfinished periods from the first finished one through ``last``."""
+        self._check_range(last, last)
         finished = set(self.finished())
         first = min(finished, default=last)
         return [period for period in period_range(first, last) if period not in finished]
@@ -63,10 +64,10 @@ class PeriodLoad(ABC):
     def catch_up(self, last: Period, on_loaded: Progress = log_progress) -> None:
         """Load the missing periods in order. After a stop, call it again to continue.
 
-        A table that has no period yet starts with a backfill of ``last``.
+        An empty table is backfilled instead: from its origin if it has one, else for ``last``.
         """
         if not self.finished():
-            self.backfill(last, last)
+            self.backfill(last if self.origin is None else self.origin, last)
             on_loaded(self.table.spec.name, last)
         for period in self.missing(last):
             self.load(period)

@@ -42,12 +42,12 @@ def load_activity_tables(
 def repair_activity_tables(warehouse: Warehouse, first: date, last: date) -> dict[str, DataFrame]:
     """Add the hits of the days ``first`` through ``last`` that arrived after their load.
 
-    Returns what changed in each table.
+    All hits of those days are compared with what is stored, so it does not matter when the loads
+    ran. Returns what changed in each table.
     """
-    in_range = F.col("event_time").cast("date").between(first, last)
-    late = warehouse.hits.where(traffic.is_late() & in_range)
+    hits = warehouse.hits.where(F.col("event_time").cast("date").between(first, last))
     browsers, hosts, arrays = map(warehouse.load_of, DAILY_TABLES)
-    changes = browsers.repair(late), hosts.repair(late), arrays.restate(first, last)
+    changes = browsers.repair(hits), hosts.repair(hits), arrays.restate(first, last)
     return dict(zip(DAILY_TABLES, changes))
 
 

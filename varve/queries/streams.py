@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.plans import tables
 from varve.plans.actors import LAST_YEAR
-from varve.sources.raw import read_source, stream_source
+from varve.sources.raw import read_source, source_bytes, stream_source
 from varve.sources.table import Table
 from varve.sources.workspace import new_folder
 from varve.streaming import traffic
 from varve.streaming.actors import start_actor_states
 from varve.streaming.box_scores import FIRST_LINES, start_first_lines
+from varve.streaming.runner import state_partitions_for
 
 ONE_DAY = timedelta(days=1)
 
@@ -30,7 +31,8 @@ def stream_host_closed_days(
 ) -> DataFrame:
     """Publish each host's daily figures once, when no hit within ``lateness`` can still come."""
     hits, target_dir = stream_source(spark, source_dir, "web_events"), new_folder(spark)
-    traffic.start_closed_days(hits, target_dir, lateness).awaitTermination()
+    stores = state_partitions_for(spark, source_bytes(spark, source_dir, "web_events"))
+    traffic.start_closed_days(hits, target_dir, lateness, state_partitions=stores).awaitTermination()
     return spark.read.parquet(f"{target_dir}/{traffic.CLOSED_DAYS}")
 
 
@@ -59,7 +61,8 @@ def stream_host_user_masks(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_game_details_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass on each game, team and player's box-score line exactly once."""
     lines, target_dir = stream_source(spark, source_dir, "game_details"), new_folder(spark)
-    start_first_lines(lines, target_dir).awaitTermination()
+    stores = state_partitions_for(spark, source_bytes(spark, source_dir, "game_details"))
+    start_first_lines(lines, target_dir, state_partitions=stores).awaitTermination()
     return spark.read.parquet(f"{target_dir}/{FIRST_LINES}")
 
 

@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it is missing."""
         if not self.exists():

@@ -57,6 +57,11 @@ def stream_source(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def source_bytes(spark: SparkSession, source_dir: str, table: str) -> int:
+    """The size of ``table`` on disk."""
+    return Location(spark, _source_path(source_dir, table)).size()
+
+
 def _source_path(source_dir: str, table: str) -> str:
     return f"{source_dir}/{table}.parquet"
 

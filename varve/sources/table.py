@@ -99,7 +99,7 @@ class Table:
         if not wanted:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.partition_path, sorted(wanted))).select(self.schema.names)
+        return self._declared_columns(reader.parquet(*map(self.partition_path, sorted(wanted))))
 
     def read_existing(self, partitions: Iterable[Period]) -> DataFrame:
         """The rows of those of the given partitions that are finished."""
@@ -144,7 +144,7 @@ class Table:
             return
         matches = same_key("stored", "incoming", on or self.spec.key)
         with Scratch(self.spark) as scratch:
-            incoming = scratch.materialize(rows.select(self.schema.names))
+            incoming = scratch.materialize(self._declared_columns(rows))
             touched = self._partitions_of(incoming)
             if not touched:
                 return
@@ -177,6 +177,9 @@ class Table:
         nulls = [f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def _declared_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.spec.derive:
             return rows.withColumn(self.spec.partition, F.expr(self.spec.derive))
@@ -192,7 +195,7 @@ class Table:
         Rows that are already partitioned by their key, or by part of it, are not shuffled again.
         """
         spec = self.spec
-        rows = rows.select(self.schema.names)
+        rows = self._declared_columns(rows)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise SchemaMismatch(f"{spec.name} cannot take {rows.schema.simpleString()}")
         rows = self._with_partition(rows)

@@ -27,11 +27,14 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], salts: int = 256) ->
 
 
 def start_first_lines(
-    lines: DataFrame, target_dir: str, interval: str | None = None
+    lines: DataFrame,
+    target_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append the first line of each game, team and player to ``game_details_first``.
 
     Corrections can come years later, so keys never expire: the state holds every key, on disk.
     """
     first = first_arrivals(lines.drop("received_at"), LINE_KEY)
-    return start_appending(first, target_dir, FIRST_LINES, interval)
+    return start_appending(first, target_dir, FIRST_LINES, interval, state_partitions)

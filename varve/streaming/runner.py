@@ -1,10 +1,14 @@
 """Starting streams whose progress is kept beside the tables that they write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_STORE = 128 * 2**20
+
 # State that grows with the data belongs on the executors' disks rather than in their heaps.
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,23 +35,49 @@ def start_batches(
 
 
 def start_appending(
-    stream: DataFrame, target_dir: str, name: str, interval: str | None
+    stream: DataFrame,
+    target_dir: str,
+    name: str,
+    interval: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     """Append the rows of a stateful stream to the Parquet folder ``name``, exactly once.
 
-    A query copies the session's settings when it starts, so the state store is chosen for this
-    one alone, and only if the session has not chosen its own.
+    The first start fixes ``state_partitions`` for the life of the stream. The default is the
+    session's number of shuffle partitions. A state store that the session has chosen is kept.
     """
-    settings = stream.sparkSession.conf
-    unset = [key for key in _STATE_STORE_SETTINGS if settings.get(key, None) is None]
-    try:
-        for key in unset:
-            settings.set(key, _STATE_STORE_SETTINGS[key])
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_STORE_SETTINGS.items()}
+    if state_partitions:
+        settings[_SHUFFLE_PARTITIONS] = str(state_partitions)
+    # A query copies the session's settings when it starts, so they need not outlast the call.
+    with _overriding(spark, settings):
         writer = _writer(stream, target_dir, name, interval)
         return writer.format("parquet").start(f"{target_dir}/{name}")
+
+
+def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """Enough state stores for an input of known size, at most one per shuffle partition.
+
+    Adaptive execution cannot merge state partitions, and each costs a commit in every batch.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STORE)
+    return min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        for key in unset:
-            settings.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _writer(

@@ -105,7 +105,11 @@ def start_host_metrics(
 
 
 def start_closed_days(
-    hits: DataFrame, target_dir: str, lateness: timedelta, interval: str | None = None
+    hits: DataFrame,
+    target_dir: str,
+    lateness: timedelta,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each host's final figures for a day to ``host_closed_days`` once the day is over.
 
@@ -125,7 +129,7 @@ def start_closed_days(
         .select("host", _day_of(F.col("window.start")).alias("day"), "hits", "visitors")
         .withColumnsRenamed(traffic.DAILY_METRIC_NAMES)
     )
-    return start_appending(closed, target_dir, CLOSED_DAYS, interval)
+    return start_appending(closed, target_dir, CLOSED_DAYS, interval, state_partitions)
 
 
 def _is_timely(lateness: timedelta) -> Column:
