@@ -22,7 +22,7 @@ from varve.plans.actors import LAST_YEAR
 from varve.plans.traffic import FIRST_DAY
 from varve.queries import actors, box_scores, estimates, hosts, intake, players, streams, users
 from varve.session import build_session
-from varve.sources.raw import stream_source
+from varve.sources.raw import read_source, stream_source
 from varve.streaming import traffic
 from varve.streaming.actors import start_actor_states
 from varve.streaming.box_scores import FIRST_LINES, start_first_lines
@@ -97,13 +97,13 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """File the raw hits by day."""
-    hits = _warehouse(spark, options).source("web_events")
+    hits = read_source(spark, options.source, "web_events")
     land_hits(hits, options.target, options.received_from)
 
 
 def _merge_lines(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge box-score lines into the deduplicated table."""
-    lines = _warehouse(spark, options).source("game_details")
+    lines = read_source(spark, options.source, "game_details")
     if options.received_from:
         lines = lines.where(F.col("received_at") >= midnight(options.received_from))
     merge_delivery(lines, options.target)
@@ -113,7 +113,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one table current from the files that arrive in its source."""
     source, start, needs = STREAMS[options.table]
     available = {
-        "devices": lambda: _warehouse(spark, options).source("devices"),
+        "devices": lambda: read_source(spark, options.source, "devices"),
         "lateness": lambda: timedelta(hours=options.lateness_hours),
         "as_of": lambda: options.as_of,
     }
@@ -140,13 +140,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     day = date.fromisoformat
 
-    def command(run: Callable, stores: bool = True) -> argparse.ArgumentParser:
+    def command(run: Callable) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--source", required=True, help="folder of the raw tables")
-        if stores:
+        if run is not _query:
             sub.add_argument("--target", required=True, help="folder of the stored tables")
+        if run in (_daily, _repair, _backfill, _load, _catch_up):
             sub.add_argument("--since", type=day, default=FIRST_DAY, help="first day of date lists")
             sub.add_argument("--landed", action="store_true", help="read the hits filed by `land`")
         return sub
@@ -172,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--lateness-hours", type=float, default=24)
     stream.add_argument("--as-of", type=int, default=LAST_YEAR)
 
-    query = command(_query, stores=False)
+    query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--output", help="a new folder for the whole result")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from varve.functions.tiers import TierScale
 from varve.operators.cumulative import Dimension, cumulate_at, cumulate_range, cumulate_spans
 from varve.operators.scd import History
-from varve.operators.spans import as_spans
+from varve.operators.spans import END, START, as_spans
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -87,7 +87,8 @@ def stepwise_snapshot(seasons: DataFrame, season: int = LAST_SEASON) -> DataFram
 
 def state_spans(seasons: DataFrame, last: int = LAST_SEASON) -> DataFrame:
     """The class and activity in the backfilled snapshots through ``last``, as spans."""
-    return cumulate_spans(_activity(season_lines(seasons)), DIMENSION, last)
+    spans = cumulate_spans(_activity(season_lines(seasons)), DIMENSION, last)
+    return spans.select(*DIMENSION.keys, *STATE_HISTORY.tracked, START, END)
 
 
 def profile_spans(seasons: DataFrame) -> DataFrame:

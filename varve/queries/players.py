@@ -11,7 +11,7 @@ from varve.plans import players
 from varve.plans.players import FIRST_SEASON, LAST_SEASON
 from varve.reports import players as reports
 from varve.sources.raw import read_source
-from varve.sources.workspace import new_folder
+from varve.sources.workspace import materialize, new_folder
 
 
 def players_backfill(
@@ -52,7 +52,7 @@ def players_scd_catch_up(
     spark: SparkSession, source_dir: str, stored: int = 2018, last: int = LAST_SEASON
 ) -> DataFrame:
     """Merge the seasons missed since ``stored`` one by one, and return every version."""
-    spans = players.state_spans(_seasons(spark, source_dir), last)
+    spans = materialize(players.state_spans(_seasons(spark, source_dir), last))
     load = player_history_load(spans, new_folder(spark))
     load.backfill(stored, stored)
     load.catch_up(last)

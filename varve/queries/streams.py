@@ -32,7 +32,8 @@ def stream_host_closed_days(
     """Publish each host's daily figures once, when no hit within ``lateness`` can still come."""
     hits, target_dir = stream_source(spark, source_dir, "web_events"), new_folder(spark)
     stores = state_partitions_for(spark, source_bytes(spark, source_dir, "web_events"))
-    traffic.start_closed_days(hits, target_dir, lateness, state_partitions=stores).awaitTermination()
+    query = traffic.start_closed_days(hits, target_dir, lateness, state_partitions=stores)
+    query.awaitTermination()
     return spark.read.parquet(f"{target_dir}/{traffic.CLOSED_DAYS}")
 
 
