@@ -23,7 +23,7 @@ def linked_groups(uses: DataFrame, member: str, shared: str) -> DataFrame:
 
         links = anchored.where(F.col(member) > F.col("anchor"))
         links = links.select(F.col(member).alias("high"), F.col("anchor").alias("low"))
-        roots = _contract(links, scratch).withColumnRenamed("high", member)
+        roots = contract_links(links, scratch).withColumnRenamed("high", member)
 
         members = (
             anchored.groupBy(member)
@@ -35,7 +35,7 @@ def linked_groups(uses: DataFrame, member: str, shared: str) -> DataFrame:
         return materialize(with_group_totals(members, ["group"], sizes, member).drop("anchors"))
 
 
-def _contract(links: DataFrame, scratch: Scratch) -> DataFrame:
+def contract_links(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Rewire ``(high, low)`` links until each node points straight at its component's smallest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.keys import same_key
+from varve.session import shuffle_partitions
 
 
 def align(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,14 +40,16 @@ def with_group_totals(
     keys: Sequence[str],
     totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
     spread_by: str,
-    salts: int = 1024,
+    salts: int | None = None,
 ) -> DataFrame:
     """Add aggregates of each row's group to the row, without putting a group in one task.
 
     ``totals`` maps each new column to ``(F.sum | F.min | F.max, value)``. A group is cut into at
-    most ``salts`` slices by the hash of ``spread_by``. Only the slices' subtotals meet in one
-    place, and rows fetch the total by slice, so a small group is never replicated.
+    most ``salts`` slices, by default one per shuffle partition, by the hash of ``spread_by``. Only
+    the slices' subtotals meet in one place, and rows fetch the total by slice, so a small group is
+    never replicated.
     """
+    salts = salts or shuffle_partitions(frame.sparkSession)
     sliced = frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     subtotals = sliced.groupBy(*keys, "_salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())

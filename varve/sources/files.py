@@ -54,11 +54,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file. It appears whole or not at all."""
         draft = self._path.suffix(".draft")
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path):
