@@ -1,10 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -38,6 +36,8 @@ def start_test_session(shared_folder: Path) -> SparkSession:
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the samples in {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -110,9 +110,7 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def data_files(folder: str) -> set[Path]:

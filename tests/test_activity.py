@@ -1,6 +1,7 @@
 """Date lists and monthly arrays: worked examples, and that steps and closed forms agree."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import feb, hit, jan, rows_of, source_frame
@@ -53,12 +54,18 @@ def test_arrays_have_zeros_for_idle_days_and_leave_out_anonymous_hits(hits):
 def test_stepping_ranging_and_rewinding_give_the_same_snapshots(spark, awkward_dir):
     hits = read_source(spark, awkward_dir, "web_events")
     lists = traffic.host_lists(hits, jan(30)).checkpoint()
-    previous = lists.limit(0)
+    previous, latest = lists.limit(0), datelist.datelist_range(lists, HOST_LISTS, feb(2), feb(2))
     for day in period_range(jan(30), feb(2)):
         active = traffic.host_lists(hits, day, day)
         previous = datelist.datelist_step(previous, active, HOST_LISTS, day).checkpoint()
         assert rows_of(previous) == rows_of(datelist.datelist_range(lists, HOST_LISTS, day, day))
-        assert rows_of(previous) == rows_of(datelist.rewind(lists, HOST_LISTS, [day, day]))
+        assert rows_of(previous) == rows_of(datelist.rewind(latest, HOST_LISTS, [day, day]))
+
+
+def test_a_snapshot_cannot_be_wound_forward(hits):
+    snapshot = datelist.datelist_range(traffic.host_lists(hits), HOST_LISTS, jan(2), jan(2))
+    with pytest.raises(PySparkException, match="cannot rewind to a day after 2023-01-02"):
+        datelist.rewind(snapshot, HOST_LISTS, [jan(1), jan(3)]).collect()
 
 
 def test_loading_days_in_any_order_gives_the_backfilled_arrays(spark, awkward_dir):

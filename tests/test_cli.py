@@ -1,8 +1,17 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, hit, jan, rows_of, write_sources
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    data_files,
+    hit,
+    jan,
+    rows_of,
+    write_sources,
+)
 from varve import cli
 from varve.jobs.warehouse import DAILY_TABLES, YEARLY_TABLES, Warehouse
 from varve.plans import tables
@@ -34,6 +43,26 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(run, capsys):
     assert "varve: actors has no finished year 2019\n" in capsys.readouterr().err
 
 
+def test_the_two_player_methods_cannot_be_mixed(run, target_dir, capsys):
+    assert run("backfill players 2020 2020 --method backfill") == 0
+    files = data_files(target_dir)
+    assert run("load players 2021 --method stepwise") == run("players stepwise 2021") == 1
+    assert "players is filled by backfill, not by stepwise" in capsys.readouterr().err
+    assert data_files(target_dir) == files
+    assert run("load players 2021") == 0
+
+
+def test_a_delivery_and_a_purge_leave_tables_that_agree(run, tmp_path, target_dir, capsys):
+    rows = [hit(1, "h1", jan(1)), hit(2, "h1", jan(1)), hit(2, "h2", jan(2))]
+    source_dir = write_sources(tmp_path / "source", web_events=rows, devices=[(1, "A")])
+    pq.write_table(arrow_table("user_id bigint", [(2,)]), tmp_path / "users.parquet")
+    assert run("nightly 2023-01-02", source_dir) == 0
+    assert run(f"purge {tmp_path}/users.parquet", source_dir) == 0
+    assert cli.main(["reconcile", "2023-01-01", "2023-01-02", "--target", target_dir]) == 0
+    report = capsys.readouterr().out
+    assert "match|    1|" in report and "short" not in report
+
+
 def test_a_repair_brings_in_the_hits_that_a_daily_run_missed(spark, run, tmp_path, target_dir):
     on_time, late = hit(1, "h1", jan(2)), hit(1, "h1", jan(1), days_late=3)
     early = write_sources(tmp_path / "early", web_events=[on_time], devices=[(1, "A")])
@@ -56,6 +85,7 @@ def test_a_repair_brings_in_the_hits_that_a_daily_run_missed(spark, run, tmp_pat
         ("land", "web_events_by_day"),
         ("merge-lines --received-from 2023-01-01", "game_details_latest"),
         ("yearly 1996", "actors_history_scd"),
+        ("players backfill 1997", "players"),
         ("stream user_devices_current", "user_devices_current"),
         ("stream host_daily_metrics --lateness-hours 1.5", "host_daily_metrics"),
         ("stream actor_states --as-of 2000", "actor_states"),

@@ -10,5 +10,8 @@ def test_nothing_comes_of_nothing(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()
     if name == "actor_class_projection":
         assert [row.expected_actors for row in rows] == [0] * 80
+    elif name in ("activity_nightly_run", "activity_user_purge"):
+        figures = [value for row in rows for value in row[row.index(row.day) + 1 :]]
+        assert set(figures) == {0}
     else:
         assert rows == []

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, jan, rows_of
+from varve.operators.activity import month_masks
 from varve.operators.components import linked_groups
-from varve.operators.datelist import DateLists
 from varve.operators.dedupe import dedupe, key_violations
 from varve.operators.joins import with_group_totals
 from varve.operators.overlap import audience_overlap
@@ -86,5 +86,5 @@ def test_overlap_is_exact_however_a_wide_member_is_tiled(spark, tile_size):
 
     rows = [(host, *entry) for host, users in audiences.items() for entry in users.items()]
     lists = frame(spark, "host int, user int, dates array<date>", rows)
-    layout = DateLists(("host", "user"), "dates")
-    assert rows_of(audience_overlap(lists, layout, "host", "user", tile_size)) == expected
+    masks = month_masks(lists.withColumn("day", F.explode("dates")), ["host", "user"])
+    assert rows_of(audience_overlap(masks, "host", "user", tile_size)) == expected

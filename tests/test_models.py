@@ -133,11 +133,23 @@ def test_visitor_forecast_covers_every_host_and_ignores_the_future(spark, awkwar
         for day in map(feb, range(22, 29))
     )
     hits = until(read_source(spark, awkward_dir, "web_events"), feb(21))
-    blind = rows_of(forecast_visitors(traffic.host_daily(hits, jan(1)), feb(21)))
+    blind = rows_of(forecast_visitors(traffic.host_daily(hits, jan(1)), jan(1), feb(21)))
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in rows], abs=1e-9)
     assert all(0 <= row[4] < np.inf for row in rows)
 
 
+def test_visitor_forecast_learns_from_the_very_first_days(spark):
+    daily = traffic.host_daily(read_source(spark, sample_dir("sf0.001"), "web_events"), jan(1))
+
+    def total(inflated_day):
+        factor = F.when(F.col("day") == inflated_day, 1000).otherwise(1)
+        counts = daily.withColumn("visitors", F.col("visitors") * factor)
+        return sum(row[4] for row in rows_of(forecast_visitors(counts, jan(1), feb(21))))
+
+    unaffected = total(feb(22))
+    assert all(total(jan(day)) != pytest.approx(unaffected, rel=1e-3) for day in (1, 2, 3))
+
+
 def test_rhythm_clusters_are_settled_and_explain_the_profiles(spark, source_dir):
     counts = {}
     for host, visitors in host_visitors(source_dir).items():

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import jan, physical_plan
+from tests.support import jan, physical_plan, sample_dir
 from varve.jobs.datelists import hosts_load
 from varve.jobs.dimensions import actors_load
+from varve.jobs.histories import ActorStates
 from varve.queries import actors, box_scores, hosts, users
 from varve.sources.raw import read_source
 from varve.sources.table import Table
+from varve.sources.workspace import Scratch
 
 AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,8 +43,8 @@ def written_plans(monkeypatch):
 
 
 def shuffles_after(operator: str, plan: str) -> int:
-    """The exchanges between the last ``operator`` in the plan's text and its root."""
-    return plan[: plan.rindex(operator)].count("Exchange")
+    """The exchanges between the last ``operator`` to run and the plan's root."""
+    return plan[: plan.index(operator)].count("Exchange")
 
 
 @pytest.mark.parametrize(
@@ -63,10 +66,41 @@ def test_snapshots_are_shuffled_never_in_a_backfill_and_once_in_a_step(
     assert pushed in step
 
 
-def test_a_history_reads_no_titles_and_collects_no_films(spark, awkward_dir, written_plans):
+def test_a_history_reads_no_titles_and_its_step_no_raw_facts(spark, awkward_dir, written_plans):
     actors.actors_scd_increment(spark, awkward_dir)
-    assert len(written_plans) == 2
-    assert not any("collect_list" in plan or "film:string" in plan for plan in written_plans)
+    backfill, step = (plan for plan in written_plans if "start_date" in plan)
+    assert not any("collect_list" in plan or "film:string" in plan for plan in (backfill, step))
+    assert "actor_films" in backfill and "actor_films" not in step
+
+
+def test_repairs_pick_their_actors_before_rolling_up_credits(
+    spark, awkward_dir, target_dir, monkeypatch
+):
+    credits = read_source(spark, awkward_dir, "actor_films")
+    snapshots, states = actors_load(credits, target_dir), ActorStates(spark, target_dir, 2020)
+    snapshots.backfill(2019, 2020)
+    states.build(credits)
+    plans, write = [], Scratch.materialize
+
+    def recording(scratch, rows):
+        plans.append(physical_plan(rows))
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", recording)
+    snapshots.repair(credits.where("rating > 8"))
+    states.restate(credits, credits.where("rating > 8"))
+    assert len(plans) == 2
+    assert all(plan.index("partial_sum(rating") < plan.index("LeftSemi") for plan in plans)
+
+
+def test_a_backfill_is_spread_by_its_fan_out(spark, target_dir):
+    load = hosts_load(read_source(spark, sample_dir("sf0.01"), "web_events"), target_dir)
+    tasks = load.build(jan(1), jan(31)).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
+def test_the_overlap_of_audiences_is_computed_from_one_reading_of_the_hits(spark, awkward_dir):
+    assert "web_events" not in physical_plan(hosts.host_audience_overlap(spark, awkward_dir))
 
 
 @pytest.mark.parametrize(

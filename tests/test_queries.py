@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, jan, physical_plan
 from varve.queries import (
+    activity,
+    activity_sql,
     actors,
     actors_sql,
     box_scores,
@@ -36,7 +38,7 @@ EXPECTED = {
     actors.actor_year_rollup: actors_sql.YEAR_ROLLUP,
     actors.actors_cumulative_load: actors_sql.ALL_SNAPSHOTS,
     actors.actors_year_load: actors_sql.LATEST_SNAPSHOT,
-    actors.actors_late_repair: actors_sql.LAST_DECADE_SNAPSHOTS,
+    actors.actors_late_repair: actors_sql.ALL_SNAPSHOTS,
     actors.actors_scd_backfill: actors_sql.NAMED_HISTORY,
     actors.actors_scd_increment: actors_sql.MERGED_HISTORY,
     actors.actors_scd_restatement: actors_sql.RESTATED_INTERVALS,
@@ -67,6 +69,7 @@ EXPECTED = {
     users.user_device_groups: users_sql.DEVICE_GROUPS,
     hosts.hosts_cumulated_load: hosts_sql.ALL_SNAPSHOTS,
     hosts.hosts_day_load: hosts_sql.LATEST_SNAPSHOT,
+    hosts.hosts_late_repair: hosts_sql.REPAIRED_SNAPSHOTS,
     hosts.host_daily_metrics: hosts_sql.DAILY_METRICS,
     hosts.host_activity_first_load: hosts_sql.FIRST_DAY_ARRAYS,
     hosts.host_activity_day_upsert: hosts_sql.TEN_DAY_ARRAYS,
@@ -79,6 +82,9 @@ EXPECTED = {
     hosts.host_traffic_spikes: hosts_sql.TRAFFIC_SPIKES,
     hosts.host_growth_accounting: hosts_sql.GROWTH_ACCOUNTING,
     hosts.host_audience_overlap: hosts_sql.AUDIENCE_OVERLAP,
+    activity.activity_nightly_run: activity_sql.NIGHTLY_TOTALS,
+    activity.activity_user_purge: activity_sql.PURGED_TOTALS,
+    activity.activity_tables_reconciliation: activity_sql.VISITOR_DIFFERENCES,
     streams.stream_host_daily_metrics: streams_sql.TIMELY_DAILY_METRICS,
     streams.stream_host_closed_days: streams_sql.CLOSED_DAILY_METRICS,
     streams.stream_user_devices_datelist: streams_sql.BROWSER_LISTS,
@@ -100,6 +106,20 @@ def test_query_matches_its_sql(spark, source_dir, query):
     assert_matches_sql(result, EXPECTED[query], source_dir)
 
 
+@pytest.mark.parametrize(
+    ("step", "first_period"),
+    [
+        (players.players_season_load, 1996),
+        (actors.actors_year_load, 1970),
+        (users.user_devices_day_load, jan(1)),
+        (hosts.hosts_day_load, jan(1)),
+        (hosts.host_activity_day_upsert, jan(1)),
+    ],
+)
+def test_a_step_can_load_the_first_period_of_its_table(spark, awkward_dir, step, first_period):
+    assert not step(spark, awkward_dir, first_period).isEmpty()
+
+
 def test_masks_are_delivered_in_text_order_of_user_id(spark, awkward_dir):
     ids = [row.user_id for row in users.user_devices_datelist_int(spark, awkward_dir).collect()]
     assert ids == sorted(ids)

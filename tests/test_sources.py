@@ -9,13 +9,15 @@ import pytest
 
 from tests.support import arrow_table, data_files, frame, rows_of
 from varve.errors import ConstraintViolation, LoadError, MissingPeriod, SchemaMismatch
+from varve.sources.files import Location
 from varve.sources.raw import read_source, stream_source
-from varve.sources.table import Table, TableSpec, hash_bucket
+from varve.sources.table import Table, TableSpec
 from varve.sources.workspace import Scratch, materialize, shared_folder
 
 COLUMNS = "id string, tier string, year int"
 YEARLY = TableSpec("yearly", COLUMNS, "year", key=("id", "year"), labels={"tier": ("low", "high")})
-BUCKETED = TableSpec("bucketed", COLUMNS, "bucket", hash_bucket("id", 4), ("id",), null_keys=True)
+BUCKET = "cast(pmod(xxhash64(id), 4) as int)"
+BUCKETED = TableSpec("bucketed", COLUMNS, "bucket", BUCKET, ("id",), null_keys=True)
 STORED = [("a", "low", 1), ("a", "low", 2), ("b", "high", 2)]
 
 
@@ -45,6 +47,19 @@ def test_a_source_with_another_schema_is_refused(spark, tmp_path, read, columns,
         read(spark, str(tmp_path), "devices")
 
 
+@pytest.mark.parametrize("read", [read_source, stream_source])
+def test_one_file_that_lacks_a_column_is_found_among_many(spark, tmp_path, read):
+    folder = tmp_path / "raw 100%" / "devices.parquet"
+    folder.mkdir(parents=True)
+    devices = arrow_table("device_id bigint, browser_type string", [(1, None)])
+    for name in ("a", "b", "d"):
+        pq.write_table(devices, folder / f"{name}.parquet")
+    read(spark, str(folder.parent), "devices")
+    pq.write_table(devices.select(["device_id"]), folder / "c.parquet")
+    with pytest.raises(SchemaMismatch, match="c.parquet: browser_type is missing"):
+        read(spark, str(folder.parent), "devices")
+
+
 def test_a_missing_source_is_refused(spark, tmp_path):
     with pytest.raises(LoadError, match="cannot read games"):
         read_source(spark, str(tmp_path), "games")
@@ -115,7 +130,40 @@ def test_a_partly_written_partition_is_never_read(table, rows):
     assert rows_of(table.read([3])) == [("whole", "low", 3)]
 
 
-def test_a_partition_lost_in_a_swap_is_an_error_until_it_is_replaced(table, rows, tmp_path):
+@pytest.mark.parametrize("step", ["marking", "staging", "removing", "swapping", "committing"])
+def test_an_upsert_that_stops_at_any_step_leaves_the_old_table_until_it_is_rerun(
+    spark, table, rows, target_dir, tmp_path, monkeypatch, step
+):
+    changes, write = [("a", "high", 1), ("c", "low", 2), ("d", "low", 3)], Table._write
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    def cut_off_write(table, rows):
+        if step != "staging":
+            write(table, rows.where("year != 2"))
+        if step == "removing":
+            Path(table.partition_path(2)).rename(tmp_path / "staged")
+        stop()
+
+    faults = {"marking": (Location, "create", stop), "committing": (Location, "rename", stop)}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(*faults.get(step, (Table, "_write", cut_off_write)))
+        table.upsert(rows(*changes))
+
+    reopened = Table(spark, target_dir, YEARLY)
+    assert reopened.partitions() == [1, 2] and rows_of(reopened.read()) == STORED
+    reopened.upsert(rows(*changes))
+    expected = sorted([*STORED[1:], *changes])
+    assert rows_of(reopened.read()) == rows_of(spark.read.parquet(table.folder.path)) == expected
+
+
+def test_a_finished_write_leaves_no_copies_behind(table, rows):
+    table.upsert(rows(("c", "low", 2)))
+    assert not data_files(f"{table.folder.path}/_undo")
+
+
+def test_a_partition_removed_from_outside_is_an_error_until_it_is_replaced(table, rows, tmp_path):
     Path(table.partition_path(2)).rename(tmp_path / "staged")
     with pytest.raises(MissingPeriod, match="is gone"):
         table.upsert(rows(("c", "low", 2)))

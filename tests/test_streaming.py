@@ -7,15 +7,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, rows_of, run_sql
+from varve.errors import SchemaMismatch
+from varve.jobs.host_activity import HostActivityLoad
 from varve.plans import tables
+from varve.plans.traffic_sql import HOST_HITS
 from varve.queries import streams, streams_sql
+from varve.sources.ledger import Ledger
 from varve.sources.raw import read_source, stream_source
 from varve.sources.table import Table
 from varve.streaming import traffic
 from varve.streaming.actors import start_actor_states
-from varve.streaming.box_scores import FIRST_LINES, start_first_lines
+from varve.streaming.box_scores import start_first_lines
 
 ONE_DAY = timedelta(days=1)
 
@@ -56,25 +61,27 @@ def feed(spark, awkward_dir, tmp_path, target_dir):
 def test_browser_lists(spark, feed, awkward_dir, target_dir):
     devices = read_source(spark, awkward_dir, "devices")
     feed("web_events", partial(traffic.start_browser_lists, devices=devices))
-    stored = Table(spark, target_dir, tables.USER_DEVICES_CURRENT).read()
+    stored = Ledger(spark, target_dir, tables.USER_DEVICES_CURRENT).read()
     assert_matches_sql(stored, streams_sql.BROWSER_LISTS, awkward_dir)
 
 
 def test_host_masks(spark, feed, awkward_dir, target_dir):
     feed("web_events", traffic.start_host_masks)
-    stored = Table(spark, target_dir, tables.HOST_USER_MASKS).read()
+    stored = Ledger(spark, target_dir, tables.HOST_USER_MASKS).read()
     assert_matches_sql(stored, streams_sql.HOST_USER_MASKS, awkward_dir)
 
 
 def test_host_arrays(spark, feed, awkward_dir, target_dir):
     feed("web_events", traffic.start_host_arrays)
-    stored = Table(spark, target_dir, tables.HOST_ACTIVITY_REDUCED).read()
+    stored = Ledger(spark, target_dir, tables.HOST_ACTIVITY_STREAMED).read()
     assert_matches_sql(stored, streams_sql.MONTHLY_ARRAYS, awkward_dir)
+    with pytest.raises(SchemaMismatch):
+        HostActivityLoad(read_source(spark, awkward_dir, "web_events"), target_dir)
 
 
 def test_host_metrics_and_the_hits_set_aside(spark, feed, awkward_dir, target_dir):
     feed("web_events", partial(traffic.start_host_metrics, lateness=ONE_DAY))
-    stored = Table(spark, target_dir, tables.HOST_DAILY_METRICS).read()
+    stored = Ledger(spark, target_dir, tables.HOST_DAILY_METRICS).read()
     assert_matches_sql(stored, streams_sql.TIMELY_DAILY_METRICS, awkward_dir)
     set_aside = Table(spark, target_dir, tables.WEB_EVENTS_MISTIMED).read().drop("batch")
     assert_matches_sql(set_aside, streams_sql.MISTIMED_HITS, awkward_dir)
@@ -82,13 +89,38 @@ def test_host_metrics_and_the_hits_set_aside(spark, feed, awkward_dir, target_di
 
 def test_closed_days_lose_no_timely_hit_of_an_ordered_feed(spark, feed, awkward_dir, target_dir):
     feed("web_events", partial(traffic.start_closed_days, lateness=ONE_DAY), "received_at")
-    stored = spark.read.parquet(f"{target_dir}/{traffic.CLOSED_DAYS}")
+    stored = Ledger(spark, target_dir, tables.HOST_CLOSED_DAYS).read()
     assert_matches_sql(stored, streams_sql.CLOSED_DAILY_METRICS, awkward_dir)
 
 
+def test_closed_days_account_for_every_hit_of_overlapping_files(
+    spark, feed, awkward_dir, target_dir
+):
+    feed("web_events", partial(traffic.start_closed_days, lateness=ONE_DAY))
+    closed = Ledger(spark, target_dir, tables.HOST_CLOSED_DAYS).read().collect()
+    still_open = traffic.open_days(spark, target_dir).collect()
+    set_aside = Table(spark, target_dir, tables.WEB_EVENTS_UNCOUNTED).read().collect()
+    assert {row.reason for row in set_aside} == {"mistimed", "day closed"}
+    assert max(row.day for row in closed) < min(row.day for row in still_open)
+    counted = sum(row.daily_hits for row in (*closed, *still_open))
+    assert counted + len(set_aside) == len(run_sql(f"FROM {HOST_HITS}", awkward_dir))
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, awkward_dir, tmp_path, target_dir):
+    hits = pq.read_table(f"{awkward_dir}/web_events.parquet")
+    inbox = tmp_path / "web_events.parquet"
+    inbox.mkdir()
+    pq.write_table(hits, inbox / "whole.parquet")
+    stream = stream_source(spark, str(tmp_path), "web_events")
+    pq.write_table(hits.drop_columns("user_id"), inbox / "drifted.parquet")
+    with pytest.raises(StreamingQueryException, match="drifted.parquet: user_id is missing"):
+        traffic.start_host_masks(stream, target_dir).awaitTermination()
+    assert Ledger(spark, target_dir, tables.HOST_USER_MASKS).version() == 0
+
+
 def test_actor_states(spark, feed, awkward_dir, target_dir):
     feed("actor_films", partial(start_actor_states, as_of=2021))
-    stored = Table(spark, target_dir, tables.ACTOR_STATES).read()
+    stored = Ledger(spark, target_dir, tables.ACTOR_STATES).read()
     assert_matches_sql(stored, streams_sql.ACTOR_STATES, awkward_dir)
 
 
@@ -100,11 +132,9 @@ def assert_one_whole_line_per_key(lines, source_dir):
 
 
 def test_first_lines_across_batches(spark, feed, awkward_dir, target_dir):
-    settings = spark.conf.getAll
-    feed("game_details", partial(start_first_lines, state_partitions=2))
-    assert_one_whole_line_per_key(spark.read.parquet(f"{target_dir}/{FIRST_LINES}"), awkward_dir)
-    assert spark.conf.getAll == settings
-    assert len(list(Path(target_dir).glob("streams/*/checkpoint/state/0/[0-9]*"))) == 2
+    feed("game_details", start_first_lines)
+    stored = Ledger(spark, target_dir, tables.GAME_DETAILS_FIRST).read()
+    assert_one_whole_line_per_key(stored.drop("received_at"), awkward_dir)
 
 
 def test_first_lines_of_a_single_file(spark, source_dir):

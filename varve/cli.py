@@ -14,22 +14,37 @@ from varve.errors import LoadError
 from varve.functions.periods import midnight, parse_period
 from varve.jobs.box_scores import merge_delivery
 from varve.jobs.daily import activity_report, load_activity_tables, repair_activity_tables
+from varve.jobs.dimensions import PLAYER_METHODS
 from varve.jobs.landing import land_hits
+from varve.jobs.nightly import take_delivery
+from varve.jobs.purge import purge_users
 from varve.jobs.warehouse import DAILY_TABLES, YEARLY_TABLES, Warehouse
-from varve.jobs.yearly import dimension_report, load_dimension_tables
+from varve.jobs.yearly import dimension_report, load_dimension_tables, load_players
 from varve.plans import tables
 from varve.plans.actors import LAST_YEAR
 from varve.plans.traffic import FIRST_DAY
-from varve.queries import actors, box_scores, estimates, hosts, intake, players, streams, users
+from varve.queries import (
+    activity,
+    actors,
+    box_scores,
+    estimates,
+    hosts,
+    intake,
+    players,
+    streams,
+    users,
+)
+from varve.reports.stored import reconcile_visitors
 from varve.session import build_session
 from varve.sources.raw import read_source, stream_source
+from varve.sources.table import Table
 from varve.streaming import traffic
 from varve.streaming.actors import start_actor_states
-from varve.streaming.box_scores import FIRST_LINES, start_first_lines
+from varve.streaming.box_scores import start_first_lines
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (players, actors, box_scores, users, hosts, estimates, intake, streams)
+    for module in (players, actors, box_scores, users, hosts, activity, estimates, intake, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -40,9 +55,9 @@ STREAMS = {
     tables.HOST_USER_MASKS.name: ("web_events", traffic.start_host_masks, []),
     tables.HOST_ACTIVITY_REDUCED.name: ("web_events", traffic.start_host_arrays, []),
     tables.HOST_DAILY_METRICS.name: ("web_events", traffic.start_host_metrics, ["lateness"]),
-    traffic.CLOSED_DAYS: ("web_events", traffic.start_closed_days, ["lateness"]),
+    tables.HOST_CLOSED_DAYS.name: ("web_events", traffic.start_closed_days, ["lateness"]),
     tables.ACTOR_STATES.name: ("actor_films", start_actor_states, ["as_of"]),
-    FIRST_LINES: ("game_details", start_first_lines, []),
+    tables.GAME_DETAILS_FIRST.name: ("game_details", start_first_lines, []),
 }
 
 
@@ -73,9 +88,33 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{table_name}: {changed.count()} changes")
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the source's hits as one delivery: load the new days, and repair the earlier ones."""
+    hits, devices = (read_source(spark, options.source, name) for name in ("web_events", "devices"))
+    take_delivery(hits, devices, options.target, options.run_date, options.since)
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove listed users from the activity tables, and keep them out of later loads."""
+    hits, devices = (read_source(spark, options.source, name) for name in ("web_events", "devices"))
+    purge_users(spark.read.parquet(options.users), hits, devices, options.target)
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the hosts and days on which the date lists and the monthly arrays agree or differ."""
+    lists = Table(spark, options.target, tables.HOSTS_CUMULATED)
+    arrays = Table(spark, options.target, tables.HOST_ACTIVITY_REDUCED)
+    reconcile_visitors(lists, arrays, options.first, options.last).groupBy("status").count().show()
+
+
+def _players(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the player dimension alone, by the chosen method."""
+    load_players(spark, options.source, options.target, options.method, options.last)
+
+
 def _yearly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load both dimensions and both histories as of a year."""
-    load_dimension_tables(spark, options.source, options.target, options.as_of)
+    load_dimension_tables(spark, options.source, options.target, options.as_of, options.method)
     report = dimension_report(spark, options.target, options.as_of)
     report.where(F.col("period") == options.as_of).show(truncate=False)
 
@@ -86,7 +125,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load, or load again, one period of one table."""
+    """Load one period of one table. Loading it again renews all that was derived from it."""
     _warehouse(spark, options).load_of(options.table).load(options.period)
 
 
@@ -132,7 +171,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.source, options.target, options.since, options.landed)
+    return Warehouse(
+        spark, options.source, options.target, options.since, options.landed, options.method
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -143,20 +184,29 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        sub.add_argument("--source", required=True, help="folder of the raw tables")
+        sub.set_defaults(run=run, method=None)
+        if run is not _reconcile:
+            sub.add_argument("--source", required=True, help="folder of the raw tables")
         if run is not _query:
             sub.add_argument("--target", required=True, help="folder of the stored tables")
-        if run in (_daily, _repair, _backfill, _load, _catch_up):
+        if run in (_daily, _nightly, _repair, _backfill, _load, _catch_up):
             sub.add_argument("--since", type=day, default=FIRST_DAY, help="first day of date lists")
+        if run in (_daily, _repair, _backfill, _load, _catch_up):
             sub.add_argument("--landed", action="store_true", help="read the hits filed by `land`")
+        if run in (_yearly, _backfill, _load, _catch_up):
+            sub.add_argument("--method", choices=PLAYER_METHODS, help="for a new players table")
         return sub
 
-    command(_daily).add_argument("run_date", type=day)
+    for run in (_daily, _nightly):
+        command(run).add_argument("run_date", type=day)
     command(_yearly).add_argument("as_of", type=int)
-    repair = command(_repair)
-    repair.add_argument("first", type=day)
-    repair.add_argument("last", type=day)
+    command(_purge).add_argument("users", help="Parquet file or folder with a column user_id")
+    for sub in map(command, (_repair, _reconcile)):
+        sub.add_argument("first", type=day)
+        sub.add_argument("last", type=day)
+    player_load = command(_players)
+    player_load.add_argument("method", choices=PLAYER_METHODS)
+    player_load.add_argument("last", type=int)
 
     for run, periods in {_backfill: "first last", _load: "period", _catch_up: "last"}.items():
         sub = command(run)

@@ -19,3 +19,7 @@ class MissingPeriod(LoadError):
 
 class InvalidPeriod(LoadError):
     """A load was asked for a period that its table cannot hold, or for an empty range."""
+
+
+class MethodConflict(LoadError):
+    """A table that was filled by one method was asked to take rows from another."""

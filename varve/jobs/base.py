@@ -9,11 +9,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.errors import InvalidPeriod, MissingPeriod
-from varve.functions.periods import Period, period_range, shift
+from varve.functions.periods import Period, period_range, shift, unbroken_runs
 from varve.sources.table import Table
 
 Progress = Callable[[str, Period], None]
 
+# The bytes of facts, times the periods that they fan out into, that are worth a task of their own
+# while cores are idle, and that a task takes on at most.
+LEAST_TASK_BYTES = 2 << 20
+MOST_TASK_BYTES = 1 << 30
+
 
 def log_progress(table_name: str, period: Period) -> None:
     """The default way to hear that a table has finished a period."""
@@ -30,6 +35,19 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], None]]) -> Non
             running.result()
 
 
+def fan_out_tasks(facts: DataFrame, periods: int) -> int:
+    """The number of tasks for turning ``facts`` into that many snapshots.
+
+    Adaptive execution would size them by the compact state, which is far smaller than its output.
+    """
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    scans = facts._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size())]
+    # Spark gives the greatest long as the size of what it cannot measure.
+    work = periods * sum(size if size < 1 << 62 else MOST_TASK_BYTES for size in sizes)
+    return max(min(work // LEAST_TASK_BYTES, cores), work // MOST_TASK_BYTES, 1)
+
+
 class PeriodLoad(ABC):
     """A table that is filled for a range of periods at once, or one period at a time.
 
@@ -94,6 +112,10 @@ class SnapshotLoad(PeriodLoad):
     def advance(self, previous: DataFrame, period: Period) -> DataFrame:
         """The rows of ``period``, given those of the period before."""
 
+    def dependents(self) -> list["SnapshotLoad"]:
+        """The loads of the stored tables that are derived from this one."""
+        return []
+
     def finished(self) -> list[Period]:
         return self.table.partitions()
 
@@ -103,12 +125,43 @@ class SnapshotLoad(PeriodLoad):
         # is ever shuffled, never the snapshots, which grow with the square of the range.
         self.table.replace(self.build(first, last), period_range(first, last), regroup=False)
 
+    def prepare(self, period: Period) -> None:
+        """Store the one state from which ``period`` can be loaded, unless it is the origin."""
+        if period != self.origin:
+            self.backfill(shift(period, -1), shift(period, -1))
+
     def load(self, period: Period) -> None:
-        """Only the origin starts from nothing: elsewhere that would lose all history."""
+        """Loading a period again also renews everything that was derived from it."""
         self._check_range(period, period)
+        is_correction = period in self.finished()
+        self._step(period)
+        if is_correction:
+            self.renew(shift(period, 1))
+            self._corrected(period)
+
+    def renew(self, first: Period) -> None:
+        """Derive the stored periods from ``first`` on again. After a stop, call it again.
+
+        Each is derived by a step if the period before it is stored, and by a backfill if not.
+        """
+        finished = self.finished()
+        for start, end in unbroken_runs(period for period in finished if period >= first):
+            if shift(start, -1) in finished:
+                self._step(start)
+            else:
+                self.backfill(start, start)
+            for period in period_range(shift(start, 1), end):
+                self._step(period)
+
+    def _step(self, period: Period) -> None:
+        """Only the origin starts from nothing: elsewhere that would lose all history."""
         previous = self.table.read([] if period == self.origin else [shift(period, -1)])
         self.table.replace(self.advance(previous, period), [period])
 
+    def _corrected(self, first: Period) -> None:
+        for dependent in self.dependents():
+            dependent.renew(first)
+
     def _periods_to_repair(self) -> list[Period]:
         if not (finished := self.finished()):
             raise MissingPeriod(f"{self.table.spec.name} has no snapshot to repair")

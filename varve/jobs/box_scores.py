@@ -6,28 +6,29 @@ from pyspark.sql import functions as F
 from varve.functions.keys import same_key
 from varve.plans import tables
 from varve.plans.box_scores import LINE_KEY, latest_lines
-from varve.sources.table import Table
+from varve.sources.ledger import Ledger
 from varve.sources.workspace import materialize
 
 
-def merge_delivery(delivery: DataFrame, target_dir: str) -> Table:
+def merge_delivery(delivery: DataFrame, target_dir: str) -> Ledger:
     """Merge lines into ``game_details_latest``, where the line received last wins whole.
 
-    Stored and delivered lines compete under the same rule, so a delivery that is repeated, or
-    that arrives after a newer one, changes nothing.
+    Only the delivery is read and written. Stored and delivered lines compete under the same rule,
+    so a delivery that is repeated, or that arrives after a newer one, changes no row.
     """
-    table = Table(delivery.sparkSession, target_dir, tables.GAME_DETAILS_LATEST)
-    table.merge(latest_lines(delivery), lambda stored, new: latest_lines(stored.unionByName(new)))
+    table = Ledger(delivery.sparkSession, target_dir, tables.GAME_DETAILS_LATEST)
+    table.append(latest_lines(delivery))
     return table
 
 
-def planned_actions(delivery: DataFrame, table: Table) -> DataFrame:
+def planned_actions(delivery: DataFrame, table: Ledger) -> DataFrame:
     """For each key of a delivery not yet merged, whether it will be inserted or updated.
 
     The answer is written out, so it still holds after the merge.
     """
     delivered = delivery.select(*LINE_KEY).distinct().alias("delivered")
-    stored = table.read().select(*LINE_KEY, F.lit("updated").alias("action")).alias("stored")
+    games = table.look_up(delivery.select("game_id"))
+    stored = games.select(*LINE_KEY, F.lit("updated").alias("action")).alias("stored")
     return materialize(
         delivered.join(stored, same_key("delivered", "stored", LINE_KEY), "left").select(
             "delivered.*", F.coalesce("action", F.lit("inserted")).alias("action")

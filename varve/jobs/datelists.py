@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.periods import is_among
-from varve.jobs.base import SnapshotLoad
+from varve.functions.periods import is_among, period_range
+from varve.jobs.base import SnapshotLoad, fan_out_tasks
 from varve.operators.datelist import DateLists, datelist_range, datelist_step, union_dates
 from varve.operators.joins import align
 from varve.plans import tables, traffic
 from varve.sources.table import Table
-from varve.sources.workspace import materialize
+from varve.sources.workspace import Scratch, materialize
 
 
 class DateListLoad(SnapshotLoad):
@@ -41,7 +41,7 @@ class DateListLoad(SnapshotLoad):
         lists = self._to_lists(self._hits, self.origin, last)
         if first == last:
             return lists.withColumn(self._layout.as_of, F.lit(last))
-        return datelist_range(lists, self._layout, first, last)
+        return self._snapshots(lists, period_range(first, last))
 
     def advance(self, previous: DataFrame, period: date) -> DataFrame:
         active = self._to_lists(self._hits, period, period)
@@ -54,21 +54,34 @@ class DateListLoad(SnapshotLoad):
         rows that changed, with ``action`` inserted or updated; none on a second run.
         """
         stored_days = self._periods_to_repair()
-        latest = stored_days[-1]
-        repaired = materialize(self._with_late_days(late_hits, latest))
-        (changed_from,) = repaired.agg(F.min("changed_from")).first()
-        stale = [day for day in stored_days if changed_from and day >= changed_from]
-
-        # The latest snapshot goes last: until it is replaced, a rerun finds the same work to do.
-        for days in (stale[:-1], stale[-1:]):
-            if days:
-                self.table.replace(self._snapshots(repaired, days), days, regroup=False)
+        with Scratch(self.table.spark) as scratch:
+            repaired = scratch.materialize(self._with_late_days(late_hits, stored_days[-1]))
+            changed_lists = materialize(repaired.where(F.col("changed_from").isNotNull()))
+            self._rewrite(repaired, changed_lists.agg(F.min("changed_from")).first()[0])
 
         as_of = F.col(self._layout.as_of)
         action = F.when(as_of >= F.col("known_from"), "updated").otherwise("inserted")
-        changed = self._snapshots(repaired, stored_days).where(as_of >= F.col("changed_from"))
+        changed = self._snapshots(changed_lists, stored_days).where(as_of >= F.col("changed_from"))
         return changed.select(*self.table.schema.names, action.alias("action"))
 
+    def remove(self, keys: DataFrame) -> None:
+        """Take the rows that match ``keys``, on the key columns it has, out of every snapshot."""
+        latest = self.table.read(self._periods_to_repair()[-1:]).drop(self._layout.as_of)
+        first_day = F.min(F.get(self._layout.dates, 0))
+        (changed_from,) = latest.join(keys, keys.columns, "left_semi").agg(first_day).first()
+        self._rewrite(latest.join(keys, keys.columns, "left_anti"), changed_from)
+
+    def _rewrite(self, lists: DataFrame, first: date | None) -> None:
+        """Cut the stored snapshots from the day ``first`` on anew, from the complete ``lists``."""
+        if first is None:
+            return
+        *earlier, latest = (day for day in self.finished() if day >= first)
+        # The latest snapshot goes last: until it is replaced, a rerun finds the same work to do.
+        if earlier:
+            snapshots = self._snapshots(lists, earlier)
+            self.table.replace(snapshots, earlier, regroup=False, atomic=False)
+        self.table.replace(lists.withColumn(self._layout.as_of, F.lit(latest)), [latest])
+
     def _with_late_days(self, late_hits: DataFrame, latest: date) -> DataFrame:
         """The complete lists, with each one's first stored day and first missing day."""
         layout = self._layout
@@ -82,7 +95,9 @@ class DateListLoad(SnapshotLoad):
         )
 
     def _snapshots(self, lists: DataFrame, days: list[date]) -> DataFrame:
-        snapshots = datelist_range(lists, self._layout, days[0], days[-1])
+        # With the keys in their usual order, Spark could take the lists for partitioned already.
+        spread = lists.repartition(fan_out_tasks(lists, len(days)), *reversed(self._layout.keys))
+        snapshots = datelist_range(spread, self._layout, days[0], days[-1])
         return snapshots.where(is_among(self._layout.as_of, days))
 
 

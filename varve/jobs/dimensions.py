@@ -1,65 +1,121 @@
 """Loads of the two cumulative dimensions."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.jobs.base import SnapshotLoad
-from varve.operators.cumulative import Dimension, cumulate_at, cumulate_range, cumulate_step
+from varve.jobs.base import SnapshotLoad, fan_out_tasks
+from varve.jobs.histories import HistoryLoad
+from varve.operators.cumulative import Dimension, cumulate_at, cumulate_spread, cumulate_step
+from varve.operators.scd import History
 from varve.plans import actors, players, tables
-from varve.sources.table import Table
+from varve.sources.table import Table, TableSpec, is_stored
+
+# The two sets of rules for the player dimension. Their rows must not be mixed in one table.
+PLAYER_METHODS = {"stepwise": players.stepwise_activity, "backfill": players.backfill_activity}
+
+
+@dataclass(frozen=True)
+class Subject:
+    """A dimension's table and rules, and those of the type-2 history that is derived from it.
+
+    ``steps`` says whether a snapshot follows from the one before and its own period's facts.
+    """
+
+    spec: TableSpec
+    dimension: Dimension
+    to_activity: Callable[[DataFrame], DataFrame]
+    history_spec: TableSpec
+    history: History
+    steps: bool = True
 
 
 class DimensionLoad(SnapshotLoad):
-    """Stores the snapshots that ``activity`` accumulates to."""
+    """Stores the snapshots that ``facts`` accumulate to."""
 
     period_type = int
 
-    def __init__(
-        self, table: Table, activity: DataFrame, dimension: Dimension, origin: int
-    ) -> None:
-        self.table = table
+    def __init__(self, facts: DataFrame, target_dir: str, subject: Subject, origin: int) -> None:
+        self.table = Table(facts.sparkSession, target_dir, subject.spec)
         self.origin = origin
-        self._activity = activity
-        self._dimension = dimension
+        self._facts = facts
+        self._target_dir = target_dir
+        self._subject = subject
 
     def build(self, first: int, last: int) -> DataFrame:
-        if first == last:
-            return cumulate_at(self._activity, self._dimension, last)
-        return cumulate_range(self._activity, self._dimension, first, last)
+        return self._snapshots(self._facts, first, last)
 
     def advance(self, previous: DataFrame, period: int) -> DataFrame:
-        return cumulate_step(previous, self._activity, self._dimension, period)
+        subject = self._subject
+        if not subject.steps:
+            return self.build(period, period)
+        return cumulate_step(previous, subject.to_activity(self._facts), subject.dimension, period)
+
+    def history(self) -> HistoryLoad:
+        """The load that derives the type-2 history from the stored snapshots."""
+        subject = self._subject
+        return HistoryLoad(self.table, self._target_dir, subject.history_spec, subject.history)
+
+    def dependents(self) -> list[SnapshotLoad]:
+        has_history = is_stored(self.table.spark, self._target_dir, self._subject.history_spec)
+        return [self.history()] if has_history else []
 
     def repair(self, late: DataFrame) -> None:
-        """Correct the stored snapshots for facts that arrived after their period was loaded.
+        """Correct the snapshots and their history for facts that came after their period's load.
 
         ``late`` has the key and period of each such fact. Only those entities are rebuilt, and
         only from the first period that a late fact belongs to.
         """
-        stored = self._periods_to_repair()
-        keys, period = list(self._dimension.keys), F.col(self._dimension.period)
+        stored, dimension = self._periods_to_repair(), self._subject.dimension
+        keys, period = list(dimension.keys), F.col(dimension.period)
+        late = late.where(period <= stored[-1])
+        (first,) = late.agg(F.min(period)).first()
+        if first is None:
+            return
         affected = late.groupBy(keys).agg(F.min(period).alias("stale_from"))
-        activity = self._activity.join(affected, keys, "left_semi")
-        rebuilt = cumulate_range(activity, self._dimension, stored[0], stored[-1])
+        facts = self._facts.join(affected, keys, "left_semi")
+        rebuilt = self._snapshots(facts, max(first, stored[0]), stored[-1])
         is_stale = period.isin(stored) & (period >= F.col("stale_from"))
         self.table.upsert(rebuilt.join(affected, keys).where(is_stale))
+        self._corrected(first)
+
+    def _snapshots(self, facts: DataFrame, first: int, last: int) -> DataFrame:
+        activity, dimension = self._subject.to_activity(facts), self._subject.dimension
+        if first == last:
+            return cumulate_at(activity, dimension, last)
+        tasks = fan_out_tasks(self._facts, last - first + 1)
+        return cumulate_spread(activity, dimension, first, last, tasks)
 
 
-def players_load(
-    seasons: DataFrame,
-    target_dir: str,
-    method: Callable[[DataFrame], DataFrame] = players.stepwise_activity,
-) -> DimensionLoad:
-    """The ``players`` table. ``method`` is ``stepwise_activity`` or ``backfill_activity``."""
-    table = Table(seasons.sparkSession, target_dir, tables.PLAYERS)
-    return DimensionLoad(table, method(seasons), players.DIMENSION, players.FIRST_SEASON)
+def players_load(seasons: DataFrame, target_dir: str, method: str = "stepwise") -> DimensionLoad:
+    """The ``players`` table, by one of the ``PLAYER_METHODS``.
+
+    The table remembers its method, and ``MethodConflict`` is raised for the other one.
+    """
+    subject = Subject(
+        tables.PLAYERS,
+        players.DIMENSION,
+        PLAYER_METHODS[method],
+        tables.PLAYERS_SCD,
+        players.STATE_HISTORY,
+        steps=method == "stepwise",
+    )
+    load = DimensionLoad(seasons, target_dir, subject, players.FIRST_SEASON)
+    load.table.claim(method)
+    return load
 
 
 def actors_load(
     credits: DataFrame, target_dir: str, since: int = actors.FIRST_YEAR
 ) -> DimensionLoad:
     """The ``actors`` table, whose film histories begin in the year ``since``."""
-    table = Table(credits.sparkSession, target_dir, tables.ACTORS)
-    return DimensionLoad(table, actors.activity(credits, since), actors.DIMENSION, since)
+    subject = Subject(
+        tables.ACTORS,
+        actors.DIMENSION,
+        lambda facts: actors.activity(facts, since),
+        tables.ACTORS_HISTORY_SCD,
+        actors.NAMED_HISTORY,
+    )
+    return DimensionLoad(credits, target_dir, subject, since)

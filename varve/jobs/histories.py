@@ -8,6 +8,7 @@ from varve.jobs.base import SnapshotLoad
 from varve.operators import scd
 from varve.operators.spans import as_spans, clip
 from varve.plans import actors, players, tables
+from varve.sources.ledger import Ledger
 from varve.sources.table import Table, TableSpec
 from varve.sources.workspace import Scratch, materialize
 
@@ -69,28 +70,30 @@ class ActorStates:
     """The ``actor_states`` table: one history as of a fixed year, corrected in place."""
 
     def __init__(self, spark: SparkSession, target_dir: str, as_of: int) -> None:
-        self.table = Table(spark, target_dir, tables.ACTOR_STATES)
+        self.table = Ledger(spark, target_dir, tables.ACTOR_STATES)
+        self.table.layers.claim(f"batch loads as of {as_of}")
         self._as_of = as_of
 
     def build(self, credits: DataFrame) -> None:
-        """Store the history of all ``credits``."""
-        self.table.replace(self._history(credits))
+        """Store the history of every actor in ``credits``."""
+        self.table.append(self._history(credits))
 
     def restate(self, credits: DataFrame, late: DataFrame) -> DataFrame:
         """Rebuild, from all their ``credits``, only the actors that have a ``late`` one.
 
-        Returns the intervals that were ``removed`` and ``added``; none on a second run.
+        Only actors whose history differs are written. Returns the intervals that were ``removed``
+        and ``added``; none on a second run.
         """
-        affected = late.where(F.col("year").between(actors.FIRST_YEAR, self._as_of))
-        with Scratch(self.table.spark) as scratch:
-            restated = scratch.materialize(self._history(credits, affected))
-            stored = self.table.read().join(restated, "actorid", "left_semi")
+        in_range = F.col("year").between(actors.FIRST_YEAR, self._as_of)
+        affected = late.where(in_range).select("actorid").dropna().distinct()
+        with Scratch(credits.sparkSession) as scratch:
+            own_credits = credits.join(affected, "actorid", "left_semi")
+            restated = scratch.materialize(self._history(own_credits))
+            stored = self.table.look_up(restated.select("actorid"))
             changes = materialize(scd.difference(stored, restated, actors.STATE_HISTORY.columns))
-            self.table.upsert(restated.join(changes, "actorid", "left_semi"), on=["actorid"])
+            if not changes.isEmpty():
+                self.table.append(restated.join(changes, "actorid", "left_semi"))
         return changes
 
-    def _history(self, credits: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        classes = actors.activity(credits)
-        if only is not None:
-            classes = classes.join(only.select("actorid").distinct(), "actorid")
-        return actors.state_history(classes, self._as_of)
+    def _history(self, credits: DataFrame) -> DataFrame:
+        return actors.state_history(actors.activity(credits), self._as_of)

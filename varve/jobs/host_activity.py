@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.periods import is_among, month_start, period_range
@@ -19,7 +19,8 @@ class HostActivityLoad(PeriodLoad):
     """The ``host_activity_reduced`` table, stored by month and loaded by day.
 
     A slot of 0 does not tell an idle day from one that was never loaded, so the loaded days are
-    logged beside the arrays. Each month's arrays run to its latest loaded day.
+    logged beside the arrays. Each month's arrays run to its latest loaded day. A table that a
+    stream keeps has no such log, and is refused with ``SchemaMismatch``.
     """
 
     period_type = date
@@ -86,13 +87,28 @@ class HostActivityLoad(PeriodLoad):
             self.table.upsert(self._corrected(stored, changes, _months(days)))
         return changes
 
+    def recount(self, hosts: DataFrame) -> None:
+        """Count the loaded days of ``hosts`` afresh. A month left without hits loses its row."""
+        days = self.finished()
+        if not days:
+            return
+        months = _months(days)
+        own_hits = self._hits.join(hosts, "host", "left_semi")
+        daily = traffic.host_daily(own_hits, days[0], days[-1]).where(is_among("day", days))
+        recounted = patch_slots(self.table.read([]), daily, HOST_ARRAYS, self._width_of(months))
+        others = self.table.read_existing(months).join(hosts, "host", "left_anti")
+        self.table.replace(others.unionByName(recounted), months)
+
     def _corrected(self, stored: DataFrame, changes: DataFrame, months: list[date]) -> DataFrame:
         daily = changes.withColumnsRenamed({"hits_after": "hits", "visitors_after": "visitors"})
         affected = daily.select("host", F.trunc("day", "month").alias("month"))
-        widths = self._widths()
-        width_of = F.map_from_arrays(F.lit(months), F.lit([widths[month] for month in months]))
         rows = stored.join(affected, HOST_ARRAYS.grain, "left_semi")
-        return patch_slots(rows, daily, HOST_ARRAYS, width_of[F.col("month")])
+        return patch_slots(rows, daily, HOST_ARRAYS, self._width_of(months))
+
+    def _width_of(self, months: list[date]) -> Column:
+        widths = self._widths()
+        by_month = F.map_from_arrays(F.lit(months), F.lit([widths[month] for month in months]))
+        return by_month[F.col("month")]
 
     def _widths(self) -> dict[date, int]:
         """The number of slots in each month: its latest loaded day."""

@@ -12,6 +12,7 @@ from varve.jobs.datelists import hosts_load, user_devices_load
 from varve.jobs.dimensions import actors_load, players_load
 from varve.jobs.histories import actor_history_load, player_history_load, profile_history_load
 from varve.jobs.host_activity import HostActivityLoad
+from varve.jobs.purge import without_purged
 from varve.plans import players, tables, traffic
 from varve.sources.raw import read_source
 from varve.sources.table import Table, TableSpec
@@ -27,6 +28,7 @@ class Warehouse:
     Attributes:
         since: the day on which the date lists begin.
         landed: whether hits are read from ``web_events_by_day`` instead of the raw log.
+        method: how the players are loaded; by default as before, and stepwise in a new table.
     """
 
     spark: SparkSession
@@ -34,6 +36,7 @@ class Warehouse:
     target_dir: str
     since: date = traffic.FIRST_DAY
     landed: bool = False
+    method: str | None = None
 
     def source(self, name: str) -> DataFrame:
         """A raw source, checked against its declared schema."""
@@ -45,20 +48,22 @@ class Warehouse:
 
     @cached_property
     def hits(self) -> DataFrame:
-        """The web hits that the daily loads read."""
+        """The web hits that the daily loads read, which are not those of purged users."""
         if not self.landed:
-            return self.source("web_events")
+            return without_purged(self.source("web_events"), self.target_dir)
         by_day = self.table(tables.WEB_EVENTS_BY_DAY)
         if not by_day.partitions():
             raise MissingPeriod(f"no hits have been landed in {by_day.folder.path}")
-        return by_day.read()
+        return without_purged(by_day.read(), self.target_dir)
 
     def load_of(self, table_name: str) -> PeriodLoad:
         """The load that fills one of the ``YEARLY_TABLES`` or ``DAILY_TABLES``."""
         target_dir = self.target_dir
         match table_name:
             case "players":
-                return players_load(self.source("player_seasons"), target_dir)
+                seasons = self.source("player_seasons")
+                method = self.method or self.table(tables.PLAYERS).method() or "stepwise"
+                return players_load(seasons, target_dir, method)
             case "actors":
                 return actors_load(self.source("actor_films"), target_dir)
             case "players_scd":

@@ -1,42 +1,56 @@
 """The yearly run: from raw seasons and credits to both dimensions and both histories."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.periods import period_range, unbroken_runs
-from varve.jobs.base import PeriodLoad, run_together
-from varve.jobs.dimensions import actors_load, players_load
-from varve.jobs.histories import actor_history_load, player_history_load
-from varve.plans import actors, players, tables
+from varve.jobs.base import PeriodLoad, Progress, log_progress, run_together
+from varve.jobs.dimensions import DimensionLoad, actors_load, players_load
+from varve.plans import tables
 from varve.sources.raw import read_source
 from varve.sources.table import Table, TableSpec
 
-logger = logging.getLogger(__name__)
-
 
 def load_dimension_tables(
-    spark: SparkSession, source_dir: str, target_dir: str, as_of: int
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    as_of: int,
+    method: str | None = None,
+    on_loaded: Progress = log_progress,
 ) -> None:
     """Store the players' and actors' snapshots through ``as_of``, and their histories as of it.
 
+    A table that holds the year before advances by one step: a snapshot from that year's facts, and
+    a history from the new snapshot. Others are backfilled. Players are loaded by ``method``: by
+    default as before, and by backfill in a new table.
+
     Whatever an earlier call finished is kept, so after a stop the same call does only the rest.
     """
     seasons = read_source(spark, source_dir, "player_seasons")
     credits = read_source(spark, source_dir, "actor_films")
+    method = method or Table(spark, target_dir, tables.PLAYERS).method() or "backfill"
+
+    def load(snapshots: DimensionLoad) -> None:
+        _fill(snapshots, snapshots.origin, as_of, on_loaded)
+        _fill(snapshots.history(), as_of, as_of, on_loaded)
 
-    def load_players() -> None:
-        snapshots = players_load(seasons, target_dir, players.backfill_activity)
-        _backfill_unfinished(snapshots, players.FIRST_SEASON, as_of)
-        _backfill_unfinished(player_history_load(snapshots.table, target_dir), as_of, as_of)
+    loads = players_load(seasons, target_dir, method), actors_load(credits, target_dir)
+    run_together(spark, (partial(load, snapshots) for snapshots in loads))
 
-    def load_actors() -> None:
-        snapshots = actors_load(credits, target_dir)
-        _backfill_unfinished(snapshots, actors.FIRST_YEAR, as_of)
-        _backfill_unfinished(actor_history_load(snapshots.table, target_dir), as_of, as_of)
 
-    run_together(spark, [load_players, load_actors])
+def load_players(
+    spark: SparkSession, source_dir: str, target_dir: str, method: str, last: int
+) -> Table:
+    """Fill ``players``, and no other table, through the season ``last`` by ``method``.
+
+    A table that was begun by the other method is refused before anything is written.
+    """
+    snapshots = players_load(read_source(spark, source_dir, "player_seasons"), target_dir, method)
+    _fill(snapshots, snapshots.origin, last, log_progress)
+    return snapshots.table
 
 
 def dimension_report(spark: SparkSession, target_dir: str, as_of: int) -> DataFrame:
@@ -67,7 +81,13 @@ def dimension_report(spark: SparkSession, target_dir: str, as_of: int) -> DataFr
     )
 
 
-def _backfill_unfinished(load: PeriodLoad, first: int, last: int) -> None:
-    for run in unbroken_runs(set(period_range(first, last)) - set(load.finished())):
-        logger.info("backfilling %s from %s to %s", load.table.spec.name, *run)
-        load.backfill(*run)
+def _fill(load: PeriodLoad, first: int, last: int, on_loaded: Progress) -> None:
+    """Store what is missing from ``first``, or from where the table begins, through ``last``."""
+    finished = set(load.finished())
+    first = min(max(first, min(finished, default=first)), last)
+    for start, end in unbroken_runs(set(period_range(first, last)) - finished):
+        if start == end and start - 1 in finished:
+            load.load(end)
+        else:
+            load.backfill(start, end)
+        on_loaded(load.table.spec.name, end)

@@ -20,16 +20,19 @@ _LEVELS = {"level_3d": 3, "level_7d": WEEK, "level_28d": LOOKBACK_DAYS}
 _FEATURES = (*_LEVELS, "same_weekday")
 
 
-def forecast_visitors(daily: DataFrame, cut_off: date, training_weeks: int = 3) -> DataFrame:
+def forecast_visitors(daily: DataFrame, first: date, cut_off: date) -> DataFrame:
     """Forecast the seven days after ``cut_off`` for every host that was active by then.
 
-    The model is trained by forecasting each of the ``training_weeks`` before the cut-off, so no
+    The model is trained by forecasting every week from the day ``first`` to the cut-off, so no
     later day affects it. Later days in ``daily`` only fill ``actual_visitors``.
     """
     visitors = F.map_from_entries(F.collect_list(F.struct("day", "visitors"))).alias("visitors")
     series = materialize(daily.groupBy("host").agg(F.min("day").alias("first_day"), visitors))
 
-    earlier = [cut_off - timedelta(weeks=back + 1) for back in range(training_weeks)]
+    # Weeks are counted back from the cut-off. The earliest starts from the first day instead.
+    days = (cut_off - first).days
+    days_back = [*range(WEEK, days, WEEK), days] if days >= WEEK else []
+    earlier = [cut_off - timedelta(days=back) for back in days_back]
     training = _cases(series, earlier).withColumn("target", F.log1p("actual_visitors"))
     fit = fit_least_squares(training, _FEATURES, "target")
     return _cases(series, [cut_off]).select(
@@ -52,7 +55,7 @@ def _cases(series: DataFrame, cut_offs: Sequence[date]) -> DataFrame:
     past_days = F.sequence(cut_off, F.greatest("first_day", cut_off - (LOOKBACK_DAYS - 1)))
     same_weekday = F.filter(past, lambda _, days_back: (days_back + ahead) % WEEK == 0)
     return (
-        series.withColumn("cut_off", F.explode(F.lit(list(cut_offs))))
+        series.withColumn("cut_off", F.explode(F.lit(list(cut_offs)).cast("array<date>")))
         .where(F.col("first_day") <= cut_off)
         .withColumn("past", F.transform(past_days, lambda day: F.log1p(visitors_on(day))))
         .withColumns({name: _mean(F.slice(past, 1, days)) for name, days in _LEVELS.items()})

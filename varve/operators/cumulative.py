@@ -7,13 +7,14 @@ series of steps would, in a single plan.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import align
 from varve.operators.spans import END, START, clip, per_period, so_far, timeline
+from varve.sources.table import SHARE
 
 IS_ACTIVE = "is_active"
 _LAST_ACTIVE = "last_active"
@@ -104,6 +105,43 @@ def cumulate_range(
     return _with_recency(per_period(spans, dimension.period), dimension)
 
 
+def cumulate_spread(
+    activity: DataFrame,
+    dimension: Dimension,
+    first: int,
+    last: int,
+    tasks: int,
+    items_per_share: int = 10_000,
+) -> DataFrame:
+    """As ``cumulate_range``, with the work of fanning out histories spread over ``tasks``.
+
+    Each entity is shuffled as one row with its whole history, of which every snapshot takes a
+    prefix. A long history is sent to several tasks, each of which makes a ``SHARE`` of its periods.
+    """
+    keys, history = dimension.keys, dimension.history
+    counted = replace(dimension, history=None, totals=(*dimension.totals, "_items"))
+    spans = cumulate_spans(activity.withColumn("_items", F.size(history)), counted, last)
+    own_items = F.collect_list(F.when(F.col(IS_ACTIVE), F.struct(START, history)))
+    span = F.struct(*(name for name in spans.columns if name not in (*keys, history)))
+    shares = F.least(F.floor(F.size(history) / items_per_share), F.lit(last - first)) + 1
+    spread = (
+        spans.groupBy(*keys)
+        .agg(
+            F.flatten(F.sort_array(own_items)[history]).alias(history),
+            F.collect_list(span).alias("_spans"),
+        )
+        .withColumn(SHARE, F.explode(F.sequence(F.lit(0), shares - 1)))
+        .repartition(tasks, *keys, SHARE)
+        .select(*keys, SHARE, history, F.inline("_spans"))
+    )
+    snapshots = (
+        per_period(clip(spread, first=first), dimension.period)
+        .where(F.pmod(dimension.period, shares) == F.col(SHARE))
+        .withColumn(history, F.slice(history, 1, F.zeroifnull("_items").cast("int")))
+    )
+    return _with_recency(snapshots, dimension, SHARE)
+
+
 def cumulate_at(activity: DataFrame, dimension: Dimension, period: int) -> DataFrame:
     """The snapshot of one period, without building the histories of the periods before it."""
     at = F.col(dimension.period)
@@ -161,9 +199,9 @@ def _counted(activity: DataFrame, dimension: Dimension, last: int) -> DataFrame:
     return activity.withColumns(masked)
 
 
-def _with_recency(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+def _with_recency(snapshots: DataFrame, dimension: Dimension, *further: str) -> DataFrame:
     elapsed = F.col(dimension.period) - F.col(_LAST_ACTIVE)
     recency = {IS_ACTIVE: elapsed == 0}
     if dimension.idle:
         recency[dimension.idle] = elapsed
-    return snapshots.withColumns(recency).select(dimension.columns)
+    return snapshots.withColumns(recency).select(*dimension.columns, *further)

@@ -43,6 +43,12 @@ def merge_lists(old: DataFrame, new: DataFrame, layout: DateLists) -> DataFrame:
     return align(*sides, layout.keys).select(*layout.keys, dates.alias(layout.dates))
 
 
+def unite_lists(lists: DataFrame, layout: DateLists) -> DataFrame:
+    """One list per key, with the days from all of its few rows."""
+    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list(layout.dates))))
+    return lists.groupBy(*layout.keys).agg(dates.alias(layout.dates))
+
+
 def datelist_step(
     previous: DataFrame, active: DataFrame, layout: DateLists, day: date
 ) -> DataFrame:
@@ -77,11 +83,16 @@ def datelist_range(lists: DataFrame, layout: DateLists, first: date, last: date)
     )
 
 
-def rewind(lists: DataFrame, layout: DateLists, dates: Sequence[date]) -> DataFrame:
-    """The snapshots of the given ``dates``, cut from lists that reach at least as far."""
-    as_of = F.col(layout.as_of)
+def rewind(snapshot: DataFrame, layout: DateLists, dates: Sequence[date]) -> DataFrame:
+    """The snapshots of the given ``dates``, cut from a later one.
+
+    A snapshot knows nothing of the days after its own, so asking for one of those fails the job.
+    """
+    as_of, wanted = F.col(layout.as_of), F.lit(sorted(set(dates))).cast("array<date>")
+    refusal = F.raise_error(F.concat(F.lit("cannot rewind to a day after "), as_of))
+    reachable = F.when(F.array_max(wanted) > as_of, refusal).otherwise(wanted)
     return (
-        lists.withColumn(layout.as_of, F.explode(F.lit(sorted(set(dates))).cast("array<date>")))
+        snapshot.withColumn(layout.as_of, F.explode(reachable))
         .where(F.get(layout.dates, 0) <= as_of)
         .withColumn(layout.dates, F.filter(layout.dates, lambda day: day <= as_of))
     )

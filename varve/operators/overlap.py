@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.datelist import DateLists
 from varve.operators.joins import with_group_totals
+from varve.sources.workspace import materialize
 
 
-def audience_overlap(
-    lists: DataFrame, layout: DateLists, group: str, member: str, tile_size: int = 256
-) -> DataFrame:
+def audience_overlap(masks: DataFrame, group: str, member: str, tile_size: int = 256) -> DataFrame:
     """One row per two groups, ``<group>_a`` < ``<group>_b``, that have a member in common.
 
-    ``shared`` counts their common members, ``same_day`` those who were active in both on one
+    ``masks`` has one activity ``mask`` per group, member and ``month``, and is computed once.
+    ``shared`` counts the common members, ``same_day`` those who were active in both groups on one
     day, and ``jaccard`` is ``shared`` over the members of either.
 
     Two groups only meet where that adds to a row of the result, so the work is the sum of
@@ -20,19 +19,23 @@ def audience_overlap(
     To keep such a member out of a single task, their groups are cut into tiles of about
     ``tile_size``, and every two tiles meet under a join key of their own.
     """
-    lists = lists.select(group, member, layout.dates)
-    reach = with_group_totals(lists, [member], {"reach": (F.sum, F.lit(1))}, spread_by=group)
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "mask")))
+    members = materialize(masks.groupBy(group, member).agg(by_month.alias("masks")))
+    reach = with_group_totals(members, [member], {"reach": (F.sum, F.lit(1))}, spread_by=group)
     tiles = F.ceil(F.col("reach") / tile_size)
     tile = F.pmod(F.xxhash64(group), tiles)
 
     def side(name: str, own: str, other: str, first: Column, last: Column) -> DataFrame:
         partners = F.explode(F.sequence(first, last)).alias(other)
-        return reach.select(member, group, layout.dates, tile.alias(own), partners).alias(name)
+        return reach.select(member, group, "masks", tile.alias(own), partners).alias(name)
 
     left = side("left", "low_tile", "high_tile", tile, tiles - 1)
     right = side("right", "high_tile", "low_tile", F.lit(0), tile)
     one, other = F.col(f"left.{group}"), F.col(f"right.{group}")
-    same_day = F.arrays_overlap(f"left.{layout.dates}", f"right.{layout.dates}")
+    same_day = F.exists(
+        F.map_entries("left.masks"),
+        lambda month: month.value.bitwiseAND(F.try_element_at("right.masks", month.key)) != 0,
+    )
     first, second = f"{group}_a", f"{group}_b"
     overlap = (
         left.join(right, [member, "low_tile", "high_tile"])
@@ -41,7 +44,7 @@ def audience_overlap(
         .agg(F.count("*").alias("shared"), F.count_if(same_day).alias("same_day"))
     )
 
-    sizes = lists.groupBy(group).count()
+    sizes = members.groupBy(group).count()
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         overlap.join(sizes.toDF(first, "size_a"), first)

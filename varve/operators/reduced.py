@@ -101,6 +101,19 @@ def monthly_arrays_step(
     return arrays.where(F.exists(F.concat(*layout.metrics), lambda value: value != 0))
 
 
+def greatest_slots(arrays: DataFrame, layout: MonthlyArrays) -> DataFrame:
+    """One row per key and month, in which each slot is the greatest among its few rows."""
+
+    def greater(left: Column, right: Column) -> Column:
+        return F.zip_with(left, right, lambda one, other: F.greatest(one, other))
+
+    def greatest(array: str) -> Column:
+        nothing = F.array().cast(arrays.schema[array].dataType.simpleString())
+        return F.aggregate(F.collect_list(array), nothing, greater).alias(array)
+
+    return arrays.groupBy(layout.grain).agg(*map(greatest, layout.metrics))
+
+
 def unpack_days(arrays: DataFrame, layout: MonthlyArrays) -> DataFrame:
     """One row per key and slot, idle days included, with the ``day`` and its metrics."""
     slot = F.col("slot")

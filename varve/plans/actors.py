@@ -48,6 +48,12 @@ def year_rollup(credits: DataFrame) -> DataFrame:
     return rated(period_rollup(known, DIMENSION, FILM, totals))
 
 
+def add_ratings(totals: DataFrame) -> DataFrame:
+    """Add up the sums and counts of each actor and year."""
+    sums = (F.sum(name).alias(name) for name in ("rating_sum", "rating_count"))
+    return totals.groupBy("actorid", "year").agg(*sums)
+
+
 def rated(totals: DataFrame) -> DataFrame:
     """Add ``avg_rating`` and its class. The mean is rounded first, so 8.003 is not above 8."""
     mean = F.round(F.try_divide("rating_sum", "rating_count"), 2)

@@ -3,13 +3,15 @@
 A player is known by name only, so rows without one are ignored and every spelling is a player.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.tiers import TierScale
 from varve.operators.cumulative import Dimension, cumulate_at, cumulate_range, cumulate_spans
 from varve.operators.scd import History
-from varve.operators.spans import END, START, as_spans
+from varve.operators.spans import END, START, as_spans, timeline
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -75,6 +77,14 @@ def snapshots(seasons: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SE
     return cumulate_range(backfill_activity(seasons), DIMENSION, first, last)
 
 
+def recency_snapshots(seasons: DataFrame, last: int = LAST_SEASON) -> DataFrame:
+    """Snapshots without histories: the seasons idle, and the one ``played_before`` the latest."""
+    before = F.lag(DIMENSION.period).over(timeline(DIMENSION.keys, DIMENSION.period))
+    lean = replace(DIMENSION, history=None, descriptive=(), state=("played_before",))
+    activity = stepwise_activity(seasons).withColumn("played_before", before)
+    return cumulate_range(activity, lean, FIRST_SEASON, last)
+
+
 def backfilled_snapshot(seasons: DataFrame, season: int = LAST_SEASON) -> DataFrame:
     """The snapshot that a backfill gives for one season."""
     return cumulate_at(backfill_activity(seasons), DIMENSION, season)

@@ -1,9 +1,15 @@
 """The definitions of all stored tables."""
 
+from functools import partial
+
 from varve.functions.tiers import CLASS_LABELS
-from varve.plans.box_scores import LINE_KEY
+from varve.operators.datelist import unite_lists
+from varve.operators.reduced import greatest_slots
+from varve.plans import actors, traffic
+from varve.plans.box_scores import LINE_KEY, latest_lines
+from varve.sources.ledger import LedgerSpec, newest
 from varve.sources.raw import SOURCE_SCHEMAS
-from varve.sources.table import TableSpec, hash_bucket
+from varve.sources.table import TableSpec
 
 # Cumulative dimensions: a full snapshot per period.
 
@@ -87,48 +93,76 @@ HOST_ACTIVITY_REDUCED = TableSpec(
     partition="month",
     key=("host", "month"),
 )
-HOST_DAILY_METRICS = TableSpec(
-    name="host_daily_metrics",
-    columns="host string, day date, daily_hits bigint, daily_unique_visitors bigint",
-    partition="month",
-    derive="trunc(day, 'month')",
-    key=("host", "day"),
-)
 HOST_VISITOR_SKETCHES = TableSpec(
     name="host_visitor_sketches",
     columns="host string, day date, hits bigint, sketch binary",
     partition="day",
     key=("host", "day"),
 )
-HOST_USER_MASKS = TableSpec(
+
+# Tables that take many small changes, in layers.
+
+HOST_ACTIVITY_STREAMED = LedgerSpec(
+    name=HOST_ACTIVITY_REDUCED.name,
+    columns=HOST_ACTIVITY_REDUCED.columns,
+    key=HOST_ACTIVITY_REDUCED.key,
+    fold=partial(greatest_slots, layout=traffic.HOST_ARRAYS),
+)
+HOST_DAILY_METRICS = LedgerSpec(
+    name="host_daily_metrics",
+    columns="host string, day date, daily_hits bigint, daily_unique_visitors bigint",
+    key=("day", "host"),
+    fold=newest("day", "host"),
+)
+HOST_CLOSED_DAYS = LedgerSpec(
+    name="host_closed_days", columns=HOST_DAILY_METRICS.columns, key=HOST_DAILY_METRICS.key
+)
+HOST_USER_MASKS = LedgerSpec(
     name="host_user_masks",
     columns="host string, user_id string, month date, datelist_int bigint, datelist_bit string",
-    partition="month",
-    key=("host", "user_id", "month"),
+    key=("month", "host", "user_id"),
+    fold=traffic.unite_mask_rows,
 )
-USER_DEVICES_CURRENT = TableSpec(
+USER_DEVICES_CURRENT = LedgerSpec(
     name="user_devices_current",
     columns="user_id string, browser_type string, device_activity_datelist array<date>",
-    partition="bucket",
-    derive=hash_bucket("user_id"),
     key=("user_id", "browser_type"),
+    fold=partial(unite_lists, layout=traffic.BROWSER_LISTS),
 )
-ACTOR_STATES = TableSpec(
+ACTOR_STATES = LedgerSpec(
     name="actor_states",
     columns="actorid string, quality_class string, is_active boolean, start_date int, end_date int",
-    partition="bucket",
-    derive=hash_bucket("actorid"),
     key=("actorid", "start_date"),
     labels={"quality_class": CLASS_LABELS},
+    fold=newest("actorid"),
 )
-GAME_DETAILS_LATEST = TableSpec(
+GAME_DETAILS_LATEST = LedgerSpec(
     name="game_details_latest",
     columns=SOURCE_SCHEMAS["game_details"],
-    partition="bucket",
-    derive=hash_bucket("game_id"),
     key=LINE_KEY,
     null_keys=True,
+    fold=lambda layers: latest_lines(layers.drop("layer")),
 )
+GAME_DETAILS_FIRST = LedgerSpec(
+    name="game_details_first", columns=SOURCE_SCHEMAS["game_details"], key=LINE_KEY, null_keys=True
+)
+PURGED_USERS = LedgerSpec(name="purged_users", columns="user_id decimal(38,0)", key=("user_id",))
+
+# What streams remember between batches. Each has its own, beside its checkpoint.
+
+VISIT_JOURNAL = LedgerSpec(
+    name="visits",
+    columns="host string, day date, user_id decimal(38,0), hits bigint",
+    key=("day", "host", "user_id"),
+    fold=traffic.add_visits,
+)
+RATING_JOURNAL = LedgerSpec(
+    name="ratings",
+    columns="actorid string, year int, rating_sum double, rating_count bigint",
+    key=("actorid", "year"),
+    fold=actors.add_ratings,
+)
+WATERMARKS = TableSpec(name="watermarks", columns="first_open int, batch int", partition="batch")
 
 # Raw hits as delivered, repeats included.
 
@@ -148,3 +182,13 @@ WEB_EVENTS_MISTIMED = TableSpec(
     columns=SOURCE_SCHEMAS["web_events"] + ", batch int",
     partition="batch",
 )
+WEB_EVENTS_UNCOUNTED = TableSpec(
+    name="web_events_uncounted",
+    columns=SOURCE_SCHEMAS["web_events"] + ", reason string, batch int",
+    partition="batch",
+)
+WEB_EVENTS_DELIVERED = TableSpec(
+    name="web_events_delivered",
+    columns=SOURCE_SCHEMAS["web_events"] + ", day date, delivery bigint",
+    partition="delivery",
+)

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.bitmask import bit_string
 from varve.operators.activity import daily_activity, dated, enrich, merge_masks, month_masks
 from varve.operators.datelist import DateLists, lists_from_masks
 from varve.operators.reduced import MonthlyArrays, daily_metrics
@@ -77,6 +78,28 @@ def host_masks(hits: DataFrame, first: date | None = None, last: date | None = N
     return month_masks(host_hits(hits, first, last), HOST_LISTS.keys)
 
 
+def mask_rows(masks: DataFrame) -> DataFrame:
+    """Masks as they are stored: the user as text, and the mask as an integer and as digits."""
+    mask = F.col("mask")
+    stored = {"datelist_int": mask, "datelist_bit": bit_string(mask)}
+    return with_text_user(masks).withColumns(stored)
+
+
+def unite_mask_rows(rows: DataFrame) -> DataFrame:
+    """Combine the stored masks of each host, user and month."""
+    return mask_rows(merge_masks(rows.withColumnRenamed("datelist_int", "mask"), HOST_LISTS.keys))
+
+
+def host_visits(hits: DataFrame) -> DataFrame:
+    """The ``hits`` of each host, day and user, from which daily figures can be recounted."""
+    return add_visits(host_hits(hits).withColumn("hits", F.lit(1)))
+
+
+def add_visits(visits: DataFrame) -> DataFrame:
+    """Add up the ``hits`` of each host, day and user."""
+    return visits.groupBy("day", "host", "user_id").agg(F.sum("hits").alias("hits"))
+
+
 def host_lists(hits: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The active days of each host and user."""
     return lists_from_masks(host_masks(hits, first, last), HOST_LISTS)

@@ -1,11 +1,13 @@
 """The actor dimension, its histories, and what they say about careers and casts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.periods import midnight
+from varve.jobs.base import run_together
 from varve.jobs.dimensions import actors_load
 from varve.jobs.histories import ActorStates, actor_history_load
 from varve.models.projection import project_states
@@ -34,13 +36,13 @@ def actors_cumulative_load(
 def actors_year_load(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Advance the stored dimension by one year, appending its films to each actor's history."""
     load = actors_load(_credits(spark, source_dir), new_folder(spark))
-    load.backfill(year - 1, year - 1)
+    load.prepare(year)
     load.load(year)
     return load.table.read([year])
 
 
 def actors_late_repair(
-    spark: SparkSession, source_dir: str, first: int = 2012, last: int = LAST_YEAR
+    spark: SparkSession, source_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> DataFrame:
     """Repair stored snapshots that lack the credits catalogued after their film's year."""
     credits, target_dir = _credits(spark, source_dir), new_folder(spark)
@@ -60,10 +62,12 @@ def actors_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2020)
 
 
 def actors_scd_increment(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """Merge one year's snapshot into the stored history. A rename alone opens no interval."""
-    spans = actors.state_spans(_credits(spark, source_dir), year)
-    load = actor_history_load(spans, new_folder(spark))
-    load.backfill(year - 1, year - 1)
+    """Merge one year's stored snapshot into the history. A rename alone opens no interval."""
+    credits, target_dir = _credits(spark, source_dir), new_folder(spark)
+    snapshots = actors_load(credits, target_dir)
+    earlier = actor_history_load(actors.state_spans(credits, year - 1), target_dir)
+    run_together(spark, [partial(snapshots.backfill, year, year), partial(earlier.prepare, year)])
+    load = snapshots.history()
     load.load(year)
     return load.table.read([year])
 

@@ -16,8 +16,6 @@ YEAR_ROLLUP = f"SELECT * FROM {year_rollup()}"
 
 ALL_SNAPSHOTS = f"SELECT * FROM {snapshots()}"
 
-LAST_DECADE_SNAPSHOTS = f"SELECT * FROM {snapshots()} WHERE year >= 2012"
-
 LATEST_SNAPSHOT = f"SELECT * FROM {snapshots()} WHERE year = 2021"
 
 NAMED_HISTORY = f"SELECT *, 2020 AS current_year FROM {_NAMED_2020}"

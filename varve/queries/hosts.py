@@ -36,11 +36,19 @@ def hosts_cumulated_load(
 def hosts_day_load(spark: SparkSession, source_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Advance the stored host and user date lists by one day, carrying idle pairs forward."""
     load = hosts_load(_hits(spark, source_dir), new_folder(spark))
-    load.backfill(shift(day, -1), shift(day, -1))
+    load.prepare(day)
     load.load(day)
     return load.table.read([day])
 
 
+def hosts_late_repair(spark: SparkSession, source_dir: str, last: date = LAST_DAY) -> DataFrame:
+    """Repair snapshots that were stored without the late hits, and list the changed rows."""
+    hits = _hits(spark, source_dir)
+    load = hosts_load(hits.where(~traffic.is_late()), new_folder(spark))
+    load.backfill(FIRST_DAY, last)
+    return load.repair(hits.where(traffic.is_late()))
+
+
 def host_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the hits and exact unique visitors of each host and day."""
     daily = traffic.host_daily(_hits(spark, source_dir))
@@ -61,7 +69,8 @@ def host_activity_day_upsert(
 ) -> DataFrame:
     """Add one day to the stored monthly arrays, updating known hosts and inserting new ones."""
     load = HostActivityLoad(_hits(spark, source_dir), new_folder(spark))
-    load.backfill(FIRST_DAY, shift(day, -1))
+    if day > FIRST_DAY:
+        load.backfill(FIRST_DAY, shift(day, -1))
     load.load(day)
     return load.table.read()
 
@@ -134,8 +143,8 @@ def host_growth_accounting(
 
 def host_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how far the audiences of any two hosts overlap, overall and on the same day."""
-    lists = traffic.host_lists(_hits(spark, source_dir))
-    overlap = audience_overlap(lists, HOST_LISTS, group="host", member="user_id")
+    masks = traffic.host_masks(_hits(spark, source_dir))
+    overlap = audience_overlap(masks, group="host", member="user_id")
     return overlap.withColumnsRenamed({"shared": "shared_users", "same_day": "same_day_users"})
 
 
@@ -144,7 +153,7 @@ def host_visitors_forecast(
 ) -> DataFrame:
     """Forecast each host's daily visitors for the week after ``cut_off``."""
     daily = traffic.host_daily(_hits(spark, source_dir), FIRST_DAY, shift(cut_off, WEEK))
-    return forecast_visitors(daily, cut_off)
+    return forecast_visitors(daily, FIRST_DAY, cut_off)
 
 
 def host_rhythm_clusters(

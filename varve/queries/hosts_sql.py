@@ -1,6 +1,13 @@
 """The results of the host queries, in DuckDB's SQL."""
 
-from varve.plans.traffic_sql import HOST_DAYS, host_arrays, host_daily, host_slots, snapshots
+from varve.plans.traffic_sql import (
+    HOST_DAYS,
+    HOST_HITS,
+    host_arrays,
+    host_daily,
+    host_slots,
+    snapshots,
+)
 
 _SNAPSHOTS = snapshots(HOST_DAYS, "host, user_id", "2023-02-28", "host_activity_datelist")
 
@@ -13,6 +20,17 @@ ALL_SNAPSHOTS = f"SELECT host, user_id, host_activity_datelist, date FROM {_SNAP
 
 LATEST_SNAPSHOT = f"{ALL_SNAPSHOTS} WHERE date = DATE '2023-02-28'"
 
+_ON_TIME_DAYS = f"""(
+    SELECT DISTINCT host, user_id, day FROM {HOST_HITS} WHERE received_at::DATE <= day)"""
+
+REPAIRED_SNAPSHOTS = f"""
+    SELECT host, user_id, host_activity_datelist, date,
+           if(stored IS NULL, 'inserted', 'updated') AS action
+    FROM {_SNAPSHOTS}
+    LEFT JOIN {snapshots(_ON_TIME_DAYS, "host, user_id", "2023-02-28", "stored")}
+         USING (host, user_id, date)
+    WHERE stored IS DISTINCT FROM host_activity_datelist"""
+
 DAILY_METRICS = f"""
     SELECT host, day, hits AS daily_hits, visitors AS daily_unique_visitors FROM {host_daily()}"""
 

@@ -1,8 +1,11 @@
 """The player dimension, its histories, and what they say about careers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.jobs.base import run_together
 from varve.jobs.dimensions import players_load
 from varve.jobs.histories import player_history_load, profile_history_load
 from varve.models.points import forecast_points
@@ -18,7 +21,7 @@ def players_backfill(
     spark: SparkSession, source_dir: str, first: int = FIRST_SEASON, last: int = LAST_SEASON
 ) -> DataFrame:
     """Store every season's snapshot of the cumulative player dimension in one run."""
-    load = players_load(_seasons(spark, source_dir), new_folder(spark), players.backfill_activity)
+    load = players_load(_seasons(spark, source_dir), new_folder(spark), "backfill")
     load.backfill(first, last)
     return load.table.read()
 
@@ -26,7 +29,7 @@ def players_backfill(
 def players_season_load(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:
     """Advance the stored dimension by one season: newcomers join and idle players carry on."""
     load = players_load(_seasons(spark, source_dir), new_folder(spark))
-    load.backfill(season - 1, season - 1)
+    load.prepare(season)
     load.load(season)
     return load.table.read([season])
 
@@ -40,10 +43,14 @@ def players_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2020
 def players_scd_increment(
     spark: SparkSession, source_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Merge one season's snapshot into the stored history of class and activity."""
-    spans = players.state_spans(_seasons(spark, source_dir), season)
-    load = player_history_load(spans, new_folder(spark))
-    load.backfill(season - 1, season - 1)
+    """Merge one season's stored snapshot into the stored history of class and activity."""
+    seasons, target_dir = _seasons(spark, source_dir), new_folder(spark)
+    snapshots = players_load(seasons, target_dir, "backfill")
+    earlier = player_history_load(players.state_spans(seasons, season - 1), target_dir)
+    run_together(
+        spark, [partial(snapshots.backfill, season, season), partial(earlier.prepare, season)]
+    )
+    load = snapshots.history()
     load.load(season)
     return load.table.read([season])
 
@@ -65,7 +72,7 @@ def player_profile_scd_merge(
     """Merge one season into the stored history of profiles, which covers seasons played only."""
     spans = players.profile_spans(_seasons(spark, source_dir))
     load = profile_history_load(spans, new_folder(spark))
-    load.backfill(season - 1, season - 1)
+    load.prepare(season)
     load.load(season)
     return load.table.read([season])
 
@@ -92,7 +99,7 @@ def player_career_progress(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def player_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count per season the players who join, continue, retire, return or stay retired."""
-    return reports.status_changes(players.snapshots(_seasons(spark, source_dir)))
+    return reports.status_changes(players.recency_snapshots(_seasons(spark, source_dir)))
 
 
 def player_points_forecast(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.plans import tables
 from varve.plans.actors import LAST_YEAR
-from varve.sources.raw import read_source, source_bytes, stream_source
-from varve.sources.table import Table
+from varve.sources.ledger import Ledger
+from varve.sources.raw import read_source, stream_source
 from varve.sources.workspace import new_folder
 from varve.streaming import traffic
 from varve.streaming.actors import start_actor_states
-from varve.streaming.box_scores import FIRST_LINES, start_first_lines
-from varve.streaming.runner import state_partitions_for
+from varve.streaming.box_scores import start_first_lines
 
 ONE_DAY = timedelta(days=1)
 
@@ -23,7 +22,7 @@ def stream_host_daily_metrics(
     """Count each host's daily hits and visitors, setting aside hits beyond ``lateness``."""
     hits, target_dir = stream_source(spark, source_dir, "web_events"), new_folder(spark)
     traffic.start_host_metrics(hits, target_dir, lateness).awaitTermination()
-    return Table(spark, target_dir, tables.HOST_DAILY_METRICS).read()
+    return Ledger(spark, target_dir, tables.HOST_DAILY_METRICS).read()
 
 
 def stream_host_closed_days(
@@ -31,10 +30,8 @@ def stream_host_closed_days(
 ) -> DataFrame:
     """Publish each host's daily figures once, when no hit within ``lateness`` can still come."""
     hits, target_dir = stream_source(spark, source_dir, "web_events"), new_folder(spark)
-    stores = state_partitions_for(spark, source_bytes(spark, source_dir, "web_events"))
-    query = traffic.start_closed_days(hits, target_dir, lateness, state_partitions=stores)
-    query.awaitTermination()
-    return spark.read.parquet(f"{target_dir}/{traffic.CLOSED_DAYS}")
+    traffic.start_closed_days(hits, target_dir, lateness).awaitTermination()
+    return Ledger(spark, target_dir, tables.HOST_CLOSED_DAYS).read()
 
 
 def stream_user_devices_datelist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,33 +39,32 @@ def stream_user_devices_datelist(spark: SparkSession, source_dir: str) -> DataFr
     hits, target_dir = stream_source(spark, source_dir, "web_events"), new_folder(spark)
     devices = read_source(spark, source_dir, "devices")
     traffic.start_browser_lists(hits, devices, target_dir).awaitTermination()
-    return Table(spark, target_dir, tables.USER_DEVICES_CURRENT).read()
+    return Ledger(spark, target_dir, tables.USER_DEVICES_CURRENT).read()
 
 
 def stream_host_activity_reduced(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the monthly arrays current, correcting earlier slots when hits come late."""
     hits, target_dir = stream_source(spark, source_dir, "web_events"), new_folder(spark)
     traffic.start_host_arrays(hits, target_dir).awaitTermination()
-    return Table(spark, target_dir, tables.HOST_ACTIVITY_REDUCED).read()
+    return Ledger(spark, target_dir, tables.HOST_ACTIVITY_STREAMED).read()
 
 
 def stream_host_user_masks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep a 32-bit activity mask per host, user and month current."""
     hits, target_dir = stream_source(spark, source_dir, "web_events"), new_folder(spark)
     traffic.start_host_masks(hits, target_dir).awaitTermination()
-    return Table(spark, target_dir, tables.HOST_USER_MASKS).read()
+    return Ledger(spark, target_dir, tables.HOST_USER_MASKS).read()
 
 
 def stream_game_details_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass on each game, team and player's box-score line exactly once."""
     lines, target_dir = stream_source(spark, source_dir, "game_details"), new_folder(spark)
-    stores = state_partitions_for(spark, source_bytes(spark, source_dir, "game_details"))
-    start_first_lines(lines, target_dir, state_partitions=stores).awaitTermination()
-    return spark.read.parquet(f"{target_dir}/{FIRST_LINES}")
+    start_first_lines(lines, target_dir).awaitTermination()
+    return Ledger(spark, target_dir, tables.GAME_DETAILS_FIRST).read().drop("received_at")
 
 
 def stream_actors_scd(spark: SparkSession, source_dir: str, as_of: int = LAST_YEAR) -> DataFrame:
     """Keep the actors' history of class and activity current as credits arrive in any order."""
     credits, target_dir = stream_source(spark, source_dir, "actor_films"), new_folder(spark)
     start_actor_states(credits, target_dir, as_of).awaitTermination()
-    return Table(spark, target_dir, tables.ACTOR_STATES).read()
+    return Ledger(spark, target_dir, tables.ACTOR_STATES).read()

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.periods import month_end, shift
+from varve.functions.periods import month_end
 from varve.jobs.datelists import user_devices_load
 from varve.models.returns import score_returns
 from varve.operators import datelist, engagement
@@ -38,7 +38,7 @@ def user_devices_datelist_load(
 def user_devices_day_load(spark: SparkSession, source_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Advance the stored date lists by one day, carrying idle pairs forward."""
     load = user_devices_load(*_sources(spark, source_dir), new_folder(spark))
-    load.backfill(shift(day, -1), shift(day, -1))
+    load.prepare(day)
     load.load(day)
     return load.table.read([day])
 

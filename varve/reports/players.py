@@ -37,7 +37,7 @@ def career_progress(snapshot: DataFrame) -> DataFrame:
 def status_changes(snapshots: DataFrame) -> DataFrame:
     """Per season, the players who are new, continued, returned, retired or stayed retired."""
     season, idle = F.col("current_season"), F.col("years_since_last_active")
-    played_before = F.try_element_at("seasons", F.lit(-2)).season
+    played_before = F.col("played_before")
     status = (
         F.when(idle > 1, "stayed_retired")
         .when(idle == 1, "retired")

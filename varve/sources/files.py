@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._path).isFile()
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The entries of this folder; none if it is missing."""
         if not self.exists():
@@ -46,6 +43,12 @@ class Location:
     def touch(self) -> None:
         self._system.createNewFile(self._path)
 
+    def rename(self, target: "Location") -> None:
+        """Give this file another path in one step."""
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -69,7 +72,10 @@ class Location:
 
 
 class PeriodLog:
-    """A durable set of finished periods, kept as empty files named ``first..last``."""
+    """A durable set of finished periods, kept as empty files named ``first..last``.
+
+    A file of any other name, which ``adopt`` brings in, lists periods in its first line.
+    """
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
@@ -78,7 +84,15 @@ class PeriodLog:
         for first, last in unbroken_runs(periods):
             (self._folder / f"{first}..{last}").touch()
 
+    def adopt(self, listing: Location) -> None:
+        """Move ``listing`` into the log, which adds all its periods in one step."""
+        listing.rename(self._folder / uuid.uuid4().hex)
+
     def periods(self) -> list[Period]:
         """Every period ever added, ascending."""
-        runs = (map(parse_period, name.split("..")) for name in self._folder.names())
-        return sorted({period for run in runs for period in period_range(*run)})
+        return sorted({period for name in self._folder.names() for period in self._entry(name)})
+
+    def _entry(self, name: str) -> Iterable[Period]:
+        if ".." in name:
+            return period_range(*map(parse_period, name.split("..")))
+        return map(parse_period, (self._folder / name).read_text().split("\n")[0].split())

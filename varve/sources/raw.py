@@ -1,12 +1,21 @@
 """The raw source tables. Each is a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.errors import LoadError, SchemaMismatch
 from varve.sources.files import Location
 
+FOOTERS_PER_TASK = 500
+
 SOURCE_SCHEMAS = {
     "web_events": """
         user_id decimal(38,0), device_id bigint, host string,
@@ -38,8 +47,8 @@ SOURCE_SCHEMAS = {
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read ``table`` with its declared schema. Further columns in the files are ignored.
 
-    Raises ``SchemaMismatch`` if a declared column is missing or has another type, since Spark
-    would otherwise read a missing column as nulls.
+    Raises ``SchemaMismatch`` if a declared column is missing or has another type in any file,
+    since Spark would otherwise read a missing column as nulls.
     """
     path = _source_path(source_dir, table)
     return spark.read.schema(_checked_schema(spark, path, table)).parquet(path)
@@ -57,9 +66,43 @@ def stream_source(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def source_bytes(spark: SparkSession, source_dir: str, table: str) -> int:
-    """The size of ``table`` on disk."""
-    return Location(spark, _source_path(source_dir, table)).size()
+def check_files(spark: SparkSession, files: Sequence[str], declared: StructType) -> None:
+    """Raise ``SchemaMismatch`` unless the Parquet file at each URI has the declared columns."""
+    for file in map(unquote, _one_per_layout(spark, files) if len(files) > 1 else files):
+        found = _column_types(spark.read.parquet(file).schema)
+        problems = [
+            f"{name} is {found.get(name, 'missing')}, expected {expected}"
+            for name, expected in _column_types(declared).items()
+            if found.get(name) != expected and f"/{name}=" not in file.lower()
+        ]
+        if problems:
+            raise SchemaMismatch(f"{file}: " + "; ".join(problems))
+
+
+def _one_per_layout(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """One file of each distinct schema. The executors read the footers, and no data."""
+
+    def layout(file: str) -> str:
+        try:
+            system, path = FileSystem.from_uri(file)
+            return str(pq.read_schema(path, filesystem=system).remove_metadata())
+        except (OSError, pa.ArrowException):
+            # A file that only Spark can open stands for itself.
+            return file
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = pa.array(map(layout, batch["file"].to_pylist()), pa.string())
+            yield batch.append_column("layout", layouts)
+
+    examples = (
+        spark.createDataFrame(pa.table({"file": files}))
+        .repartition(1 + len(files) // FOOTERS_PER_TASK, "file")
+        .mapInArrow(describe, "file string, layout string")
+        .groupBy("layout")
+        .agg(F.min("file"))
+    )
+    return sorted(file for _, file in examples.collect())
 
 
 def _source_path(source_dir: str, table: str) -> str:
@@ -69,16 +112,12 @@ def _source_path(source_dir: str, table: str) -> str:
 def _checked_schema(spark: SparkSession, path: str, table: str) -> StructType:
     declared = StructType.fromDDL(SOURCE_SCHEMAS[table])
     try:
-        found = _column_types(spark.read.parquet(path).schema)
+        files = spark.read.schema(declared).parquet(path).inputFiles()
     except AnalysisException as error:
         raise LoadError(f"cannot read {table}: {error.getMessage()}") from error
-    problems = [
-        f"{name} is {found.get(name, 'missing')}, expected {expected}"
-        for name, expected in _column_types(declared).items()
-        if found.get(name) != expected
-    ]
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    if not files:
+        raise LoadError(f"cannot read {table}: {path} holds no file")
+    check_files(spark, files, declared)
     return declared
 
 

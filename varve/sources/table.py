@@ -1,12 +1,14 @@
 """Stored tables: partitioned Parquet folders with a declared schema, key and labels.
 
 Every write is one dynamic partition overwrite. Spark stages the new files and swaps whole
-partition folders in only after all tasks have succeeded, so a refused row or a lost executor
-leaves the table as it was, and a job may read the partition that it replaces. A partition counts
-as finished once it is logged after that swap; readers see finished partitions only.
-
-The swap is a folder rename per partition. It needs a file system with atomic renames and one
-writer per partition.
+partition folders in only after all tasks have succeeded, so a job may read the partition that it
+replaces. A partition counts as finished once it is logged after that swap; readers see finished
+partitions only.
+
+The swap itself takes one step per partition, and can be cut off. A write that replaces finished
+partitions therefore first copies them aside and leaves a marker. While the marker is there, readers
+use the copies, and one rename of the marker commits the whole write at once. The next writer after
+a stop puts the copies back. This needs atomic renames of files, and one writer per table.
 """
 
 import json
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.errors import ConstraintViolation, MissingPeriod, SchemaMismatch
+from varve.errors import ConstraintViolation, MethodConflict, MissingPeriod, SchemaMismatch
 from varve.functions.keys import all_present, same_key
 from varve.functions.periods import Period, is_among, parse_period
 from varve.sources.files import Location, PeriodLog
@@ -28,6 +30,9 @@ from varve.sources.workspace import Scratch
 
 _DEFINITION_FILE = "_table.json"
 _REFUSAL = "refused row: "
+# Rows to write may have this further column, if it is the same for rows with one key. Rows that
+# are partitioned by it and by part of the key are checked without another shuffle.
+SHARE = "_share"
 
 
 @dataclass(frozen=True)
@@ -60,12 +65,27 @@ class TableSpec:
         return list(dict.fromkeys([self.partition, *self.key]))
 
 
-def hash_bucket(column: str, buckets: int = 16) -> str:
-    """SQL for partitioning a table that has no period, so that small changes rewrite little.
+@dataclass(frozen=True)
+class _Undo:
+    """What a marker says: the partitions being ``written``, and which were ``saved`` where."""
+
+    written: list[Period]
+    saved: list[Period]
+    copies: str
 
-    The number of buckets does not limit parallelism: any number of tasks write to each.
-    """
-    return f"cast(pmod(xxhash64({column}), {buckets}) as int)"
+    def __str__(self) -> str:
+        lines = (" ".join(map(str, values)) for values in (self.written, self.saved))
+        return "\n".join([*lines, self.copies])
+
+    @classmethod
+    def parse(cls, text: str) -> "_Undo":
+        *lines, copies = text.split("\n")
+        return cls(*(list(map(parse_period, line.split())) for line in lines), copies)
+
+
+def is_stored(spark: SparkSession, target_dir: str, spec: TableSpec) -> bool:
+    """Whether the table has been created."""
+    return Location(spark, f"{target_dir}/{spec.name}/{_DEFINITION_FILE}").exists()
 
 
 class Table:
@@ -77,8 +97,22 @@ class Table:
         self.schema = StructType.fromDDL(spec.columns)
         self.folder = Location(spark, f"{target_dir}/{spec.name}")
         self._finished = PeriodLog(self.folder / "_finished")
+        self._marker = self.folder / "_replacing"
         self._create_or_verify()
 
+    def method(self) -> str | None:
+        """The method by which the table is filled, if one has claimed it."""
+        record = self.folder / "_method"
+        return record.read_text() if record.exists() else None
+
+    def claim(self, method: str) -> None:
+        """Record ``method`` with the table, or raise ``MethodConflict`` if it has another."""
+        recorded = self.method()
+        if recorded is None:
+            (self.folder / "_method").create_text(method)
+        elif recorded != method:
+            raise MethodConflict(f"{self.spec.name} is filled by {recorded}, not by {method}")
+
     def partitions(self) -> list[Period]:
         """The finished partitions, ascending. A partition can be finished and empty."""
         return self._finished.periods()
@@ -91,22 +125,23 @@ class Table:
             raise MissingPeriod(
                 f"{self.spec.name} has no finished {self.spec.partition} {min(wanted - finished)}"
             )
-        if lost := wanted - self._folders():
-            raise MissingPeriod(
-                f"{self.partition_path(min(lost))} was finished but is gone. If a write was cut"
-                " off while swapping it in, the new files are in Spark's staging folder beside it."
-            )
-        if not wanted:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return self._declared_columns(reader.parquet(*map(self.partition_path, sorted(wanted))))
+        undo = self._pending()
+        saved = wanted.intersection(undo.saved if undo else ())
+        if lost := wanted - saved - self._folders():
+            raise MissingPeriod(f"{self.partition_path(min(lost))} was finished but is gone")
+        rows = self._scan(self.folder.path, wanted - saved)
+        return rows.unionByName(self._scan(self._copies(undo), saved)) if saved else rows
 
     def read_existing(self, partitions: Iterable[Period]) -> DataFrame:
         """The rows of those of the given partitions that are finished."""
         return self.read(set(partitions) & set(self.partitions()))
 
     def replace(
-        self, rows: DataFrame, partitions: Sequence[Period] | None = None, regroup: bool = True
+        self,
+        rows: DataFrame,
+        partitions: Sequence[Period] | None = None,
+        regroup: bool = True,
+        atomic: bool = True,
     ) -> list[Period]:
         """Make ``rows`` the content of ``partitions`` and leave the others untouched.
 
@@ -114,13 +149,16 @@ class Table:
         those that get rows are replaced. Returns the partitions replaced.
 
         Rows for several partitions are shuffled so that each gets few, large files. Turn
-        ``regroup`` off when every task has enough rows for a file in each partition anyway.
+        ``regroup`` off when every task has enough rows for a file in each partition anyway. Turn
+        ``atomic`` off to save copying the old rows, if a rerun can do without them.
         """
+        if partitions is None and self.partitions():
+            partitions = self._partitions_of(rows)
         rows = self._checked(rows, partitions)
         if regroup and (partitions is None or len(partitions) > 1):
             rows = rows.hint("rebalance", self.spec.partition)
             rows = rows.sortWithinPartitions(self.spec.identity)
-        return self._overwrite(rows, partitions)
+        return self._commit(rows, partitions, atomic)
 
     def upsert(self, rows: DataFrame, on: Sequence[str] | None = None) -> None:
         """Add ``rows`` in place of the stored rows that match them on ``on``, or on the key."""
@@ -152,7 +190,7 @@ class Table:
             matching = stored.join(incoming.alias("incoming"), matches, "left_semi")
             others = stored.join(incoming.alias("incoming"), matches, "left_anti")
             merged = self._checked(combine(matching, incoming), touched)
-            self._overwrite(merged.unionByName(self._with_partition(others)), touched)
+            self._commit(merged.unionByName(self._with_partition(others)), touched, atomic=True)
 
     def partition_path(self, partition: Period) -> str:
         """The folder of one partition, for readers outside this library."""
@@ -187,7 +225,7 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame) -> list[Period]:
         values = self._with_partition(rows).select(self.spec.partition).distinct()
-        return [value for (value,) in values.collect()]
+        return [value for (value,) in values.collect() if value is not None]
 
     def _checked(self, rows: DataFrame, partitions: Sequence[Period] | None) -> DataFrame:
         """``rows`` with the constraints as assertions, which the write checks in the same pass.
@@ -195,19 +233,20 @@ class Table:
         Rows that are already partitioned by their key, or by part of it, are not shuffled again.
         """
         spec = self.spec
-        rows = self._declared_columns(rows)
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise SchemaMismatch(f"{spec.name} cannot take {rows.schema.simpleString()}")
-        rows = self._with_partition(rows)
+        offered = self._declared_columns(rows).schema.simpleString()
+        if offered != self.schema.simpleString():
+            raise SchemaMismatch(f"{spec.name} cannot take {offered}")
+        share = [SHARE] if SHARE in rows.columns else []
+        rows = self._with_partition(rows.select(*self.schema.names, *share))
 
-        copies = Window.partitionBy(spec.identity).orderBy(spec.partition)
+        copies = Window.partitionBy(*spec.identity, *share).orderBy(spec.partition)
         problem = self._problem(partitions)
         culprit = F.to_json(F.struct(spec.identity), {"ignoreNullFields": "false"})
         message = F.concat(F.lit(_REFUSAL), problem, F.lit(" at "), culprit)
         return (
             rows.withColumn("_copy", F.row_number().over(copies) if spec.key else F.lit(1))
             .where(F.assert_true(problem.isNull(), message).isNull())
-            .drop("_copy")
+            .drop("_copy", SHARE)
         )
 
     def _problem(self, partitions: Sequence[Period] | None) -> Column:
@@ -222,6 +261,63 @@ class Table:
             problem = problem.when(~is_among(spec.partition, partitions), "foreign partition")
         return problem
 
+    def _commit(
+        self, rows: DataFrame, partitions: Sequence[Period] | None, atomic: bool
+    ) -> list[Period]:
+        self._roll_back()
+        at_stake = self._folders().intersection(self.partitions(), partitions or ())
+        if not atomic or not at_stake:
+            replaced = self._overwrite(rows, partitions)
+            self._finished.add(replaced)
+            return replaced
+
+        copies = Scratch(self.spark, parent=f"{self.folder.path}/_undo")
+        undo = _Undo(sorted(partitions), sorted(at_stake), copies.folder.rpartition("/")[2])
+        old_rows = self._with_partition(self.read(at_stake))
+        old_rows.write.partitionBy(self.spec.partition).parquet(copies.folder)
+        for value in at_stake:
+            Location(self.spark, f"{copies.folder}/{self.spec.partition}={value}").make_folder()
+        self._marker.create_text(str(undo))
+        try:
+            self._overwrite(rows, partitions)
+        except ConstraintViolation:
+            # Rows are refused before the swap begins, so there is nothing to put back.
+            self._withdraw(undo)
+            copies.close()
+            raise
+        if at_stake == set(partitions):
+            self._withdraw(undo)
+        else:
+            self._finished.adopt(self._marker)
+        copies.close()
+        return undo.written
+
+    def _roll_back(self) -> None:
+        """Put back what an earlier write was replacing when it stopped.
+
+        Its copies stay, since the rows about to be written may have been derived from them.
+        """
+        if undo := self._pending():
+            old_rows = self._scan(self._copies(undo), undo.saved)
+            self._overwrite(self._with_partition(old_rows), undo.saved)
+            self._withdraw(undo)
+
+    def _pending(self) -> _Undo | None:
+        return _Undo.parse(self._marker.read_text()) if self._marker.exists() else None
+
+    def _withdraw(self, undo: _Undo) -> None:
+        self._marker.rename(Location(self.spark, f"{self._copies(undo)}/_marker"))
+
+    def _copies(self, undo: _Undo) -> str:
+        return f"{self.folder.path}/_undo/{undo.copies}"
+
+    def _scan(self, folder: str, partitions: Iterable[Period]) -> DataFrame:
+        paths = [f"{folder}/{self.spec.partition}={value}" for value in sorted(partitions)]
+        if not paths:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", folder)
+        return self._declared_columns(reader.parquet(*paths))
+
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Period] | None) -> list[Period]:
         at_stake = self._folders() if partitions is None else self._folders() & set(partitions)
         old_files = {value: self._location(value).any_entry() for value in at_stake}
@@ -236,7 +332,6 @@ class Table:
             nothing.write.mode("overwrite").parquet(self.partition_path(value))
         for value in replaced - folders:
             self._location(value).make_folder()
-        self._finished.add(replaced)
         return sorted(replaced)
 
     def _write(self, rows: DataFrame) -> None:

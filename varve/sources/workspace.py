@@ -53,23 +53,27 @@ def materialize(frame: DataFrame) -> DataFrame:
 class Scratch:
     """Intermediate results that are only needed inside a ``with`` block.
 
-    They are written below a folder that the block makes for itself and removes when it ends.
+    They are written below a ``folder`` that the block makes for itself, in ``parent`` or else in
+    the shared folder, and removes when it ends.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_folder(spark)
+        self.folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        self.close()
+
+    def close(self) -> None:
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def materialize(self, frame: DataFrame) -> DataFrame:
         """As ``materialize``, for the duration of the block."""
-        return _write_and_read(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(frame, f"{self.folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.plans import actors, tables
-from varve.sources.table import Table
-from varve.streaming.journal import record_batch
+from varve.sources.ledger import Ledger
 from varve.streaming.runner import start_batches, stream_folder
 
-_TOTALS = ("rating_sum", "rating_count")
-
 
 def start_actor_states(
     credits: DataFrame, target_dir: str, as_of: int, interval: str | None = None
@@ -21,18 +18,15 @@ def start_actor_states(
     rating totals per actor and year, and all intervals of the actors in it are rebuilt from the
     journal. Other actors keep theirs.
     """
-    table = Table(credits.sparkSession, target_dir, tables.ACTOR_STATES)
-    folder = f"{stream_folder(target_dir, table.spec.name)}/journal"
+    spark = credits.sparkSession
+    table = Ledger(spark, target_dir, tables.ACTOR_STATES)
+    table.layers.claim(f"a stream as of {as_of}")
+    journal = Ledger(spark, stream_folder(target_dir, table.spec.name), tables.RATING_JOURNAL)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        subtotals = actors.year_rollup(batch).select("actorid", "year", *_TOTALS)
-        _, journal = record_batch(subtotals, batch_id, folder, section=F.expr(table.spec.derive))
-        totals = (
-            journal.join(batch.select("actorid").distinct(), "actorid", "left_semi")
-            .groupBy("actorid", "year")
-            .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        )
-        table.upsert(actors.state_history(actors.rated(totals), as_of), on=["actorid"])
+        counted = batch.where(F.col("year").between(actors.FIRST_YEAR, as_of))
+        journal.append(actors.year_rollup(counted), batch_id)
+        totals = journal.look_up(counted.select("actorid").dropna())
+        table.append(actors.state_history(actors.rated(totals), as_of), batch_id)
 
-    in_range = credits.where(F.col("year").between(actors.FIRST_YEAR, as_of))
-    return start_batches(in_range, target_dir, table.spec.name, apply, interval)
+    return start_batches(credits, target_dir, table.spec.name, apply, interval)

@@ -1,40 +1,29 @@
 """Deduplication of a stream of box-score lines."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from varve.functions.keys import same_key
+from varve.operators.dedupe import dedupe
+from varve.plans import tables
 from varve.plans.box_scores import LINE_KEY
-from varve.streaming.runner import start_appending
-
-FIRST_LINES = "game_details_first"
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], salts: int = 256) -> DataFrame:
-    """Pass on one whole row per key, however far apart its repeats arrive.
-
-    Streaming deduplication shuffles every row by its key. Doing it first by key and input
-    partition spreads a hot key over ``salts`` tasks, and leaves at most that many of its rows.
-    """
-    return (
-        stream.withColumn("_salt", F.spark_partition_id() % salts)
-        .dropDuplicates([*keys, "_salt"])
-        .drop("_salt")
-        .dropDuplicates(list(keys))
-    )
+from varve.sources.ledger import Ledger
+from varve.streaming.runner import start_batches
 
 
 def start_first_lines(
-    lines: DataFrame,
-    target_dir: str,
-    interval: str | None = None,
-    state_partitions: int | None = None,
+    lines: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the first line of each game, team and player to ``game_details_first``.
 
-    Corrections can come years later, so keys never expire: the state holds every key, on disk.
+    Corrections can come years later, so keys never expire. The table is its own state: each batch
+    is reduced to one line per key, and compared with the stored keys of its games.
     """
-    first = first_arrivals(lines.drop("received_at"), LINE_KEY)
-    return start_appending(first, target_dir, FIRST_LINES, interval, state_partitions)
+    table = Ledger(lines.sparkSession, target_dir, tables.GAME_DETAILS_FIRST)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        first = dedupe(batch, LINE_KEY, ["received_at", *batch.columns]).alias("first")
+        known = table.look_up(batch.select("game_id")).alias("known")
+        table.append(first.join(known, same_key("first", "known", LINE_KEY), "left_anti"), batch_id)
+
+    return start_batches(lines, target_dir, table.spec.name, apply, interval)

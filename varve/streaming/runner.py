@@ -1,25 +1,19 @@
 """Starting streams whose progress is kept beside the tables that they write."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_STORE = 128 * 2**20
+from varve.sources.raw import check_files
 
-# State that grows with the data belongs on the executors' disks rather than in their heaps.
-_STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_FILE = "_source_file"
 
 
 def stream_folder(target_dir: str, name: str) -> str:
-    """Where a stream keeps its checkpoint and journal, which are only valid together."""
+    """Where a stream keeps its checkpoint and journal, which are only valid with its table."""
     return f"{target_dir}/streams/{name}"
 
 
@@ -30,59 +24,21 @@ def start_batches(
     apply: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call ``apply(batch, batch_id)`` for each micro-batch, and again if it did not finish."""
-    return _writer(stream, target_dir, name, interval).foreachBatch(apply).start()
+    """Call ``apply(batch, batch_id)`` for each micro-batch, and again if it did not finish.
 
-
-def start_appending(
-    stream: DataFrame,
-    target_dir: str,
-    name: str,
-    interval: str | None,
-    state_partitions: int | None,
-) -> StreamingQuery:
-    """Append the rows of a stateful stream to the Parquet folder ``name``, exactly once.
-
-    The first start fixes ``state_partitions`` for the life of the stream. The default is the
-    session's number of shuffle partitions. A state store that the session has chosen is kept.
+    The stream stops before it applies a batch with a file that lacks one of its columns.
     """
-    spark = stream.sparkSession
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_STORE_SETTINGS.items()}
-    if state_partitions:
-        settings[_SHUFFLE_PARTITIONS] = str(state_partitions)
-    # A query copies the session's settings when it starts, so they need not outlast the call.
-    with _overriding(spark, settings):
-        writer = _writer(stream, target_dir, name, interval)
-        return writer.format("parquet").start(f"{target_dir}/{name}")
 
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        files = [file for (file,) in batch.select(_FILE).dropna().distinct().collect()]
+        check_files(batch.sparkSession, files, stream.schema)
+        apply(batch.drop(_FILE), batch_id)
 
-def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
-    """Enough state stores for an input of known size, at most one per shuffle partition.
-
-    Adaptive execution cannot merge state partitions, and each costs a commit in every batch.
-    """
-    needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STORE)
-    return min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-
-
-@contextmanager
-def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def _writer(
-    stream: DataFrame, target_dir: str, name: str, interval: str | None
-) -> DataStreamWriter:
+        traced = stream.withColumn(_FILE, F.col("_metadata.file_path"))
+    except AnalysisException:
+        traced = stream.withColumn(_FILE, F.lit(None).cast("string"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{stream_folder(target_dir, name)}/checkpoint"
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = traced.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.foreachBatch(checked).start()

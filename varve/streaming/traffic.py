@@ -1,46 +1,37 @@
 """The activity tables, kept current from a stream of hits.
 
-Active days merge by set union, which makes a replayed batch harmless. Counts do not, so they go
-through a journal. Either way the state lies in partitioned tables, and no hit is ever too late
-for it. ``start_closed_days`` trades that for bounded state and rows that never change.
+Each batch adds one layer to its table (see ``sources.ledger``), so it costs what the batch costs,
+and a replay adds nothing. Active days are united when the table is read. Distinct visitors cannot
+be, so the hosts and days of a batch are counted again from a journal of visits. No hit is ever too
+late, except for ``start_closed_days``, which trades that for rows that never change.
 """
 
 from datetime import date, timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.functions.bitmask import bit_string
 from varve.functions.keys import all_present
-from varve.functions.periods import midnight, month_start
-from varve.operators.activity import merge_masks
-from varve.operators.datelist import merge_lists
-from varve.operators.reduced import daily_metrics, month_width, patch_slots
+from varve.operators.reduced import daily_metrics, monthly_arrays
 from varve.plans import tables, traffic
+from varve.sources.ledger import Ledger
 from varve.sources.table import Table
-from varve.streaming.journal import record_batch
-from varve.streaming.runner import start_appending, start_batches, stream_folder
-
-CLOSED_DAYS = "host_closed_days"
+from varve.streaming.runner import start_batches, stream_folder
 
 _HOST_HIT = ("host", "user_id", "event_time")
-
-# A watermark starts at the epoch and drops whatever is older, so it runs 2000 years ahead.
-_EPOCH = date(1970, 1, 1)
-_WATERMARK_LEAD = date(3970, 1, 1) - _EPOCH
+# Watermarks count days since 1970. Before the first batch, every day of the calendar is open.
+_NOTHING_CLOSED = (date.min - date(1970, 1, 1)).days
 
 
 def start_browser_lists(
     hits: DataFrame, devices: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``user_devices_current``: every active day of each user and browser."""
-    table = Table(hits.sparkSession, target_dir, tables.USER_DEVICES_CURRENT)
-    union = partial(merge_lists, layout=traffic.BROWSER_LISTS)
+    table = Ledger(hits.sparkSession, target_dir, tables.USER_DEVICES_CURRENT)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        table.merge(traffic.browser_lists(batch, devices), union)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(traffic.browser_lists(batch, devices), batch_id)
 
     needed = hits.select("user_id", "device_id", "event_time")
     return start_batches(needed, target_dir, table.spec.name, apply, interval)
@@ -50,18 +41,10 @@ def start_host_masks(
     hits: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``host_user_masks``: a 32-bit mask per host, user and month."""
-    table = Table(hits.sparkSession, target_dir, tables.HOST_USER_MASKS)
-
-    def as_rows(masks: DataFrame) -> DataFrame:
-        mask = F.col("mask")
-        return masks.withColumns({"datelist_int": mask, "datelist_bit": bit_string(mask)})
-
-    def union(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new).withColumnRenamed("datelist_int", "mask")
-        return as_rows(merge_masks(both, traffic.HOST_LISTS.keys))
+    table = Ledger(hits.sparkSession, target_dir, tables.HOST_USER_MASKS)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        table.merge(as_rows(traffic.with_text_user(traffic.host_masks(batch))), union)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(traffic.mask_rows(traffic.host_masks(batch)), batch_id)
 
     return start_batches(hits.select(*_HOST_HIT), target_dir, table.spec.name, apply, interval)
 
@@ -69,15 +52,16 @@ def start_host_masks(
 def start_host_arrays(
     hits: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``host_activity_reduced``, with a slot for every day of each month."""
-    table = Table(hits.sparkSession, target_dir, tables.HOST_ACTIVITY_REDUCED)
+    """Keep ``host_activity_reduced``, with a slot for every day of each month.
+
+    The daily loads keep a table of that name in another layout, and each refuses the other's.
+    """
+    table = Ledger(hits.sparkSession, target_dir, tables.HOST_ACTIVITY_STREAMED)
+    journal = _journal(hits.sparkSession, target_dir, table.spec.name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days, daily = _recount(batch, batch_id, stream_folder(target_dir, table.spec.name))
-        months = sorted(set(map(month_start, days)))
-        if months:
-            stored = table.read_existing(months)
-            table.replace(patch_slots(stored, daily, traffic.HOST_ARRAYS, month_width()), months)
+        daily = _recount(batch, batch_id, journal)
+        table.append(monthly_arrays(daily, traffic.HOST_ARRAYS), batch_id)
 
     return start_batches(hits.select(*_HOST_HIT), target_dir, table.spec.name, apply, interval)
 
@@ -90,46 +74,59 @@ def start_host_metrics(
     The others go to ``web_events_mistimed``. Each hit is judged by its own timestamps rather
     than by a watermark, so a wrong clock costs that one hit and no other.
     """
-    table = Table(hits.sparkSession, target_dir, tables.HOST_DAILY_METRICS)
+    table = Ledger(hits.sparkSession, target_dir, tables.HOST_DAILY_METRICS)
+    journal = _journal(hits.sparkSession, target_dir, table.spec.name)
     mistimed = Table(hits.sparkSession, target_dir, tables.WEB_EVENTS_MISTIMED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        timely = _is_timely(lateness)
-        mistimed.replace(batch.where(~timely).withColumn("batch", F.lit(batch_id)), [batch_id])
-        folder = stream_folder(target_dir, table.spec.name)
-        _, daily = _recount(batch.where(timely), batch_id, folder)
-        table.upsert(daily.withColumnsRenamed(traffic.DAILY_METRIC_NAMES))
+        countable, timely = batch.where(all_present(_HOST_HIT)), _is_timely(lateness)
+        mistimed.replace(countable.where(~timely).withColumn("batch", F.lit(batch_id)), [batch_id])
+        daily = _recount(countable.where(timely), batch_id, journal)
+        table.append(daily.withColumnsRenamed(traffic.DAILY_METRIC_NAMES), batch_id)
 
-    countable = hits.where(all_present(_HOST_HIT))
-    return start_batches(countable, target_dir, table.spec.name, apply, interval)
+    return start_batches(hits, target_dir, table.spec.name, apply, interval)
 
 
 def start_closed_days(
-    hits: DataFrame,
-    target_dir: str,
-    lateness: timedelta,
-    interval: str | None = None,
-    state_partitions: int | None = None,
+    hits: DataFrame, target_dir: str, lateness: timedelta, interval: str | None = None
 ) -> StreamingQuery:
     """Append each host's final figures for a day to ``host_closed_days`` once the day is over.
 
-    This suits a feed in order of ``received_at``. Mistimed hits are dropped before they can move
-    the watermark. The rest are out of order by at most twice ``lateness``, so that delay loses
-    none of them, and a day's state is released when it closes.
+    A day closes when a timely hit lies twice ``lateness`` beyond its end, which loses none from a
+    feed in order of ``received_at``. Hits that are mistimed, or whose day has closed, go to
+    ``web_events_uncounted`` with that ``reason``. Spark's own watermark would drop them unseen, so
+    the stream keeps one itself. ``open_days`` gives the figures that are not final yet.
     """
-    delay = f"{2 * lateness // timedelta(milliseconds=1)} milliseconds"
-    closed = (
-        hits.where(all_present(_HOST_HIT) & _is_timely(lateness))
-        .withColumn("instant", _to_watermark_time(F.col("event_time")))
-        .withWatermark("instant", delay)
-        .groupBy("host", "user_id", F.window("instant", "1 day"))
-        .count()
-        .groupBy("host", "window")
-        .agg(F.sum("count").alias("hits"), F.count("*").alias("visitors"))
-        .select("host", _day_of(F.col("window.start")).alias("day"), "hits", "visitors")
-        .withColumnsRenamed(traffic.DAILY_METRIC_NAMES)
-    )
-    return start_appending(closed, target_dir, CLOSED_DAYS, interval, state_partitions)
+    spark = hits.sparkSession
+    table = Ledger(spark, target_dir, tables.HOST_CLOSED_DAYS)
+    uncounted = Table(spark, target_dir, tables.WEB_EVENTS_UNCOUNTED)
+    journal = _journal(spark, target_dir, table.spec.name)
+    watermarks = _watermarks(spark, target_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        was_open, stamp = _first_open(watermarks, batch_id - 1), F.lit(batch_id).alias("batch")
+        reason = F.when(~_is_timely(lateness), "mistimed").when(
+            F.col("event_time").cast("date") < was_open, "day closed"
+        )
+        judged = batch.where(all_present(_HOST_HIT)).select("*", reason.alias("reason"), stamp)
+        uncounted.replace(judged.where("reason is not null"), [batch_id])
+        counted = judged.where("reason is null")
+        journal.append(traffic.host_visits(counted), batch_id)
+
+        reached = F.greatest((F.max("event_time") - 2 * lateness).cast("date"), was_open)
+        watermarks.replace(counted.agg(F.unix_date(reached).alias("first_open"), stamp), [batch_id])
+        closing = (F.col("day") >= was_open) & (F.col("day") < _first_open(watermarks, batch_id))
+        table.append(_daily_figures(journal.read().where(closing)), batch_id)
+
+    return start_batches(hits, target_dir, table.spec.name, apply, interval)
+
+
+def open_days(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The figures so far of the days that ``start_closed_days`` has not published yet."""
+    closed = Ledger(spark, target_dir, tables.HOST_CLOSED_DAYS)
+    first_open = _first_open(_watermarks(spark, target_dir), closed.version() - 1)
+    visits = _journal(spark, target_dir, closed.spec.name).read()
+    return _daily_figures(visits.where(F.col("day") >= first_open))
 
 
 def _is_timely(lateness: timedelta) -> Column:
@@ -137,19 +134,27 @@ def _is_timely(lateness: timedelta) -> Column:
     return F.col("event_time").between(received_at - lateness, received_at + lateness)
 
 
-def _recount(batch: DataFrame, batch_id: int, folder: str) -> tuple[list[date], DataFrame]:
-    """The days that a batch touched, and their metrics over all batches so far."""
-    visits = traffic.host_hits(batch).groupBy("host", "day", "user_id").count()
-    days, journal = record_batch(visits, batch_id, f"{folder}/journal", section=F.col("day"))
-    return days, daily_metrics(journal, ["host"], "user_id", weight="count")
+def _journal(spark: SparkSession, target_dir: str, stream: str) -> Ledger:
+    return Ledger(spark, stream_folder(target_dir, stream), tables.VISIT_JOURNAL)
+
+
+def _recount(batch: DataFrame, batch_id: int, journal: Ledger) -> DataFrame:
+    """The metrics, over all batches so far, of the hosts and days that a batch has hits for."""
+    journal.append(traffic.host_visits(batch), batch_id)
+    visits = journal.look_up(traffic.host_hits(batch).select("day", "host"))
+    return daily_metrics(visits, ["host"], "user_id", weight="hits")
+
+
+def _daily_figures(visits: DataFrame) -> DataFrame:
+    daily = daily_metrics(visits, ["host"], "user_id", weight="hits")
+    return daily.withColumnsRenamed(traffic.DAILY_METRIC_NAMES)
 
 
-def _to_watermark_time(clock: Column) -> Column:
-    """A zone-free timestamp as the instant that a watermark needs, in any session time zone."""
-    elapsed = clock - midnight(_EPOCH) + _WATERMARK_LEAD
-    return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
+def _watermarks(spark: SparkSession, target_dir: str) -> Table:
+    return Table(spark, stream_folder(target_dir, tables.HOST_CLOSED_DAYS.name), tables.WATERMARKS)
 
 
-def _day_of(watermark_time: Column) -> Column:
-    days = (F.unix_seconds(watermark_time) / 86_400).cast("int")
-    return F.date_add(F.lit(_EPOCH), days - _WATERMARK_LEAD.days)
+def _first_open(watermarks: Table, batch_id: int) -> Column:
+    """The first day that was still open after a batch."""
+    days = watermarks.read([batch_id]).first().first_open if batch_id >= 0 else _NOTHING_CLOSED
+    return F.date_from_unix_date(F.lit(days))
