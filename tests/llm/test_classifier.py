@@ -24,7 +24,8 @@ def test_held_out_documents_of_both_classes_are_recognised(spark):
 
 def test_held_out_labels_have_no_effect(spark, tmp_path_factory):
     docs = [(n, prose(n, 20) + " ###" * (n % 2) * 20) for n in range(40)]
-    hidden = {row.doc_id for row in frame(spark, "doc_id long", docs).where(is_held_out()).collect()}
+    held_out = frame(spark, "doc_id long", docs).where(is_held_out())
+    hidden = {row.doc_id for row in held_out.collect()}
 
     def scores(flipped):
         labels = [(n, (n % 2) ^ (n in flipped)) for n in range(40)]

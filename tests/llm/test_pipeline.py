@@ -16,7 +16,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     quoting = {n: f"{prose(n, 90)} {passage} {prose(n + 10, 90)}" for n in (300, 301)}
     copies = {200: clean[0], 201: clean[1] + " more"}
     texts = clean | junk | quoting | copies | dict(enumerate(ODD_TEXTS, 400))
-    rows = [(n, text, None, (None, "a", "b")[n % 3], text and len(text) or 0) for n, text in texts.items()]
+    rows = [(n, text, None, (None, "a", "b")[n % 3], len(text or "")) for n, text in texts.items()]
     labels = [(n, int(n in clean)) for n in clean | junk]
     folder = write_tables(tmp_path, documents=[*rows, rows[5], (None, "no id")], labels=labels)
 

@@ -18,8 +18,8 @@ from varve.llm.queries_sql import ARCHIVED_PAGES
 NOON = "2024-05-01T12:00:00Z"
 FAKE_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
 PAGES = [
-    (20 - number, f"https://example.org/é {number}\r\nWARC-Page-ID: 0" if number % 4 else None, html)
-    for number, html in enumerate([*ODD_TEXTS, FAKE_RECORD, "<p>" * 400_000] * 3)
+    (20 - n, f"https://example.org/é {n}\r\nWARC-Page-ID: 0" if n % 4 else None, html)
+    for n, html in enumerate([*ODD_TEXTS, FAKE_RECORD, "<p>" * 400_000] * 3)
 ]
 
 

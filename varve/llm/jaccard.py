@@ -48,9 +48,9 @@ def link_texts(
     """Link the ``docs`` whose sets of word shingles have a Jaccard similarity of ``threshold`` up.
 
     Returns one row per ``doc_id``: ``n_links``, the other documents linked to it directly;
-    ``class_id``, the smallest id that links lead to; and ``kept``, true for that smallest one. Every
-    link is verified. One right at the threshold is found with probability ``recall`` or more, and
-    closer ones far more surely.
+    ``class_id``, the smallest id that links lead to; and ``kept``, true for that smallest one.
+    Every link is verified. One right at the threshold is found with probability ``recall`` or more,
+    and closer ones far more surely.
 
     A text with fewer words than a shingle links only with texts of the same words, and a null,
     empty or blank one with nothing. Rows that share an id count as one document, whose text is that
@@ -83,7 +83,9 @@ def link_texts(
         return materialize(link_classes(items, tallies, scratch).withColumnRenamed("id", "doc_id"))
 
 
-def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def keep_one_per_class(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
     """The rows of ``docs`` that ``link_texts`` keeps, with all their columns and once per id."""
     kept = link_texts(docs, threshold, shingle_words).where("kept").select("doc_id")
     by_hash = Window.partitionBy("doc_id").orderBy(F.xxhash64(utf8("doc.text")))

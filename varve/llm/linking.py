@@ -59,7 +59,7 @@ class LinkTally:
 
 
 def link_classes(items: DataFrame, tallies: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per item: ``id``, ``n_links``, ``class_id``, the smallest id that it reaches, and ``kept``."""
+    """Per item: ``id``, ``n_links``, ``class_id`` (the smallest id it reaches) and ``kept``."""
     tallies = scratch.materialize(tallies)
     edges = tallies.where(F.col("node") != F.col("root"))
     edges = edges.select(F.col("node").alias("high"), F.col("root").alias("low"))

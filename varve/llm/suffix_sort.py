@@ -75,7 +75,8 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
         rows = order[places]
         values = keys[rows, columns]
         pivots = np.repeat(values[offsets_of(sizes)[:-1] + random.integers(sizes)], sizes)
-        thirds = np.repeat(3 * np.arange(len(sizes)), sizes) + (values >= pivots) + (values > pivots)
+        parts = np.repeat(np.arange(len(sizes)), sizes)
+        thirds = 3 * parts + (values >= pivots) + (values > pivots)
         moved = np.argsort(thirds, kind="stable")
         order[places] = rows[moved]
         thirds, columns = thirds[moved], (columns + (values == pivots))[moved]
@@ -123,7 +124,8 @@ def compare_bucket(
     far its repeated windows reach back from the anchor and forward from it, 0 forward if it has
     none, and how much of its suffix it could share with one beyond the bucket's boundaries.
     """
-    ahead, behind = Strings.of(suffixes, window), Strings.of([text[::-1] for text in before], window)
+    ahead = Strings.of(suffixes, window)
+    behind = Strings.of([text[::-1] for text in before], window)
     keys = np.hstack([ahead.keys(), behind.keys()])
     order = multikey_quicksort(keys)
     keys = keys[order]

@@ -46,7 +46,7 @@ class Records:
 
 
 class Archive:
-    """The tables ``heads`` and ``payloads`` in the folder ``path``. It takes one writer at a time."""
+    """The tables ``heads`` and ``payloads`` in the folder ``path``, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._folder = spark, Location(spark, path)
