@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
-tables. All but the last return the columns of ``docs``, whatever those are, and an empty input gives
-an empty result. ``run`` stores each result as Parquet before the next stage reads it, so a lost
-executor never sets the work back by more than a stage.
+tables. All but the last return the columns of ``docs``, whatever those are, and an empty input
+gives an empty result. ``run`` stores each result as Parquet before the next stage reads it, so a
+lost executor never sets the work back by more than a stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
