@@ -60,6 +60,11 @@ def test_odd_rows_read_back(spark):
     assert_round_trip(spark, rows)
 
 
+def test_one_huge_conversation_reads_back(spark):
+    roles = ("user", "assistant")
+    assert_round_trip(spark, [(1, n, roles[n % 2], f"é {n} " * 40) for n in range(-9, 20_000)])
+
+
 def test_parts_become_ordered_placeholders_with_references_and_sizes(spark):
     def part(kind, **fields):
         return {"type": kind, **fields}

@@ -29,6 +29,7 @@ LABEL_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+SEGMENT_TURNS = 1024
 # The table of pages does not say when they were fetched.
 UNKNOWN_CAPTURE_TIME = "1970-01-01T00:00:00Z"
 
@@ -60,38 +61,37 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pack_documents(docs, Vocabulary.from_file(path, END_OF_DOCUMENT, by_word=True))
 
 
-def piece_layout(pieces: DataFrame) -> DataFrame:
-    """Where each piece lies, with a checksum in place of its ids."""
-    return pieces.select(
-        *("doc_id", "start", "length"),
-        F.crc32("token_ids").alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset", "copy"),
-    )
-
-
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format turns of plain ``text``, and digest what can be read back from the output alone."""
+    """Format turns of plain ``text``, and digest what can be read back from the output alone.
+
+    A digest needs its whole conversation in one task, so the rows are shuffled by conversation at
+    once. Segments still keep the work on a huge one in proportion to its length.
+    """
     turns = conversations.select(
         "conv_id", "turn", "role", chat.text_parts(F.col("text")).alias("parts")
     )
-    formatted = F.col("formatted")
-    read_back = chat.format_conversations(turns).select(
-        "conv_id",
-        chat.read_turns(formatted).alias("turns"),
+    segments = chat.format_conversations(turns.repartition("conv_id"), segment_turns=SEGMENT_TURNS)
+    formatted, line_end = F.col("formatted"), F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
+    read_back = F.struct(
+        F.isnull("segment"),
+        "segment",
+        F.array_join(lines, "").alias("lines"),
         F.array_join(chat.read_masked(formatted, F.col("loss_spans")), "").alias("masked"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-        "expanded_tokens",
     )
-    line_end = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("masked").cast("long").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "expanded_tokens",
+    in_order = F.sort_array(F.collect_list(read_back))
+    masked = F.array_join(in_order["masked"], "")
+    return (
+        segments.withColumn("turns", chat.read_turns(formatted))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sha2(F.array_join(in_order["lines"], ""), 256).alias("turns_sha256"),
+            F.length(masked).cast("long").alias("loss_chars"),
+            F.sha2(masked, 256).alias("loss_sha256"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+            F.sum("expanded_tokens").alias("expanded_tokens"),
+        )
     )
 
 
@@ -141,8 +141,12 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return piece_layout(training_pieces(read_table(spark, source_dir, "documents")))
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    return training_pieces(read_table(spark, source_dir, "documents")).select(
+        *("doc_id", "start", "length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset"),
+    )
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
