@@ -82,12 +82,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     They would otherwise fill the executors' disks until the next garbage collection.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    # Of several threads, only the one that turned the setting on turns it off again.
+    is_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    if is_off:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if is_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
