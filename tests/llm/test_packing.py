@@ -17,7 +17,7 @@ from varve.llm.packing import assemble_sequences, balance, pack_documents
 from varve.llm.queries import TOKENIZER_FILE, packed_sequences
 from varve.llm.tokens import Encoder, Vocabulary
 
-TRICKY = [" ", "\n", "\x0b", "\x1c", " ", "́", "Σ", "İ", "'s", "a", "7", "<|endoftext|>"]
+TRICKY = [" ", "\n", "\x0b", "\x1c", " ", "́", "Σ", "İ", "'s", "a", "7", "~", "<|endoftext|>"]
 
 
 def vocabulary_of(name: str, by_word: bool) -> Vocabulary:
@@ -49,9 +49,10 @@ def test_encoding_word_by_word_changes_no_id(vocabulary):
     plain, encoder = plain_encoder(vocabulary), Encoder(vocabulary, np.dtype("<u4"))
 
     @settings(deadline=None, database=None, max_examples=500)
-    @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join))
-    def check(text):
-        assert encoder.encode(text.encode()) == plain(text).tobytes()
+    @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join)))
+    def check(texts):
+        encoded = encoder.encode([text.encode() for text in texts])
+        assert encoded == [plain(text).tobytes() for text in texts]
 
     check()
 
@@ -70,7 +71,9 @@ def test_the_sample_is_packed_whole_and_tightly(spark, vocabulary):
     assert max(lengths) <= 4096 and 4096 * len(lengths) - sum(lengths) < 4096
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_come_back_whole_from_many_pools(spark, name, by_word):
     vocabulary = vocabulary_of(name, by_word)
     rows = [*enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(60)), prose(0, 4000)])]

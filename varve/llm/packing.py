@@ -30,6 +30,7 @@ PIECES_SCHEMA = """
 OUTPUT_ID_TYPE = np.dtype("<u4")
 # Tasks are sized to hold one pool, for text of at least this many bytes per token.
 BYTES_PER_TOKEN = 2
+TOKENIZED_BYTES = 1 << 21
 
 
 def pack_documents(
@@ -79,9 +80,10 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
     """One row per sequence: its padded ``token_ids``, and the ``lengths`` of its pieces."""
     padding = F.lit(np.array(pad_id, OUTPUT_ID_TYPE).tobytes())
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids"))).alias("pieces"))
+        .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
             F.rpad(joined, capacity * OUTPUT_ID_TYPE.itemsize, padding).alias("token_ids"),
@@ -115,10 +117,10 @@ def _tokenize(
 ) -> Iterator[Columns]:
     """Each document's ids, in chunks of at most ``capacity``."""
     encoder, width = Encoder(vocabulary, id_type), id_type.itemsize
-    for rows, texts in text_slices(batches):
+    for rows, texts in text_slices(batches, TOKENIZED_BYTES):
         chunks = [
             (owner, at // width, len(ids) // width, ids[at : at + capacity * width])
-            for owner, ids in enumerate(map(encoder.encode, texts))
+            for owner, ids in enumerate(encoder.encode(texts))
             for at in range(0, len(ids), capacity * width)
         ]
         owners, starts, totals, ids = zip(*chunks)

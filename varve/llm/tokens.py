@@ -7,10 +7,15 @@ from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1 << 20
-WORDS_PER_CALL = 256
+from varve.llm.words import Words, offsets_of
+
+REMEMBERED_WORDS = 1 << 21
+# A call costs as much as many words, so words go in groups, with a rare one-token word after each.
+WORDS_PER_CALL = 128
+SEPARATOR = b" ~ "
 
 
 @dataclass(frozen=True)
@@ -46,26 +51,58 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._id_type = vocabulary.by_word, id_type
-        self._end = self._packed([vocabulary.end_id])
-        self._known: dict[bytes, bytes] = {}
+        self._end = np.array(vocabulary.end_id, id_type).tobytes()
+        self._separator = self._ids(SEPARATOR)
+        self._forget()
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self._by_word:
-            whole = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-            return self._packed(whole.ids) + self._end
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = text.split()
-        for new in batched(set(words).difference(self._known), WORDS_PER_CALL):
-            self._learn(new)
-        return b"".join(map(self._known.__getitem__, words)) + self._end
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        spelled = b" ".join(words).decode(errors="replace").split(" ")
-        tokens = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = self._packed(tokens.ids)
-        bounds = np.searchsorted(tokens.word_ids, range(len(words) + 1)) * self._id_type.itemsize
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-
-    def _packed(self, ids: Sequence[int]) -> bytes:
-        return np.array(ids, self._id_type).tobytes()
+            return [self._ids(text).tobytes() + self._end for text in texts]
+        words = Words(texts)
+        entries = self._entries_of(words)
+        starts = self._bounds[entries]
+        lengths = self._bounds[entries + 1] - starts
+        places = offsets_of(lengths)
+        ids = self._stored[np.repeat(starts - places[:-1], lengths) + np.arange(places[-1])]
+        spans = pairwise(places[words.bounds])
+        return [ids[start:end].tobytes() + self._end for start, end in spans]
+
+    def _forget(self) -> None:
+        """Entry ``i`` is ``_stored[_bounds[i]:_bounds[i + 1]]``. Sorted hashes lead to entries."""
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self._stored, self._bounds = np.empty(0, self._id_type), np.zeros(1, np.int64)
+
+    def _entries_of(self, words: Words) -> np.ndarray:
+        """Each word's entry, after tokenizing the words that have none."""
+        if len(self._hashes) > REMEMBERED_WORDS:
+            self._forget()
+        codes, hashes = pd.factorize(words.hashes, sort=True)
+        places = np.searchsorted(self._hashes, hashes)
+        new = places == np.searchsorted(self._hashes, hashes, side="right")
+        examples = np.empty(len(hashes), np.int64)
+        examples[codes] = np.arange(len(codes))
+        if new.any():
+            groups = batched(words.spellings(examples[new]), WORDS_PER_CALL)
+            ids, lengths = map(np.concatenate, zip(*map(self._tokenize, groups)))
+            added = len(self._entries) + np.arange(len(lengths))
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._entries = np.insert(self._entries, places[new], added)
+            self._bounds = np.append(self._bounds, len(self._stored) + np.cumsum(lengths))
+            self._stored = np.append(self._stored, ids)
+        return self._entries[np.searchsorted(self._hashes, hashes)][codes]
+
+    def _tokenize(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` end to end, and how many each has."""
+        if len(self._separator) == 1:
+            ids = self._ids(SEPARATOR.join([*words, b""]))
+            ends = np.flatnonzero(ids == self._separator)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        # Some word holds the separator's token itself.
+        each = [self._ids(word) for word in words]
+        return np.concatenate(each), np.array([len(ids) for ids in each])
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        spelled = [text.decode(errors="replace")]
+        (tokens,) = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        return np.array(tokens.ids, self._id_type)

@@ -67,10 +67,16 @@ class Words:
             part = grams[self.starts[unfinished] + done] & LOW_BYTES[np.minimum(left, 8)]
             hashes[unfinished] = scramble(hashes[unfinished] ^ part)
             unfinished = unfinished[left > 8]
-        for word in unfinished:
-            hashes[word] = xxhash.xxh64_intdigest(self._joined[self.starts[word] : self.ends[word]])
+        hashes[unfinished] = np.fromiter(
+            map(xxhash.xxh64_intdigest, self.spellings(unfinished)), np.uint64
+        )
         return hashes
 
+    def spellings(self, numbers: np.ndarray) -> list[bytes]:
+        """The bytes of the words with these numbers."""
+        spans = zip(self.starts[numbers].tolist(), self.ends[numbers].tolist())
+        return [self._joined[start:end] for start, end in spans]
+
     def spaced(self, values: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
         """One value per word with ``gap`` fillers around every text, and each word's place."""
         places = np.arange(len(self)) + gap * (self.owners + 1)
