@@ -17,7 +17,10 @@ from varve.llm.packing import assemble_sequences, balance, pack_documents
 from varve.llm.queries import TOKENIZER_FILE, packed_sequences
 from varve.llm.tokens import Encoder, Vocabulary
 
-TRICKY = [" ", "\n", "\x0b", "\x1c", " ", "́", "Σ", "İ", "'s", "a", "7", "~", "<|endoftext|>"]
+TRICKY = [
+    *(" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "\u030c", "Σ", "İ", "J", "a", "7", "~"),
+    *("'s", ".", ",", "!", "Word", "<|endoftext|>", "<|Endoftext|>"),
+]
 
 
 def vocabulary_of(name: str, by_word: bool) -> Vocabulary:

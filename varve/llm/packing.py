@@ -31,6 +31,7 @@ OUTPUT_ID_TYPE = np.dtype("<u4")
 # Tasks are sized to hold one pool, for text of at least this many bytes per token.
 BYTES_PER_TOKEN = 2
 TOKENIZED_BYTES = 1 << 21
+TOKENS_PER_TOKENIZING_TASK = 1 << 27
 
 
 def pack_documents(
@@ -54,8 +55,10 @@ def pack_documents(
     texts, id_type = keyed_texts(docs), vocabulary.id_type()
     pool_tokens = pool_sequences * capacity
     most_tokens = texts.agg(F.sum(F.length("text") / BYTES_PER_TOKEN + 1)).first()[0] or 1
+    # The more text a task tokenizes, the more of its words it has seen before.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     chunks = map_batches(
-        texts,
+        texts.coalesce(max(cores, ceil(most_tokens / TOKENS_PER_TOKENIZING_TASK))),
         partial(_tokenize, vocabulary=vocabulary, id_type=id_type, capacity=capacity),
         "doc_id long, variant long, start long, doc_tokens long, ids binary",
     )

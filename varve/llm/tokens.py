@@ -53,12 +53,13 @@ class Encoder:
         self._by_word, self._id_type = vocabulary.by_word, id_type
         self._end = np.array(vocabulary.end_id, id_type).tobytes()
         self._separator = self._ids(SEPARATOR)
+        self._ignores_sentences = self._by_word and self._is_blind_to_sentences()
         self._forget()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self._by_word:
             return [self._ids(text).tobytes() + self._end for text in texts]
-        words = Words(texts)
+        words = Words(_without_sentences(texts) if self._ignores_sentences else texts)
         entries = self._entries_of(words)
         starts = self._bounds[entries]
         lengths = self._bounds[entries + 1] - starts
@@ -67,6 +68,13 @@ class Encoder:
         spans = pairwise(places[words.bounds])
         return [ids[start:end].tobytes() + self._end for start, end in spans]
 
+    def _is_blind_to_sentences(self) -> bool:
+        """Whether ``_without_sentences`` changes no id, also around the tokenizer's own tokens."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        words = ["word", *(token.content for token in added)]
+        probe = " ".join(f"{word}, {word.capitalize()}." for word in words).encode()
+        return np.array_equal(self._ids(probe), self._ids(*_without_sentences([probe])))
+
     def _forget(self) -> None:
         """Entry ``i`` is ``_stored[_bounds[i]:_bounds[i + 1]]``. Sorted hashes lead to entries."""
         self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -97,7 +105,7 @@ class Encoder:
             ids = self._ids(SEPARATOR.join([*words, b""]))
             ends = np.flatnonzero(ids == self._separator)
             if len(ends) == len(words):
-                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+                return np.delete(ids, ends), np.diff(np.append(-1, ends)) - 1
         # Some word holds the separator's token itself.
         each = [self._ids(word) for word in words]
         return np.concatenate(each), np.array([len(ids) for ids in each])
@@ -106,3 +114,25 @@ class Encoder:
         spelled = [text.decode(errors="replace")]
         (tokens,) = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
         return np.array(tokens.ids, self._id_type)
+
+
+def _without_sentences(texts: Sequence[bytes]) -> list[bytes]:
+    """``texts`` with ``Word,`` written as ``word ,``, which leaves far fewer distinct words.
+
+    Only ASCII between ASCII is touched, since anything else may combine with its neighbours.
+    """
+    data = np.frombuffer(bytearray(b" ").join([b"", *texts, b""]), np.uint8)
+    before, byte, after = data[:-2], data[1:-1], data[2:]
+
+    def within(values: np.ndarray, first: str, last: str) -> np.ndarray:
+        return (values >= ord(first)) & (values <= ord(last))
+
+    def is_space(values: np.ndarray) -> np.ndarray:
+        return (values == ord(" ")) | (values == ord("\n"))
+
+    is_mark = (byte == ord(",")) | (byte == ord("."))
+    marks = 1 + np.flatnonzero(within(before, "a", "z") & is_mark & is_space(after))
+    byte[is_space(before) & within(byte, "A", "Z") & within(after, "a", "z")] += ord("a") - ord("A")
+    bounds = offsets_of([len(text) + 1 for text in texts])
+    spaced = np.insert(data, marks, ord(" ")).tobytes()
+    return [spaced[start:end] for start, end in pairwise(bounds + np.searchsorted(marks, bounds))]
