@@ -57,7 +57,7 @@ def test_a_delivery_and_a_purge_leave_tables_that_agree(run, tmp_path, target_di
     source_dir = write_sources(tmp_path / "source", web_events=rows, devices=[(1, "A")])
     pq.write_table(arrow_table("user_id bigint", [(2,)]), tmp_path / "users.parquet")
     assert run("nightly 2023-01-02", source_dir) == 0
-    assert run(f"purge {tmp_path}/users.parquet", source_dir) == 0
+    assert run(f"purge {tmp_path}/users.parquet", write_sources(tmp_path / "next")) == 0
     assert cli.main(["reconcile", "2023-01-01", "2023-01-02", "--target", target_dir]) == 0
     report = capsys.readouterr().out
     assert "match|    1|" in report and "short" not in report

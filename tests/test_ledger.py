@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, physical_plan, rows_of
-from varve.errors import ConstraintViolation, MissingPeriod
+from varve.errors import ConstraintViolation, InvalidPeriod
 from varve.sources.files import PeriodLog
 from varve.sources.ledger import Ledger, LedgerSpec, newest
 
@@ -44,13 +44,15 @@ def test_small_batches_on_a_large_table_write_few_rows(spark, ledger, target_dir
     assert "PushedFilters: [In(id," in physical_plan(found)
 
 
-def test_a_replayed_batch_adds_nothing_and_a_skipped_one_is_refused(spark, ledger, target_dir):
+def test_a_replayed_batch_adds_nothing_and_one_out_of_turn_is_refused(spark, ledger, target_dir):
     rows = frame(spark, COLUMNS, [(1, 1)])
-    ledger.append(rows, batch_id=0)
+    for batch_id in (0, 1):
+        ledger.append(rows, batch_id)
     files = data_files(target_dir)
-    ledger.append(rows, batch_id=0)
-    with pytest.raises(MissingPeriod):
-        ledger.append(rows, batch_id=2)
+    ledger.append(rows, batch_id=1)
+    for batch_id in (0, 3):
+        with pytest.raises(InvalidPeriod):
+            ledger.append(rows, batch_id)
     assert data_files(target_dir) == files
 
 

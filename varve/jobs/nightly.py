@@ -13,7 +13,7 @@ from varve.jobs.datelists import DateListLoad, hosts_load, user_devices_load
 from varve.jobs.host_activity import HostActivityLoad
 from varve.jobs.purge import without_purged
 from varve.plans import tables, traffic
-from varve.sources.table import Table
+from varve.sources.table import Table, is_stored
 
 
 def take_delivery(
@@ -34,9 +34,10 @@ def take_delivery(
     was stopped.
     """
     spark = delivery.sparkSession
-    filed = Table(spark, target_dir, tables.WEB_EVENTS_DELIVERED)
-    if not filed.partitions() and HostActivityLoad(delivery, target_dir).finished():
+    is_first = not is_stored(spark, target_dir, tables.WEB_EVENTS_DELIVERED)
+    if is_first and HostActivityLoad(delivery, target_dir).finished():
         raise MethodConflict(f"the tables in {target_dir} were not loaded from deliveries")
+    filed = Table(spark, target_dir, tables.WEB_EVENTS_DELIVERED)
     new_hits = without_purged(filed.read([_file(delivery, filed)]), target_dir)
     hits = without_purged(filed.read(), target_dir)
 

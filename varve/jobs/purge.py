@@ -10,19 +10,23 @@ from varve.jobs.datelists import hosts_load, user_devices_load
 from varve.jobs.host_activity import HostActivityLoad
 from varve.plans import tables, traffic
 from varve.sources.ledger import Ledger
-from varve.sources.table import is_stored
+from varve.sources.table import Table, is_stored
 from varve.sources.workspace import Scratch
 
 
 def purge_users(users: DataFrame, hits: DataFrame, devices: DataFrame, target_dir: str) -> None:
     """Leave the tables as if the ``user_id`` values in ``users`` had never had a hit.
 
-    ``hits`` are those that the tables were loaded from: the arrays do not say whose hits they hold,
-    so the hosts that these users visited are counted again. The list may be of any size. It is kept
-    in ``purged_users``, so that no later load or repair brings them back. Purging again changes no
-    row, and completes a purge that was stopped. Raw and landed hits are not altered.
+    The arrays do not say whose hits they hold, so the hosts that these users visited are counted
+    again: from the filed deliveries if the tables were built from those, and else from ``hits``.
+
+    The list may be of any size. It is kept in ``purged_users``, so that no later load or repair
+    brings them back. Purging again changes no row, and completes a purge that was stopped. Raw and
+    filed hits are not altered.
     """
     spark = hits.sparkSession
+    if is_stored(spark, target_dir, tables.WEB_EVENTS_DELIVERED):
+        hits = Table(spark, target_dir, tables.WEB_EVENTS_DELIVERED).read()
     with Scratch(spark) as scratch:
         ids = users.select(F.col("user_id").cast(hits.schema["user_id"].dataType))
         ids = scratch.materialize(ids.dropna().distinct())

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varve.errors import MissingPeriod
+from varve.errors import InvalidPeriod
 from varve.functions.keys import same_key
 from varve.functions.periods import is_among
 from varve.sources.table import Table, TableSpec
@@ -63,13 +63,14 @@ class Ledger:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add a change with at most one row per key.
 
-        A stream passes its ``batch_id``, so that a batch which is replayed is not added again.
+        A stream passes its ``batch_id``, so that the replay of its last batch is not added again. A
+        stream whose checkpoint does not belong to the table is refused.
         """
         number = self.version() + 1
-        if batch_id is not None and batch_id + 1 < number:
+        if batch_id == number - 2:
             return
-        if batch_id is not None and batch_id + 1 > number:
-            raise MissingPeriod(f"{self.spec.name} lacks batch {number - 1} of its stream")
+        if batch_id not in (None, number - 1):
+            raise InvalidPeriod(f"{self.spec.name} expects batch {number - 1}, not {batch_id}")
         rows = rows.select(*self._columns, F.lit(number).alias(LAYER))
         absorbed = set(_live_layers(number - 1)) - set(_live_layers(number))
         if absorbed:
