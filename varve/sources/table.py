@@ -13,7 +13,7 @@ a stop puts the copies back. This needs atomic renames of files, and one writer
 
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -160,37 +160,26 @@ class Table:
             rows = rows.sortWithinPartitions(self.spec.identity)
         return self._commit(rows, partitions, atomic)
 
-    def upsert(self, rows: DataFrame, on: Sequence[str] | None = None) -> None:
-        """Add ``rows`` in place of the stored rows that match them on ``on``, or on the key."""
-        self.merge(rows, lambda _, incoming: incoming, on)
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows`` in place of the stored rows with their keys.
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        on: Sequence[str] | None = None,
-    ) -> None:
-        """Replace the stored rows that match ``rows`` with ``combine(matching, rows)``.
-
-        ``rows`` must be valid rows of the table, which ``combine`` passes on where nothing
-        matches. Only their partitions are rewritten, so ``on`` must determine the partition.
-        ``rows`` are written out first: the planner then knows their size, and if they are few the
-        other stored rows pass from file to file without a shuffle.
+        Their partitions are rewritten whole; a table with many small changes is better a
+        ``Ledger``. ``rows`` are written out first: the planner then knows their size, and if they
+        are few the other stored rows pass from file to file without a shuffle.
         """
         if not self.partitions():
             self.replace(rows)
             return
-        matches = same_key("stored", "incoming", on or self.spec.key)
+        matches = same_key("stored", "incoming", self.spec.key)
         with Scratch(self.spark) as scratch:
             incoming = scratch.materialize(self._declared_columns(rows))
             touched = self._partitions_of(incoming)
             if not touched:
                 return
             stored = self.read_existing(touched).alias("stored")
-            matching = stored.join(incoming.alias("incoming"), matches, "left_semi")
             others = stored.join(incoming.alias("incoming"), matches, "left_anti")
-            merged = self._checked(combine(matching, incoming), touched)
-            self._commit(merged.unionByName(self._with_partition(others)), touched, atomic=True)
+            merged = self._checked(incoming, touched).unionByName(self._with_partition(others))
+            self._commit(merged, touched, atomic=True)
 
     def partition_path(self, partition: Period) -> str:
         """The folder of one partition, for readers outside this library."""
