@@ -21,6 +21,7 @@ from varve.llm.words import GOLDEN, SCRAMBLER, Words, offsets_of
 SPACE = ord(" ")
 # Stands for any word that is followed by itself, which would otherwise be learned word by word.
 DOUBLED_WORD = np.uint64(1)
+BAGGED_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -91,13 +92,8 @@ def fit_classifier(
     output /= np.linalg.norm(output, axis=0)
     bias = np.log(np.bincount(answers, minlength=training.classes) + 1, dtype=np.float32)
 
-    bags = [bag for start, end in slice_bounds(texts) for bag in _bags(texts[start:end], training)]
-    steps = max(training.epochs * len(bags), training.min_steps) if bags else 0
-    for step in range(steps):
-        if step % len(bags) == 0:
-            order = random.permutation(len(bags))
-        example = order[step % len(bags)]
-        buckets, shares = bags[example]
+    steps = max(training.epochs * len(texts), training.min_steps) if texts else 0
+    for step, (example, (buckets, shares)) in zip(range(steps), _epochs(texts, training, random)):
         vectors = embeddings[buckets]
         mean = shares @ vectors
         error = _softmax(mean @ output + bias)
@@ -132,8 +128,23 @@ def _sample(
     if not chosen:
         return [], np.empty(0, np.int64)
     wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen))
-    sample = texts.join(F.broadcast(wanted), key).dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    return sample["text"].to_pylist(), sample["label"].to_numpy()
+    sample = texts.join(F.broadcast(wanted), key).select("draw", "text").dropDuplicates(["draw"])
+    answers = np.array([row["label"] for row in chosen])
+    return [bytes(text) for _, text in sorted(sample.collect())], answers
+
+
+def _epochs(
+    texts: Sequence[bytes], training: Training, random: np.random.Generator
+) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """Each text's number and bag, again and again in a new order.
+
+    Bags take many times the memory of their texts, so they are made as they are needed.
+    """
+    while True:
+        order = random.permutation(len(texts))
+        shuffled = [texts[example] for example in order]
+        for start, end in slice_bounds(shuffled, BAGGED_BYTES):
+            yield from zip(order[start:end], _bags(shuffled[start:end], training))
 
 
 def _features(
