@@ -11,9 +11,10 @@ Training reads every word once per epoch. In each of a few passes, every task tr
 network on its part of the documents, and Spark averages the copies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from math import ceil
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -31,7 +32,9 @@ from varve.sources.workspace import materialize
 FORMS = 256
 # Log-probabilities are added up as whole numbers, so that the order of the terms cannot matter.
 UNITS_PER_NAT = 1 << 20
-SHUFFLED_BYTES = 1 << 21
+MINGLED_BYTES = 1 << 20
+LATER_BATCH_FACTOR = 2
+SCORED_WORDS = 2048
 
 IS_CAPITAL = np.isin(np.arange(256), list(ascii_uppercase.encode())).astype(np.uint8)
 ENDING = np.zeros(256, np.uint8)
@@ -69,6 +72,11 @@ class Lexicon:
     def _index(self) -> pd.Index:
         return pd.Index(self.words)
 
+    def of_symbols(self) -> "Lexicon":
+        """Only the words that are symbols, which is enough for training and quicker to search."""
+        own_words = len(self.symbol_counts) - FORMS
+        return Lexicon(self.words[:own_words], self.counts[:own_words], self.symbol_counts)
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's symbol, and its rank in ``words`` or -1. The forms are the first symbols."""
         ranks = self._index.get_indexer(keys)
@@ -170,26 +178,31 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 
 
 def _examples(
-    words: Words, symbols: np.ndarray, order: np.ndarray, shape: Shape, batch_words: int
+    words: Words, symbols: np.ndarray, batches: Iterable[np.ndarray], shape: Shape
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of neighbours and of the symbols between them, for the words in ``order``."""
+    """For each batch of word numbers, their neighbours and the symbols between those."""
     line, places = words.spaced(symbols, shape.reach, shape.symbols)
-    around = np.delete(np.arange(-shape.reach, shape.reach + 1), shape.reach)
-    if len(order):
-        for batch in np.array_split(places[order], -(-len(order) // batch_words)):
-            yield line[batch[:, None] + around], line[batch]
+    shifts = (shift for shift in range(-shape.reach, shape.reach + 1) if shift)
+    neighbours = np.column_stack([line[places + shift] for shift in shifts])
+    for batch in batches:
+        yield neighbours.take(batch, axis=0), symbols[batch]
 
 
 def _train(
     batches: Batches, network: WindowNetwork, lexicon: Broadcast, training: Training, rate: float
 ) -> Iterator[Columns]:
     own = WindowNetwork(network.shape, network.weights)
-    optimizer, random, seen = Adam(own.weights, rate), np.random.default_rng(training.seed), 0
-    for _, texts in text_slices(batches, SHUFFLED_BYTES):
+    optimizer, seen = Adam(own.weights, rate), 0
+    known = lexicon.value.of_symbols()
+    for _, texts in text_slices(batches, MINGLED_BYTES):
         words = Words(texts)
-        symbols, _ = lexicon.value.look_up(word_keys(words))
-        order = random.permutation(len(words))
-        for example in _examples(words, symbols, order, own.shape, training.batch_words):
+        symbols, _ = known.look_up(word_keys(words))
+        # Small batches learn fastest at first; later, larger ones learn as much for less.
+        steps = ceil(len(words) / training.batch_words / (LATER_BATCH_FACTOR if seen else 1))
+        # Dealing the words out in turn gives each batch some of every text and every group.
+        order = own.by_group(symbols)
+        dealt = (order[step::steps] for step in range(steps))
+        for example in _examples(words, symbols, dealt, own.shape):
             optimizer.step(own.gradient(*example))
         seen += len(words)
     if seen:
@@ -210,8 +223,10 @@ def _score(batches: Batches, network: WindowNetwork, lexicon: Broadcast) -> Iter
         words = Words(texts)
         keys = word_keys(words)
         symbols, ranks = known.look_up(keys)
-        examples = _examples(words, symbols, np.arange(len(words)), network.shape, 4096)
-        logs = np.concatenate([[], *(network.log_probabilities(*pair) for pair in examples)])
+        order, logs = network.by_group(symbols), np.empty(len(words))
+        parts = [order[at : at + SCORED_WORDS] for at in range(0, len(words), SCORED_WORDS)]
+        for part, example in zip(parts, _examples(words, symbols, parts, network.shape)):
+            logs[part] = network.log_probabilities(*example)
         units = np.rint((logs - form_sizes[symbols]) * UNITS_PER_NAT).astype(np.int64)
         yield {
             "doc_id": rows["doc_id"],

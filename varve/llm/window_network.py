@@ -1,6 +1,6 @@
 """A small network that predicts a symbol from the symbols on both sides of it.
 
-The neighbours' embeddings are concatenated and pass through one tanh layer. The output is a
+The neighbours' embeddings are concatenated and pass through one softsign layer. The output is a
 softmax over groups of symbols followed by a softmax within the group (Goodman, "Classes for Fast
 Maximum Entropy Training", 2001), which is exactly normalised at a fraction of a flat one's cost.
 """
@@ -74,53 +74,62 @@ class WindowNetwork:
         return network
 
     def log_probabilities(self, neighbours: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, given its row of ``neighbours``."""
+        """The natural logarithm of each symbol's probability, given its row of ``neighbours``.
+
+        This and ``gradient`` are fastest if the symbols come in the order of ``by_group``.
+        """
         run = _ForwardPass(self, neighbours, symbols)
-        result = np.empty(len(symbols))
-        result[run.order] = np.log(run.of_group[run.group_at]) + np.log(run.within[run.member_at])
-        return result
+        of_group = run.group_odds.take(run.group_at) / run.group_total
+        return np.log(of_group) + np.log(run.member_odds.take(run.member_at) / run.member_total)
 
     def gradient(self, neighbours: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like ``weights``."""
         run, slope = _ForwardPass(self, neighbours, symbols), WindowNetwork(self.shape)
-        group_error, member_error = run.of_group, run.within
-        group_error[run.group_at] -= 1
-        member_error[run.member_at] -= 1
+        group_error = _errors(run.group_odds, run.group_total, run.group_at)
+        member_error = _errors(run.member_odds, run.member_total, run.member_at)
 
-        slope.to_group[:] = run.hidden.T @ group_error
-        at_hidden = group_error @ self.to_group.T
+        np.dot(run.hidden.T, group_error, out=slope.to_group)
+        at_hidden = np.empty_like(run.hidden)
         for group, rows in run.group_rows:
-            slope.to_member[group] = run.hidden[rows].T @ member_error[rows]
-            at_hidden[rows] += member_error[rows] @ self.to_member[group].T
-        at_hidden *= 1 - run.hidden * run.hidden
-        slope.to_hidden[:] = run.inputs.T @ at_hidden
-
+            errors = member_error[rows]
+            slope.to_member[group] += np.dot(run.hidden[rows].T, errors)
+            np.dot(errors, self.to_member[group].T, out=at_hidden[rows])
+        at_hidden += group_error @ self.to_group.T
+        at_hidden /= np.square(run.divisors, out=run.divisors)
+        np.dot(run.inputs.T, at_hidden, out=slope.to_hidden)
+
+        at_inputs = np.dot(at_hidden, self.to_hidden.T, out=run.inputs)
         cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape)
-        used = cells.take(run.neighbours.ravel(), axis=0).ravel()
-        np.add.at(slope.embeddings.ravel(), used, (at_hidden @ self.to_hidden.T).ravel())
+        used = cells.take(neighbours.ravel(), axis=0)
+        np.add.at(slope.embeddings.ravel(), used.ravel(), at_inputs.ravel())
         return slope.weights / len(symbols)
 
+    def by_group(self, symbols: np.ndarray) -> np.ndarray:
+        """The stable order that brings together the symbols of each group."""
+        return np.argsort((symbols % self.shape.groups).astype(np.uint16), kind="stable")
+
 
 class _ForwardPass:
-    """The activations for one batch, with its rows sorted so that each group's are together."""
+    """The activations for one batch. ``group_at`` and ``member_at`` index the flattened odds."""
 
     def __init__(self, network: WindowNetwork, neighbours: np.ndarray, symbols: np.ndarray) -> None:
         shape, rows = network.shape, np.arange(len(symbols))
-        self.order = np.argsort((symbols % shape.groups).astype(np.uint16), kind="stable")
-        members, groups = np.divmod(symbols[self.order], shape.groups)
-        bounds = np.searchsorted(groups, np.arange(shape.groups + 1)).tolist()
-        self.group_rows = [(group, slice(*ends)) for group, ends in enumerate(pairwise(bounds))]
-        self.group_at, self.member_at = (rows, groups), (rows, members)
-
-        self.neighbours = neighbours.take(self.order, axis=0)
-        self.inputs = network.embeddings.take(self.neighbours, axis=0).reshape(len(rows), -1)
-        self.hidden = np.tanh(self.inputs @ network.to_hidden)
-        self.hidden[:, 0] = 1
-        self.of_group = _softmax(self.hidden @ network.to_group)
+        members, groups = np.divmod(symbols, shape.groups)
+        self.group_at = rows * shape.groups + groups
+        self.member_at = rows * shape.group_size + members
+        bounds = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(rows)]
+        self.group_rows = [(groups[start], slice(start, end)) for start, end in pairwise(bounds)]
+
+        self.inputs = network.embeddings.take(neighbours, axis=0).reshape(len(rows), -1)
+        self.hidden = self.inputs @ network.to_hidden
+        self.divisors = 1 + np.abs(self.hidden)
+        self.hidden /= self.divisors
+        self.hidden[:, 0], self.divisors[:, 0] = 1, np.inf
+        self.group_odds, self.group_total = _odds(self.hidden @ network.to_group)
         logits = np.empty((len(rows), shape.group_size), np.float32)
         for group, span in self.group_rows:
-            np.matmul(self.hidden[span], network.to_member[group], out=logits[span])
-        self.within = _softmax(logits)
+            np.dot(self.hidden[span], network.to_member[group], out=logits[span])
+        self.member_odds, self.member_total = _odds(logits)
 
 
 class Adam:
@@ -140,8 +149,14 @@ class Adam:
         self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-5)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Overwrite each row of ``logits`` with its softmax."""
-    np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-    logits *= 1 / (logits @ np.ones((logits.shape[1], 1), np.float32))
-    return logits
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``logits`` overwritten with their exponentials, and the sum of each row."""
+    np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    return logits, logits @ np.ones(logits.shape[1], np.float32)
+
+
+def _errors(odds: np.ndarray, totals: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``odds`` overwritten with the probabilities, less 1 at the ``right`` answers."""
+    odds *= (1 / totals)[:, None]
+    odds.ravel()[right] -= 1
+    return odds
