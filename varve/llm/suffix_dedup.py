@@ -31,6 +31,9 @@ from varve.llm.tasks import Batches, Columns, keyed_texts, map_batches, text_sli
 from varve.sources.workspace import Scratch, materialize
 
 KEY = ["doc_id", "variant"]
+# The range around a piece that an earlier sort found repeated, and that need not be reported again.
+SETTLED = ["settled_start", "settled_end"]
+ORIGIN_SCHEMA = ", ".join(f"{name} long" for name in (*KEY, *SETTLED))
 SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 # Finding anchors takes several arrays of eight bytes per byte of text.
 ANCHORED_BYTES = 1 << 16
@@ -112,7 +115,7 @@ def _with_unique_anchors(texts: DataFrame, window: int, lead: int, scratch: Scra
     return (
         texts.alias("texts")
         .join(scratch.materialize(unique).alias("seen"), same_key("texts", "seen", KEY), "left")
-        .select("texts.*", "unique", F.lit(0).alias("start"))
+        .select("texts.*", "unique", *(F.lit(0).alias(name) for name in ("start", *SETTLED)))
     )
 
 
@@ -124,7 +127,7 @@ def _sort_and_compare(
         map_batches(
             pieces,
             partial(_cut_suffixes, window=window, lead=lead),
-            "doc_id long, variant long, anchors array<long>, before binary, suffix binary",
+            f"{ORIGIN_SCHEMA}, anchors array<long>, before binary, suffix binary",
         )
     )
     buckets = max(ceil(suffixes.count() / bucket_rows), 1)
@@ -132,7 +135,7 @@ def _sort_and_compare(
         map_batches(
             suffixes.repartitionByRange(buckets, "suffix", "before", *KEY),
             partial(_compare_bucket, window=window, lead=lead),
-            "doc_id long, variant long, start long, end long, text binary",
+            f"{ORIGIN_SCHEMA}, start long, end long, text binary",
         )
     )
 
@@ -153,7 +156,7 @@ def _cut_suffixes(batches: Batches, window: int, lead: int) -> Iterator[Columns]
             places[owner, text[start:place], text[place:end]].append(origins[owner] + place)
         if places:
             owners, before, suffix = zip(*places)
-            keys = {name: rows[name].take(np.array(owners)) for name in KEY}
+            keys = {name: rows[name].take(np.array(owners)) for name in (*KEY, *SETTLED)}
             yield {**keys, "anchors": list(places.values()), "before": before, "suffix": suffix}
 
 
@@ -167,18 +170,25 @@ def _compare_bucket(batches: Batches, window: int, lead: int) -> Iterator[Column
     anchors = bucket["anchors"].flatten().to_numpy()
     back, forward, beyond = compare_bucket(before, suffixes, np.bincount(owners) > 1, window, lead)
 
-    def ranges(at: np.ndarray, back: np.ndarray, forward: np.ndarray) -> Columns:
-        rows = owners[at]
-        keys = {name: bucket[name].take(rows) for name in KEY}
-        return {**keys, "start": anchors[at] - back[rows], "end": anchors[at] + forward[rows]}
+    starts, ends = anchors - back[owners], anchors + forward[owners]
+    settled_start, settled_end = (bucket[name].to_numpy()[owners] for name in SETTLED)
+    is_news = (starts < ends) & ((starts < settled_start) | (ends > settled_end))
+    is_wider = ends - starts > settled_end - settled_start
+    settled = np.where(is_wider, [starts, ends], [settled_start, settled_end])
 
-    repeated = np.flatnonzero(forward[owners])
-    yield {**ranges(repeated, back, forward), "text": pa.nulls(len(repeated), pa.binary())}
+    def ranges(at: np.ndarray, start: np.ndarray, end: np.ndarray) -> Columns:
+        keys = {name: bucket[name].take(owners[at]) for name in KEY}
+        return {**keys, **dict(zip(SETTLED, settled[:, at])), "start": start, "end": end}
+
+    news = np.flatnonzero(is_news)
+    yield {**ranges(news, starts[news], ends[news]), "text": pa.nulls(len(news), pa.binary())}
 
     lengths = pc.binary_length(bucket["before"]).to_numpy()
     undecided = np.flatnonzero(lengths + beyond >= window)
+    at = np.searchsorted(owners, undecided)
+    bounds = anchors[at] - lengths[undecided], anchors[at] + beyond[undecided]
     texts = [before[row] + suffixes[row][: beyond[row]] for row in undecided]
-    yield {**ranges(np.searchsorted(owners, undecided), lengths, beyond), "text": texts}
+    yield {**ranges(at, *bounds), "text": texts}
 
 
 def _merged(spans: DataFrame) -> DataFrame:
