@@ -1,5 +1,7 @@
 """Corrections, deliveries and purges leave every table as a fresh load would."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from varve.jobs.nightly import take_delivery
 from varve.jobs.purge import purge_users
 from varve.jobs.yearly import load_dimension_tables
 from varve.operators.cumulative import cumulate_range, cumulate_spread
+from varve.operators.fan_out import FanOut
 from varve.plans import actors, players, tables
 from varve.sources.raw import read_source
 from varve.sources.table import SHARE, Table
@@ -63,7 +66,7 @@ def contents(load: DimensionLoad) -> tuple[list, list]:
 
 def test_a_long_history_is_fanned_out_by_several_tasks(credits):
     activity = actors.activity(credits)
-    spread = cumulate_spread(activity, actors.DIMENSION, 1980, 2021, tasks=4, items_per_share=10)
+    spread = cumulate_spread(activity, actors.DIMENSION, 1980, 2021, FanOut(4), items_per_share=10)
     assert rows_of(spread.drop(SHARE)) == rows_of(
         cumulate_range(activity, actors.DIMENSION, 1980, 2021)
     )
@@ -71,6 +74,31 @@ def test_a_long_history_is_fanned_out_by_several_tasks(credits):
     assert tasks.agg(F.min("count"), F.max("count") > 1).first() == (1, True)
 
 
+@pytest.mark.parametrize("grid", [FanOut(1, 4), FanOut(3, 2)], ids=str)
+def test_lanes_add_tasks_but_no_files(credits, grid):
+    activity = actors.activity(credits)
+    spread = cumulate_spread(activity, actors.DIMENSION, 1980, 2021, grid, items_per_share=10)
+    assert rows_of(spread.drop(SHARE)) == rows_of(
+        cumulate_range(activity, actors.DIMENSION, 1980, 2021)
+    )
+    files = spread.select(actors.DIMENSION.period, F.spark_partition_id()).distinct().collect()
+    assert len({task for _, task in files}) == grid.slices * grid.lanes
+    assert max(Counter(year for year, _ in files).values()) == grid.slices
+
+
+@pytest.mark.parametrize(
+    ("fact_bytes", "periods", "cores", "grid"),
+    [
+        (0, 50, 8, FanOut(1, 1)),
+        (1 << 20, 50, 8, FanOut(1, 8)),
+        (1 << 24, 2, 8, FanOut(4, 2)),
+        (1 << 40, 50, 4000, FanOut(51_200, 1)),
+    ],
+)
+def test_states_are_copied_only_for_cores_that_would_be_idle(fact_bytes, periods, cores, grid):
+    assert FanOut.sized(fact_bytes, periods, cores) == grid
+
+
 def test_a_repair_reaches_the_history_and_spares_other_actors(credits, tmp_path, target_dir):
     is_late = F.col("rating").eqNullSafe(9.0) | F.col("year").eqNullSafe(2020)
     bystander = credits.limit(1).withColumns({"actorid": F.lit("bystander"), "year": F.lit(2019)})

@@ -14,11 +14,6 @@ from varve.sources.table import Table
 
 Progress = Callable[[str, Period], None]
 
-# The bytes of facts, times the periods that they fan out into, that are worth a task of their own
-# while cores are idle, and that a task takes on at most.
-LEAST_TASK_BYTES = 2 << 20
-MOST_TASK_BYTES = 1 << 30
-
 
 def log_progress(table_name: str, period: Period) -> None:
     """The default way to hear that a table has finished a period."""
@@ -35,19 +30,6 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], None]]) -> Non
             running.result()
 
 
-def fan_out_tasks(facts: DataFrame, periods: int) -> int:
-    """The number of tasks for turning ``facts`` into that many snapshots.
-
-    Adaptive execution would size them by the compact state, which is far smaller than its output.
-    """
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    scans = facts._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size())]
-    # Spark gives the greatest long as the size of what it cannot measure.
-    work = periods * sum(size if size < 1 << 62 else MOST_TASK_BYTES for size in sizes)
-    return max(min(work // LEAST_TASK_BYTES, cores), work // MOST_TASK_BYTES, 1)
-
-
 class PeriodLoad(ABC):
     """A table that is filled for a range of periods at once, or one period at a time.
 
@@ -121,7 +103,7 @@ class SnapshotLoad(PeriodLoad):
 
     def backfill(self, first: Period, last: Period) -> None:
         self._check_range(first, last)
-        # Each task fans its entities out into every period. Only the compact state before that
+        # Each task fans its entities out into its periods. Only the compact state before that
         # is ever shuffled, never the snapshots, which grow with the square of the range.
         self.table.replace(self.build(first, last), period_range(first, last), regroup=False)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.periods import is_among, period_range
-from varve.jobs.base import SnapshotLoad, fan_out_tasks
+from varve.jobs.base import SnapshotLoad
 from varve.operators.datelist import DateLists, datelist_range, datelist_step, union_dates
+from varve.operators.fan_out import FanOut, own_periods
 from varve.operators.joins import align
 from varve.plans import tables, traffic
 from varve.sources.table import Table
@@ -95,10 +96,10 @@ class DateListLoad(SnapshotLoad):
         )
 
     def _snapshots(self, lists: DataFrame, days: list[date]) -> DataFrame:
-        # With the keys in their usual order, Spark could take the lists for partitioned already.
-        spread = lists.repartition(fan_out_tasks(lists, len(days)), *reversed(self._layout.keys))
-        snapshots = datelist_range(spread, self._layout, days[0], days[-1])
-        return snapshots.where(is_among(self._layout.as_of, days))
+        layout = self._layout
+        dealt = FanOut.of(lists, len(days)).deal(lists, layout.keys)
+        snapshots = datelist_range(dealt, layout, days[0], days[-1])
+        return own_periods(snapshots, F.unix_date(layout.as_of)).where(is_among(layout.as_of, days))
 
 
 def user_devices_load(

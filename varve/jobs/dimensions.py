@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.jobs.base import SnapshotLoad, fan_out_tasks
+from varve.jobs.base import SnapshotLoad
 from varve.jobs.histories import HistoryLoad
 from varve.operators.cumulative import Dimension, cumulate_at, cumulate_spread, cumulate_step
+from varve.operators.fan_out import FanOut
 from varve.operators.scd import History
 from varve.plans import actors, players, tables
 from varve.sources.table import Table, TableSpec, is_stored
@@ -85,8 +86,8 @@ class DimensionLoad(SnapshotLoad):
         activity, dimension = self._subject.to_activity(facts), self._subject.dimension
         if first == last:
             return cumulate_at(activity, dimension, last)
-        tasks = fan_out_tasks(self._facts, last - first + 1)
-        return cumulate_spread(activity, dimension, first, last, tasks)
+        fan_out = FanOut.of(self._facts, last - first + 1)
+        return cumulate_spread(activity, dimension, first, last, fan_out)
 
 
 def players_load(seasons: DataFrame, target_dir: str, method: str = "stepwise") -> DimensionLoad:

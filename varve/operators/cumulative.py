@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.operators.fan_out import FanOut, own_periods
 from varve.operators.joins import align
 from varve.operators.spans import END, START, clip, per_period, so_far, timeline
 from varve.sources.table import SHARE
@@ -110,34 +111,28 @@ def cumulate_spread(
     dimension: Dimension,
     first: int,
     last: int,
-    tasks: int,
+    fan_out: FanOut,
     items_per_share: int = 10_000,
 ) -> DataFrame:
-    """As ``cumulate_range``, with the work of fanning out histories spread over ``tasks``.
+    """As ``cumulate_range``, with the work of fanning out histories spread over a grid of tasks.
 
     Each entity is shuffled as one row with its whole history, of which every snapshot takes a
-    prefix. A long history is sent to several tasks, each of which makes a ``SHARE`` of its periods.
+    prefix. A long history is sent to further tasks, each of which makes a ``SHARE`` of its periods.
     """
     keys, history = dimension.keys, dimension.history
     counted = replace(dimension, history=None, totals=(*dimension.totals, "_items"))
     spans = cumulate_spans(activity.withColumn("_items", F.size(history)), counted, last)
     own_items = F.collect_list(F.when(F.col(IS_ACTIVE), F.struct(START, history)))
     span = F.struct(*(name for name in spans.columns if name not in (*keys, history)))
-    shares = F.least(F.floor(F.size(history) / items_per_share), F.lit(last - first)) + 1
-    spread = (
-        spans.groupBy(*keys)
-        .agg(
-            F.flatten(F.sort_array(own_items)[history]).alias(history),
-            F.collect_list(span).alias("_spans"),
-        )
-        .withColumn(SHARE, F.explode(F.sequence(F.lit(0), shares - 1)))
-        .repartition(tasks, *keys, SHARE)
-        .select(*keys, SHARE, history, F.inline("_spans"))
+    states = spans.groupBy(*keys).agg(
+        F.flatten(F.sort_array(own_items)[history]).alias(history),
+        F.collect_list(span).alias("_spans"),
     )
-    snapshots = (
-        per_period(clip(spread, first=first), dimension.period)
-        .where(F.pmod(dimension.period, shares) == F.col(SHARE))
-        .withColumn(history, F.slice(history, 1, F.zeroifnull("_items").cast("int")))
+    weight = F.least(F.floor(F.size(history) / items_per_share), F.lit(last - first)) + 1
+    dealt = fan_out.deal(states, keys, weight).select("*", F.inline("_spans")).drop("_spans")
+    periods = per_period(clip(dealt, first=first), dimension.period)
+    snapshots = own_periods(periods, F.col(dimension.period)).withColumn(
+        history, F.slice(history, 1, F.zeroifnull("_items").cast("int"))
     )
     return _with_recency(snapshots, dimension, SHARE)
 
