@@ -131,9 +131,11 @@ def _sort_and_compare(
         )
     )
     buckets = max(ceil(suffixes.count() / bucket_rows), 1)
+    # These only have to split equal suffixes, and as hashes they keep the sampled keys short.
+    ties = F.hash("before"), F.hash(*KEY)
     return scratch.materialize(
         map_batches(
-            suffixes.repartitionByRange(buckets, "suffix", "before", *KEY),
+            suffixes.repartitionByRange(buckets, "suffix", *ties),
             partial(_compare_bucket, window=window, lead=lead),
             f"{ORIGIN_SCHEMA}, start long, end long, text binary",
         )
