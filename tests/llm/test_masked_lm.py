@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, table, words_of
-from tests.support import sample_dir
-from varve.llm.masked_lm import FORMS, Training, fit_masked_model, word_keys
+from tests.support import frame, sample_dir
+from varve.llm.masked_lm import FORMS, Training, commonest_words, fit_masked_model, word_keys
 from varve.llm.queries import pseudo_likelihoods
 from varve.llm.window_network import Shape, WindowNetwork
 from varve.llm.words import Words
@@ -91,6 +91,15 @@ def test_scores_equal_a_sum_word_by_word_wherever_the_counts_are_kept(spark):
         assert (row.pseudo_perplexity is None) == (row.n_tokens == 0)
 
 
+@pytest.mark.parametrize(
+    ("least", "most", "taken"), [(2, 9, 7), (2, 6, 3), (5, 6, 5), (10, 20, 10), (100, 200, 57)]
+)
+def test_the_commonest_words_stay_within_their_bounds_despite_ties(spark, least, most, taken):
+    ranked = list(enumerate([900, 40, 40, 3, 3, 3, 3, *[1] * 50]))
+    counts = frame(spark, "word long, count long", ranked[::-1]).repartition(3)
+    assert commonest_words(counts, least, most).collect() == ranked[:taken]
+
+
 def test_every_sample_document_gets_a_finite_score(spark):
     rows = pseudo_likelihoods(spark, sample_dir("sf0.001")).collect()
     assert len(rows) == 200 and all(-30 < row.mean_log_likelihood < 0 for row in rows)

@@ -35,6 +35,7 @@ UNITS_PER_NAT = 1 << 20
 MINGLED_BYTES = 1 << 20
 LATER_BATCH_FACTOR = 2
 SCORED_WORDS = 2048
+BINS_PER_DOUBLING = 8
 
 IS_CAPITAL = np.isin(np.arange(256), list(ascii_uppercase.encode())).astype(np.uint8)
 ENDING = np.zeros(256, np.uint8)
@@ -47,8 +48,8 @@ ENDING[list(b".!?")] = 3
 class Training:
     """How the model is fitted.
 
-    The ``shared_words`` commonest words are sent to every task, at 16 bytes each. Others are looked
-    up by a join, so that bound changes the cost but not the model.
+    Up to ``shared_words`` of the commonest words are sent to every task, at 16 bytes each. Others
+    are looked up by a join, so that bound changes the cost but not the model.
     """
 
     shape: Shape = Shape()
@@ -155,10 +156,25 @@ def word_keys(words: Words) -> np.ndarray:
     return (words.hashes << 8 | form).view(np.int64)
 
 
+def commonest_words(counts: DataFrame, least: int, most: int) -> DataFrame:
+    """The head of ``counts`` by falling count: ``least`` rows, or more bins as far as ``most``.
+
+    A plain top-k would send ``most`` rows from every partition to one task. Here a histogram of a
+    few hundred bins first finds the lowest count that is needed.
+    """
+    bins = counts.groupBy(F.floor(F.log2("count") * BINS_PER_DOUBLING))
+    floor = taken = 0
+    for _, lowest, words in sorted(bins.agg(F.min("count"), F.count("*")).collect(), reverse=True):
+        if taken >= least and taken + words > most:
+            break
+        floor, taken = lowest, taken + words
+    ranked = counts.where(F.col("count") >= floor).orderBy(F.desc("count"), "word")
+    return ranked.limit(taken if taken <= most else least)
+
+
 def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
     own_words = training.shape.symbols - FORMS
-    commonest = counts.orderBy(F.desc("count"), "word").limit(max(training.shared_words, own_words))
-    top = commonest.toArrow()
+    top = commonest_words(counts, own_words, max(training.shared_words, own_words)).toArrow()
     words, word_counts = top["word"].to_numpy(), top["count"].to_numpy()
 
     symbol_counts = np.zeros(training.shape.symbols, np.int64)
