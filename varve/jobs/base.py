@@ -105,7 +105,7 @@ class SnapshotLoad(PeriodLoad):
         self._check_range(first, last)
         # Each task fans its entities out into its periods. Only the compact state before that
         # is ever shuffled, never the snapshots, which grow with the square of the range.
-        self.table.replace(self.build(first, last), period_range(first, last), regroup=False)
+        self.table.replace(self._to_store(first, last), period_range(first, last), regroup=False)
 
     def prepare(self, period: Period) -> None:
         """Store the one state from which ``period`` can be loaded, unless it is the origin."""
@@ -135,6 +135,10 @@ class SnapshotLoad(PeriodLoad):
             for period in period_range(shift(start, 1), end):
                 self._step(period)
 
+    def _to_store(self, first: Period, last: Period) -> DataFrame:
+        """As ``build``, with any further column that saves the write a shuffle."""
+        return self.build(first, last)
+
     def _step(self, period: Period) -> None:
         """Only the origin starts from nothing: elsewhere that would lose all history."""
         previous = self.table.read([] if period == self.origin else [shift(period, -1)])

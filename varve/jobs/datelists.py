@@ -12,7 +12,7 @@ from varve.operators.datelist import DateLists, datelist_range, datelist_step, u
 from varve.operators.fan_out import FanOut, own_periods
 from varve.operators.joins import align
 from varve.plans import tables, traffic
-from varve.sources.table import Table
+from varve.sources.table import SHARE, Table
 from varve.sources.workspace import Scratch, materialize
 
 
@@ -39,10 +39,7 @@ class DateListLoad(SnapshotLoad):
         self._to_lists = to_lists
 
     def build(self, first: date, last: date) -> DataFrame:
-        lists = self._to_lists(self._hits, self.origin, last)
-        if first == last:
-            return lists.withColumn(self._layout.as_of, F.lit(last))
-        return self._snapshots(lists, period_range(first, last))
+        return self._to_store(first, last).drop(SHARE)
 
     def advance(self, previous: DataFrame, period: date) -> DataFrame:
         active = self._to_lists(self._hits, period, period)
@@ -72,6 +69,12 @@ class DateListLoad(SnapshotLoad):
         (changed_from,) = latest.join(keys, keys.columns, "left_semi").agg(first_day).first()
         self._rewrite(latest.join(keys, keys.columns, "left_anti"), changed_from)
 
+    def _to_store(self, first: date, last: date) -> DataFrame:
+        lists = self._to_lists(self._hits, self.origin, last)
+        if first == last:
+            return lists.withColumn(self._layout.as_of, F.lit(last))
+        return self._snapshots(lists, period_range(first, last))
+
     def _rewrite(self, lists: DataFrame, first: date | None) -> None:
         """Cut the stored snapshots from the day ``first`` on anew, from the complete ``lists``."""
         if first is None:
