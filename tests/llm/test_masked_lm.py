@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, table, words_of
 from tests.support import frame, sample_dir
+from varve.llm import masked_lm
 from varve.llm.masked_lm import FORMS, Training, commonest_words, fit_masked_model, word_keys
 from varve.llm.queries import pseudo_likelihoods
 from varve.llm.window_network import Shape, WindowNetwork
@@ -91,6 +92,26 @@ def test_scores_equal_a_sum_word_by_word_wherever_the_counts_are_kept(spark):
         assert (row.pseudo_perplexity is None) == (row.n_tokens == 0)
 
 
+def test_rare_words_leave_a_task_in_packed_runs_and_keep_their_scores(spark, monkeypatch):
+    draw = random.Random(0)
+    texts = [" ".join(f"word{draw.randrange(4000)}" for _ in range(300)) for _ in range(40)]
+    docs = documents(spark, texts)
+    packed = fit_masked_model(docs, replace(SMALL, shared_words=100))
+    all_shared = replace(packed, lexicon=fit_masked_model(docs, replace(SMALL, epochs=0)).lexicon)
+    expected = sorted(all_shared.score(docs).collect())
+    emitted, map_batches = [], masked_lm.map_batches
+
+    def counting(*arguments):
+        rows = map_batches(*arguments)
+        emitted.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(masked_lm, "map_batches", counting)
+    monkeypatch.setattr(masked_lm, "BUCKET_WORDS", 2000, raising=False)
+    assert sorted(packed.score(docs).collect()) == expected
+    assert 0 < sum(emitted) < 100
+
+
 @pytest.mark.parametrize(
     ("least", "most", "taken"), [(2, 9, 7), (2, 6, 3), (5, 6, 5), (10, 20, 10), (100, 200, 57)]
 )

@@ -9,11 +9,15 @@ vocabulary is therefore open: all words are counted, and the counts stay in a di
 
 Training reads every word once per epoch. In each of a few passes, every task trains a copy of the
 network on its part of the documents, and Spark averages the copies.
+
+The larger a corpus, the greater its share of rare words, whose counts no task has at hand. So texts
+are scored in blocks, and a block fetches the counts of its distinct rare words in packed runs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 from math import ceil
 from string import ascii_uppercase, digits, punctuation
 
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.tasks import Batches, Columns, keyed_texts, map_batches, text_slices
 from varve.llm.window_network import Adam, Shape, WindowNetwork
-from varve.llm.words import Words
+from varve.llm.words import Words, offsets_of
 from varve.sources.workspace import materialize
 
 FORMS = 256
@@ -36,6 +40,16 @@ MINGLED_BYTES = 1 << 20
 LATER_BATCH_FACTOR = 2
 SCORED_WORDS = 2048
 BINS_PER_DOUBLING = 8
+BLOCK_USES = 1 << 18
+BLOCK_TEXTS = 1 << 15
+BUCKET_WORDS = 1 << 20
+
+# The arrays have an entry per text. ``words`` packs the block's distinct rare words, ascending, and
+# ``uses`` the place among them of every rare word in reading order.
+BLOCK_COLUMNS = """
+    doc_id array<long>, n_tokens array<long>, units array<long>, n_rare array<long>,
+    n_words long, words binary, uses binary
+"""
 
 IS_CAPITAL = np.isin(np.arange(256), list(ascii_uppercase.encode())).astype(np.uint8)
 ENDING = np.zeros(256, np.uint8)
@@ -49,7 +63,7 @@ class Training:
     """How the model is fitted.
 
     Up to ``shared_words`` of the commonest words are sent to every task, at 16 bytes each. Others
-    are looked up by a join, so that bound changes the cost but not the model.
+    are fetched by a shuffle, so that bound changes the cost but not the model.
     """
 
     shape: Shape = Shape()
@@ -101,25 +115,19 @@ class MaskedLanguageModel:
         word that the corpus lacks counts as seen once. Repeated rows and null ids are scored like
         any other, other columns are left out, and no rows give no rows.
         """
-        terms = map_batches(
-            keyed_texts(docs),
-            partial(_score, network=self.network, lexicon=self.lexicon),
-            "doc_id long, variant long, word long, n_tokens long, units long",
-        )
-        # A term without units is one use of a rare word. No such word can be a hot key.
-        of_count = F.rint(F.log("count") * UNITS_PER_NAT).cast("long")
-        copies = F.count("units")
+        texts = keyed_texts(docs).select("doc_id", "text")
+        score = partial(_score_blocks, network=self.network, lexicon=self.lexicon)
+        scored = map_batches(texts, score, BLOCK_COLUMNS)
+        blocks = materialize(scored.withColumn("block", F.monotonically_increasing_id()))
         totals = (
-            terms.join(self.counts.where(F.col("count") > 1), "word", "left")
-            .groupBy("doc_id", "variant")
-            .agg(
-                copies.alias("copies"),
-                F.max("n_tokens").alias("n_tokens"),
-                (F.sum(F.coalesce("units", of_count)) / copies / UNITS_PER_NAT).alias("total"),
-            )
+            blocks.drop("n_words", "words")
+            .groupBy("block")
+            .cogroup(self._rare_counts(blocks).groupBy("block"))
+            .applyInArrow(_add_rare_counts, "doc_id long, n_tokens long, units long")
+            .withColumn("total", F.col("units") / UNITS_PER_NAT)
         )
         mean = F.try_divide("total", "n_tokens")
-        return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        return totals.select(
             "doc_id",
             "n_tokens",
             F.col("total").alias("log_likelihood"),
@@ -127,6 +135,23 @@ class MaskedLanguageModel:
             F.exp(-mean).alias("pseudo_perplexity"),
         )
 
+    def _rare_counts(self, blocks: DataFrame) -> DataFrame:
+        """Per ``block`` and ``bucket`` of the vocabulary, its rare words' packed ``units``."""
+        (wanted,) = blocks.agg(F.zeroifnull(F.sum("n_words"))).first()
+        buckets = 1 + (wanted + self.counts.count()) // BUCKET_WORDS
+        runs = map_batches(
+            blocks.select("block", "words"),
+            partial(_cut_into_runs, buckets=buckets),
+            "block long, bucket long, words binary",
+        )
+        bucket = F.shiftright(F.shiftright("word", 32) * buckets, 32)
+        repeated = self.counts.where(F.col("count") > 1).withColumn("bucket", bucket)
+        return (
+            runs.groupBy("bucket")
+            .cogroup(repeated.groupBy("bucket"))
+            .applyInArrow(_look_up_runs, "block long, bucket long, units binary")
+        )
+
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedLanguageModel:
     """Count and learn from every word in the ``text`` of ``docs``. Null counts as empty."""
@@ -226,11 +251,17 @@ def _train(
         yield {"at": np.arange(size), "weight": own.weights, "words": np.full(size, seen)}
 
 
-def _score(batches: Batches, network: WindowNetwork, lexicon: Broadcast) -> Iterator[Columns]:
-    """Per text, its log-likelihood but for the counts of its rare words; then those words."""
+def _count_units(counts: np.ndarray) -> np.ndarray:
+    """The logarithms of ``counts`` in units, and then a 0 for rank -1 to pick."""
+    return np.append(np.rint(np.log(counts) * UNITS_PER_NAT).astype(np.int64), 0)
+
+
+def _score(
+    batches: Batches, network: WindowNetwork, lexicon: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Per text, its log-likelihood but for the counts of its rare words; and those words."""
     known: Lexicon = lexicon.value
-    # Rank -1 picks the appended 0.
-    count_units = np.append(np.rint(np.log(known.counts) * UNITS_PER_NAT).astype(np.int64), 0)
+    count_units = _count_units(known.counts)
     count_units[: network.shape.symbols - FORMS] = 0
     form_sizes = np.log(known.symbol_counts + 1)
     form_sizes[FORMS:] = 0
@@ -244,19 +275,64 @@ def _score(batches: Batches, network: WindowNetwork, lexicon: Broadcast) -> Iter
         for part, example in zip(parts, _examples(words, symbols, parts, network.shape)):
             logs[part] = network.log_probabilities(*example)
         units = np.rint((logs - form_sizes[symbols]) * UNITS_PER_NAT).astype(np.int64)
-        yield {
+        is_rare = ranks < 0
+        totals = {
             "doc_id": rows["doc_id"],
-            "variant": rows["variant"],
-            # Joins to nothing that is used, and spreads these rows over the tasks.
-            "word": rows["doc_id"].fill_null(0).to_numpy() ^ rows["variant"].to_numpy(),
             "n_tokens": words.counts,
             "units": words.totals(units + count_units[ranks]),
+            "n_rare": words.totals(is_rare),
         }
-        owners = words.owners[ranks < 0]
-        yield {
-            "doc_id": rows["doc_id"].take(owners),
-            "variant": rows["variant"].take(owners),
-            "word": keys[ranks < 0],
-            "n_tokens": pa.nulls(len(owners), pa.int64()),
-            "units": pa.nulls(len(owners), pa.int64()),
-        }
+        yield pa.record_batch(totals), keys[is_rare]
+
+
+def _score_blocks(
+    batches: Batches, network: WindowNetwork, lexicon: Broadcast
+) -> Iterator[Columns]:
+    held, texts, uses = [], 0, 0
+    for totals, rare in _score(batches, network, lexicon):
+        held.append((totals, rare))
+        texts, uses = texts + len(totals), uses + len(rare)
+        if texts >= BLOCK_TEXTS or uses >= BLOCK_USES:
+            yield _block(*zip(*held))
+            held, texts, uses = [], 0, 0
+    if held:
+        yield _block(*zip(*held))
+
+
+def _block(totals: Sequence[pa.RecordBatch], rare: Sequence[np.ndarray]) -> Columns:
+    words, uses = np.unique(np.concatenate(rare), return_inverse=True)
+    row = pa.concat_batches(totals).to_pydict() | {
+        "n_words": len(words),
+        "words": words.tobytes(),
+        "uses": uses.astype(np.int32).tobytes(),
+    }
+    return {name: [value] for name, value in row.items()}
+
+
+def _cut_into_runs(batches: Batches, buckets: int) -> Iterator[Columns]:
+    """A bucket is a range of hashes, so its words are one run of a block's ascending ones."""
+    for batch in batches:
+        for block, packed in zip(batch["block"], batch["words"]):
+            words = np.frombuffer(packed.as_py(), np.int64)
+            present, starts = np.unique((words >> 32) * buckets >> 32, return_index=True)
+            runs = [run.tobytes() for run in np.split(words, starts)[1:]]
+            yield {"block": [block.as_py()] * len(runs), "bucket": present, "words": runs}
+
+
+def _look_up_runs(runs: pa.Table, counts: pa.Table) -> pa.Table:
+    packed = runs["words"].to_pylist()
+    words = np.frombuffer(b"".join(packed), np.int64)
+    ranks = pd.Index(counts["word"].to_numpy()).get_indexer(words)
+    units = _count_units(counts["count"].to_numpy())[ranks].tobytes()
+    bounds = offsets_of([len(run) for run in packed]).tolist()
+    answers = pa.array([units[start:end] for start, end in pairwise(bounds)], pa.binary())
+    return runs.select(["block", "bucket"]).append_column("units", answers)
+
+
+def _add_rare_counts(block: pa.Table, answers: pa.Table) -> pa.Table:
+    (row,) = block.to_pylist()
+    of_word = np.frombuffer(b"".join(answers.sort_by("bucket")["units"].to_pylist()), np.int64)
+    so_far = offsets_of(of_word[np.frombuffer(row["uses"], np.int32)])
+    row["units"] = np.diff(so_far[offsets_of(row["n_rare"])]) + row["units"]
+    names = "doc_id", "n_tokens", "units"
+    return pa.table({name: pa.array(row[name], pa.int64()) for name in names})

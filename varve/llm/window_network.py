@@ -99,9 +99,10 @@ class WindowNetwork:
         np.dot(run.inputs.T, at_hidden, out=slope.to_hidden)
 
         at_inputs = np.dot(at_hidden, self.to_hidden.T, out=run.inputs)
-        cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape)
-        used = cells.take(neighbours.ravel(), axis=0)
-        np.add.at(slope.embeddings.ravel(), used.ravel(), at_inputs.ravel())
+        # Read as complex numbers, the cells are added two at a time.
+        sums = slope.embeddings.view(np.float32 if self.shape.embedding % 2 else np.complex64)
+        used = np.arange(sums.size).reshape(sums.shape).take(neighbours.ravel(), axis=0)
+        np.add.at(sums.ravel(), used.ravel(), at_inputs.view(sums.dtype).ravel())
         return slope.weights / len(symbols)
 
     def by_group(self, symbols: np.ndarray) -> np.ndarray:
