@@ -5,14 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from varve.sources.table import SHARE
 
-# The bytes of facts, times the periods that they fan out into, that are worth a task of their own
-# while cores are idle, and that a task takes on at most.
+# The unpacked bytes of facts, times the periods that they fan out into, that are worth a task of
+# their own while cores are idle, and that a task takes on at most.
 LEAST_TASK_BYTES = 2 << 20
 MOST_TASK_BYTES = 1 << 30
 MOST_LANES = 8
+# What a row takes while it is sorted, besides its texts: for itself, per column and per array item.
+ROW_BYTES, COLUMN_BYTES, ITEM_BYTES = 64, 8, 32
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,9 @@ class FanOut:
         """The grid for turning ``facts`` into that many snapshots.
 
         Adaptive execution would size tasks by the compact state, which is far below their output.
+        The size of compressed files says as little, so ``facts`` are read once to measure them.
         """
-        scans = facts._jdf.queryExecution().optimizedPlan().collectLeaves()
-        sizes = [int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size())]
-        # Spark gives the greatest long as the size of what it cannot measure.
-        fact_bytes = sum(size if size < 1 << 62 else MOST_TASK_BYTES for size in sizes)
+        (fact_bytes,) = facts.agg(F.zeroifnull(F.sum(_unpacked_bytes(facts)))).first()
         return cls.sized(fact_bytes, periods, facts.sparkSession.sparkContext.defaultParallelism)
 
     @classmethod
@@ -62,3 +63,14 @@ def own_periods(snapshots: DataFrame, period_number: Column) -> DataFrame:
     """Of the snapshots expanded from dealt states, those that fall to the lane that made them."""
     is_own = F.pmod(period_number, F.col("_lanes")) == F.col("_lane")
     return snapshots.where(is_own).drop("_lane", "_lanes")
+
+
+def _unpacked_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of ``rows`` takes."""
+    size = F.lit(ROW_BYTES + COLUMN_BYTES * len(rows.columns))
+    for column in rows.schema:
+        if isinstance(column.dataType, StringType):
+            size += F.zeroifnull(F.octet_length(column.name))
+        elif isinstance(column.dataType, ArrayType):
+            size += F.zeroifnull(F.array_size(column.name)) * ITEM_BYTES
+    return size
