@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import write_sources
 from varve.jobs.dimensions import players_load
+from varve.jobs.yearly import load_players
 from varve.operators import fan_out
 from varve.sources.raw import read_source
 
@@ -29,3 +30,9 @@ def test_a_backfill_sizes_its_tasks_by_unpacked_rows(spark, careers_dir, target_
     load.backfill(1996, 1998)
     assert load.table.read().count() == 1500
     assert most_text_per_task(load.table.read()) < 2 << 20
+
+
+@pytest.mark.parametrize("method", ["backfill", "stepwise"])
+def test_either_method_fills_the_players_in_small_tasks(spark, careers_dir, target_dir, method):
+    players = load_players(spark, careers_dir, target_dir, method, 1998).read()
+    assert most_text_per_task(players) < 2 << 20
