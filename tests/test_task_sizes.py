@@ -36,3 +36,7 @@ def test_a_backfill_sizes_its_tasks_by_unpacked_rows(spark, careers_dir, target_
 def test_either_method_fills_the_players_in_small_tasks(spark, careers_dir, target_dir, method):
     players = load_players(spark, careers_dir, target_dir, method, 1998).read()
     assert most_text_per_task(players) < 2 << 20
+
+
+def test_large_states_are_divided_among_the_tasks_rather_than_read_by_each():
+    assert fan_out.FanOut.sized(64 << 20, 26, 12) == fan_out.FanOut(12, 1)

@@ -14,6 +14,8 @@ from varve.sources.table import SHARE
 LEAST_TASK_BYTES = 2 << 20
 MOST_TASK_BYTES = 1 << 30
 MOST_LANES = 8
+# The unpacked bytes of facts that are worth files of their own, rather than copies for more lanes.
+SLICE_BYTES = 4 << 20
 # What a row takes while it is sorted, besides its texts: for itself, per column and per array item.
 ROW_BYTES, COLUMN_BYTES, ITEM_BYTES = 64, 8, 32
 
@@ -44,7 +46,8 @@ class FanOut:
         work = fact_bytes * periods
         needed = max(work // MOST_TASK_BYTES, 1)
         tasks = max(min(work // LEAST_TASK_BYTES, cores), needed)
-        lanes = min(tasks // needed, periods, MOST_LANES)
+        slices = min(max(fact_bytes // SLICE_BYTES, needed), tasks)
+        lanes = min(tasks // slices, periods, MOST_LANES)
         return cls(tasks // lanes, lanes)
 
     def deal(self, states: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
