@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import write_sources
 from varve.jobs.dimensions import players_load
-from varve.jobs.yearly import load_players
+from varve.jobs.yearly import load_dimension_tables, load_players
 from varve.operators import fan_out
 from varve.sources.raw import read_source
 
@@ -40,3 +40,8 @@ def test_either_method_fills_the_players_in_small_tasks(spark, careers_dir, targ
 
 def test_large_states_are_divided_among_the_tasks_rather_than_read_by_each():
     assert fan_out.FanOut.sized(64 << 20, 26, 12) == fan_out.FanOut(12, 1)
+
+
+def test_the_first_yearly_run_gives_no_task_all_players(spark, careers_dir, target_dir):
+    load_dimension_tables(spark, careers_dir, target_dir, 1998, method="stepwise")
+    assert most_text_per_task(spark.read.parquet(f"{target_dir}/players")) < 2 << 20
