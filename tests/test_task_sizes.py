@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import write_sources
-from varve.jobs.dimensions import players_load
+from tests.support import physical_plan, rows_of, source_frame, write_sources
+from varve.jobs.dimensions import actors_load, players_load
 from varve.jobs.yearly import load_dimension_tables, load_players
 from varve.operators import fan_out
+from varve.sources import table
 from varve.sources.raw import read_source
 
 
@@ -45,3 +46,41 @@ def test_large_states_are_divided_among_the_tasks_rather_than_read_by_each():
 def test_the_first_yearly_run_gives_no_task_all_players(spark, careers_dir, target_dir):
     load_dimension_tables(spark, careers_dir, target_dir, 1998, method="stepwise")
     assert most_text_per_task(spark.read.parquet(f"{target_dir}/players")) < 2 << 20
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The lines of the plan of every write to a table, from the last step to the first."""
+    plans, write = [], table.Table._write
+
+    def recording(stored, rows):
+        plans.append(physical_plan(rows).splitlines())
+        write(stored, rows)
+
+    monkeypatch.setattr(table.Table, "_write", recording)
+    return plans
+
+
+@pytest.fixture
+def no_table_is_small(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize(("most_keys", "join"), [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_repair_shuffles_stored_rows_only_for_too_many_keys(
+    spark, target_dir, written_plans, no_table_is_small, monkeypatch, most_keys, join
+):
+    def credits(*years):
+        rows = [{"actorid": actor, "year": year} for actor, year in years]
+        return source_frame(spark, "actor_films", rows)
+
+    monkeypatch.setattr(table, "MOST_BROADCAST_KEYS", most_keys, raising=False)
+    on_time, late = credits(("a", 2019), ("b", 2019)), credits(("a", 2021), ("c", 2020))
+    actors_load(on_time, target_dir).backfill(2019, 2021)
+    load = actors_load(on_time.union(late), target_dir)
+    load.repair(late)
+    assert rows_of(load.table.read()) == rows_of(load.build(2019, 2021).drop(table.SHARE))
+    (kept_rows,) = (line for line in written_plans[-1] if "LeftAnti" in line)
+    assert join in kept_rows

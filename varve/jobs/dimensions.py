@@ -13,6 +13,7 @@ from varve.operators.fan_out import FanOut
 from varve.operators.scd import History
 from varve.plans import actors, players, tables
 from varve.sources.table import Table, TableSpec, is_stored
+from varve.sources.workspace import Scratch
 
 # The two sets of rules for the player dimension. Their rows must not be mixed in one table.
 PLAYER_METHODS = {"stepwise": players.stepwise_activity, "backfill": players.backfill_activity}
@@ -46,7 +47,7 @@ class DimensionLoad(SnapshotLoad):
         self._subject = subject
 
     def build(self, first: int, last: int) -> DataFrame:
-        return self._snapshots(self._facts, first, last)
+        return self._snapshots(self._facts, self._subject.to_activity(self._facts), first, last)
 
     def advance(self, previous: DataFrame, period: int) -> DataFrame:
         subject = self._subject
@@ -77,16 +78,21 @@ class DimensionLoad(SnapshotLoad):
             return
         affected = late.groupBy(keys).agg(F.min(period).alias("stale_from"))
         facts = self._facts.join(affected, keys, "left_semi")
-        rebuilt = self._snapshots(facts, max(first, stored[0]), stored[-1])
-        is_stale = period.isin(stored) & (period >= F.col("stale_from"))
-        self.table.upsert(rebuilt.join(affected, keys).where(is_stale))
+        with Scratch(self.table.spark) as scratch:
+            activity = scratch.materialize(self._subject.to_activity(facts).join(affected, keys))
+            start = F.min(F.greatest(period, "stale_from")).alias(dimension.period)
+            starts = activity.where(period <= stored[-1]).groupBy(keys).agg(start)
+            periods = max(first, stored[0]), stored[-1]
+            rebuilt = self._snapshots(facts, activity.drop("stale_from"), *periods)
+            self.table.upsert_from(rebuilt, starts)
         self._corrected(first)
 
-    def _snapshots(self, facts: DataFrame, first: int, last: int) -> DataFrame:
-        activity, dimension = self._subject.to_activity(facts), self._subject.dimension
+    def _snapshots(self, facts: DataFrame, activity: DataFrame, first: int, last: int) -> DataFrame:
+        """The snapshots of ``activity``, in tasks that are sized by the ``facts`` behind it."""
+        dimension = self._subject.dimension
         if first == last:
             return cumulate_at(activity, dimension, last)
-        fan_out = FanOut.of(self._facts, last - first + 1)
+        fan_out = FanOut.of(facts, last - first + 1)
         return cumulate_spread(activity, dimension, first, last, fan_out)
 
 

@@ -35,6 +35,8 @@ ACTORS = TableSpec(
     partition="year",
     key=("actorid", "year"),
     labels={"quality_class": CLASS_LABELS},
+    # Every year repeats all earlier titles, so this table is mostly text.
+    compression="zstd",
 )
 
 # Type-2 histories: a full version per as-of period.

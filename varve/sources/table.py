@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,10 +26,14 @@ from varve.errors import ConstraintViolation, MethodConflict, MissingPeriod, Sch
 from varve.functions.keys import all_present, same_key
 from varve.functions.periods import Period, is_among, parse_period
 from varve.sources.files import Location, PeriodLog
-from varve.sources.workspace import Scratch
+from varve.sources.workspace import Scratch, splitting_files
 
 _DEFINITION_FILE = "_table.json"
 _REFUSAL = "refused row: "
+# Up to this many entities of a correction, at some 50 bytes each, are sent to every executor.
+MOST_BROADCAST_KEYS = 2_000_000
+# A task sorts the rows that it rewrites, and they take many times the bytes of their files.
+REWRITE_SPLIT_BYTES = 32 << 20
 # Rows to write may have this further column, if it is the same for rows with one key. Rows that
 # are partitioned by it and by part of the key are checked without another shuffle.
 SHARE = "_share"
@@ -48,6 +52,7 @@ class TableSpec:
         null_keys: whether key columns may be null, in which case nulls equal each other.
         labels: the values allowed in each column that holds a class.
         order_by: columns by which rows are written, ascending with nulls last.
+        compression: the codec of the files, if it is not the session's.
     """
 
     name: str
@@ -58,6 +63,7 @@ class TableSpec:
     null_keys: bool = False
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     order_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def identity(self) -> list[str]:
@@ -181,6 +187,26 @@ class Table:
             merged = self._checked(incoming, touched).unionByName(self._with_partition(others))
             self._commit(merged, touched, atomic=True)
 
+    def upsert_from(self, rows: DataFrame, starts: DataFrame) -> None:
+        """As ``upsert``, for entities whose rows change in every finished partition from one on.
+
+        ``starts`` has the key of each such entity's first row to replace; others of ``rows`` are
+        ignored. Only those keys are moved, not the rows, unless they are too many to broadcast.
+        """
+        partition, *entity = self.spec.identity
+        first, entities = starts.agg(F.min(partition), F.count("*")).first()
+        touched = [value for value in self.partitions() if entities and value >= first]
+        if not touched:
+            return
+        starts = (F.broadcast(starts) if entities <= MOST_BROADCAST_KEYS else starts).alias("start")
+        is_due = F.col(f"row.{partition}") >= F.col(f"start.{partition}")
+        matches = [*(F.col(f"row.{name}") == F.col(f"start.{name}") for name in entity), is_due]
+        incoming = rows.where(is_among(partition, touched)).alias("row")
+        incoming = self._checked(incoming.join(starts, matches, "left_semi"), touched)
+        others = self.read(touched).alias("row").join(starts, matches, "left_anti")
+        with splitting_files(self.spark, REWRITE_SPLIT_BYTES):
+            self._commit(incoming.unionByName(others), touched, atomic=True)
+
     def partition_path(self, partition: Period) -> str:
         """The folder of one partition, for readers outside this library."""
         return f"{self.folder.path}/{self.spec.partition}={partition}"
@@ -263,7 +289,7 @@ class Table:
         copies = Scratch(self.spark, parent=f"{self.folder.path}/_undo")
         undo = _Undo(sorted(partitions), sorted(at_stake), copies.folder.rpartition("/")[2])
         old_rows = self._with_partition(self.read(at_stake))
-        old_rows.write.partitionBy(self.spec.partition).parquet(copies.folder)
+        self._writer(old_rows).parquet(copies.folder)
         for value in at_stake:
             Location(self.spark, f"{copies.folder}/{self.spec.partition}={value}").make_folder()
         self._marker.create_text(str(undo))
@@ -327,15 +353,19 @@ class Table:
         spec = self.spec
         if spec.order_by:
             rows = rows.orderBy(spec.partition, *map(F.asc_nulls_last, spec.order_by))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         try:
-            writer.partitionBy(spec.partition).parquet(self.folder.path)
+            writer.parquet(self.folder.path)
         except (PySparkException, Py4JJavaError) as error:
             refusal = re.search(f"{_REFUSAL}(.*}})", str(error))
             if refusal:
                 raise ConstraintViolation(f"{spec.name}: {refusal[1]}") from error
             raise
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer, codec = rows.write.partitionBy(self.spec.partition), self.spec.compression
+        return writer.option("compression", codec) if codec else writer
+
     def _location(self, partition: Period) -> Location:
         return Location(self.spark, self.partition_path(partition))
 

@@ -14,6 +14,7 @@ from varve.errors import LoadError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,6 +94,20 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
+@contextmanager
+def splitting_files(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Have each task of the jobs in the block read at most ``most_bytes`` of files."""
+    # Of several threads, only one that lowered the setting raises it again.
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if usual > most_bytes:
+        spark.conf.set(SPLIT_SETTING, most_bytes)
+    try:
+        yield
+    finally:
+        if usual > most_bytes:
+            spark.conf.set(SPLIT_SETTING, usual)
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     with releasing_shuffles(frame.sparkSession):
         frame.write.parquet(path)
