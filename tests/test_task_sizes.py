@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows_of, source_frame, write_sources
+from tests.support import frame, hit, jan, physical_plan, rows_of, source_frame, write_sources
+from varve.errors import ConstraintViolation
+from varve.jobs.datelists import DateListLoad
 from varve.jobs.dimensions import actors_load, players_load
+from varve.jobs.nightly import take_delivery
 from varve.jobs.yearly import load_dimension_tables, load_players
 from varve.operators import fan_out
+from varve.plans import tables, traffic
 from varve.sources import table
 from varve.sources.raw import read_source
 
@@ -84,3 +88,27 @@ def test_a_repair_shuffles_stored_rows_only_for_too_many_keys(
     assert rows_of(load.table.read()) == rows_of(load.build(2019, 2021).drop(table.SHARE))
     (kept_rows,) = (line for line in written_plans[-1] if "LeftAnti" in line)
     assert join in kept_rows
+
+
+def windows_after_fan_out(plans: list[list[str]]) -> list[int]:
+    """For each write that fans lists out into days, the windows that run over all those rows."""
+    texts = ("\n".join(plan) for plan in plans)
+    return [text[: text.index("Generate")].count("Window") for text in texts if "Generate" in text]
+
+
+def test_deliveries_sort_lists_by_key_and_not_their_snapshots(spark, target_dir, written_plans):
+    devices = source_frame(spark, "devices", [(1, "A")])
+    for arrived in hit(1, "a", jan(2)), hit(1, "a", jan(1), days_late=3):
+        take_delivery(source_frame(spark, "web_events", [arrived]), devices, target_dir, jan(3))
+    assert windows_after_fan_out(written_plans) == [0] * 4
+
+
+@pytest.mark.parametrize(("host", "problem"), [("a", "repeated key"), (None, "null key")])
+def test_bad_keys_among_the_lists_are_refused(spark, target_dir, host, problem):
+    schema = "host string, user_id decimal(38,0), host_activity_datelist array<date>"
+    lists = frame(spark, schema, [("a", 1, [jan(1)]), (host, 1, [jan(3)])])
+    stored = table.Table(spark, target_dir, tables.HOSTS_CUMULATED)
+    load = DateListLoad(stored, traffic.HOST_LISTS, lists, lambda *_: lists, jan(1))
+    with pytest.raises(ConstraintViolation, match=problem):
+        load.backfill(jan(1), jan(3))
+    assert not stored.partitions()

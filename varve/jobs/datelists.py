@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.periods import is_among, period_range
@@ -12,7 +12,7 @@ from varve.operators.datelist import DateLists, datelist_range, datelist_step, u
 from varve.operators.fan_out import FanOut, own_periods
 from varve.operators.joins import align
 from varve.plans import tables, traffic
-from varve.sources.table import SHARE, Table
+from varve.sources.table import COPY, SHARE, Table
 from varve.sources.workspace import Scratch, materialize
 
 
@@ -39,7 +39,21 @@ class DateListLoad(SnapshotLoad):
         self._to_lists = to_lists
 
     def build(self, first: date, last: date) -> DataFrame:
-        return self._to_store(first, last).drop(SHARE)
+        lists = self._to_lists(self._hits, self.origin, last)
+        if first == last:
+            return lists.withColumn(self._layout.as_of, F.lit(last))
+        return self._snapshots(lists, period_range(first, last)).drop(SHARE, COPY)
+
+    def backfill(self, first: date, last: date) -> None:
+        if first == last:
+            super().backfill(first, last)
+            return
+        self._check_range(first, last)
+        days = period_range(first, last)
+        with Scratch(self.table.spark) as scratch:
+            # The lists are read twice: to size the tasks, and to fan them out.
+            lists = scratch.materialize(self._to_lists(self._hits, self.origin, last))
+            self.table.replace(self._snapshots(lists, days), days, regroup=False)
 
     def advance(self, previous: DataFrame, period: date) -> DataFrame:
         active = self._to_lists(self._hits, period, period)
@@ -69,12 +83,6 @@ class DateListLoad(SnapshotLoad):
         (changed_from,) = latest.join(keys, keys.columns, "left_semi").agg(first_day).first()
         self._rewrite(latest.join(keys, keys.columns, "left_anti"), changed_from)
 
-    def _to_store(self, first: date, last: date) -> DataFrame:
-        lists = self._to_lists(self._hits, self.origin, last)
-        if first == last:
-            return lists.withColumn(self._layout.as_of, F.lit(last))
-        return self._snapshots(lists, period_range(first, last))
-
     def _rewrite(self, lists: DataFrame, first: date | None) -> None:
         """Cut the stored snapshots from the day ``first`` on anew, from the complete ``lists``."""
         if first is None:
@@ -101,7 +109,9 @@ class DateListLoad(SnapshotLoad):
     def _snapshots(self, lists: DataFrame, days: list[date]) -> DataFrame:
         layout = self._layout
         dealt = FanOut.of(lists, len(days)).deal(lists, layout.keys)
-        snapshots = datelist_range(dealt, layout, days[0], days[-1])
+        # A list gives one row per day, so a key repeats in a snapshot only if its list does.
+        copy = F.row_number().over(Window.partitionBy(*layout.keys, SHARE).orderBy(layout.dates))
+        snapshots = datelist_range(dealt.withColumn(COPY, copy), layout, days[0], days[-1])
         return own_periods(snapshots, F.unix_date(layout.as_of)).where(is_among(layout.as_of, days))
 
 

@@ -66,7 +66,7 @@ def _file(delivery: DataFrame, filed: Table) -> int:
     checksum = int(rows.agg(total).first()[0] or 0) % (1 << 62)
     if checksum not in filed.partitions():
         stamped = rows.withColumn("delivery", F.lit(checksum).cast("bigint"))
-        filed.replace(stamped.sortWithinPartitions("delivery", "day", "host"), [checksum])
+        filed.replace(stamped.sortWithinPartitions("delivery", "day"), [checksum])
     return checksum
 
 

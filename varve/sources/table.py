@@ -37,6 +37,9 @@ REWRITE_SPLIT_BYTES = 32 << 20
 # Rows to write may have this further column, if it is the same for rows with one key. Rows that
 # are partitioned by it and by part of the key are checked without another shuffle.
 SHARE = "_share"
+# Rows that were each expanded into distinct partitions may bring their number among the rows with
+# their key, counted before the expansion. The far more rows after it are then not sorted by key.
+COPY = "_copy"
 
 
 @dataclass(frozen=True)
@@ -252,24 +255,24 @@ class Table:
         if offered != self.schema.simpleString():
             raise SchemaMismatch(f"{spec.name} cannot take {offered}")
         share = [SHARE] if SHARE in rows.columns else []
-        rows = self._with_partition(rows.select(*self.schema.names, *share))
+        if COPY in rows.columns:
+            rows = self._with_partition(rows.select(*self.schema.names, COPY))
+        else:
+            copies = Window.partitionBy(*spec.identity, *share).orderBy(spec.partition)
+            rows = self._with_partition(rows.select(*self.schema.names, *share))
+            rows = rows.withColumn(COPY, F.row_number().over(copies) if spec.key else F.lit(1))
 
-        copies = Window.partitionBy(*spec.identity, *share).orderBy(spec.partition)
         problem = self._problem(partitions)
         culprit = F.to_json(F.struct(spec.identity), {"ignoreNullFields": "false"})
         message = F.concat(F.lit(_REFUSAL), problem, F.lit(" at "), culprit)
-        return (
-            rows.withColumn("_copy", F.row_number().over(copies) if spec.key else F.lit(1))
-            .where(F.assert_true(problem.isNull(), message).isNull())
-            .drop("_copy", SHARE)
-        )
+        return rows.where(F.assert_true(problem.isNull(), message).isNull()).drop(COPY, SHARE)
 
     def _problem(self, partitions: Sequence[Period] | None) -> Column:
         """What is wrong with a row, or null."""
         spec = self.spec
         required = [spec.partition, *(() if spec.null_keys else spec.key)]
         problem = F.when(~all_present(required), "null key")
-        problem = problem.when(F.col("_copy") > 1, "repeated key")
+        problem = problem.when(F.col(COPY) > 1, "repeated key")
         for column, labels in spec.labels.items():
             problem = problem.when(~F.col(column).isin(*labels).eqNullSafe(True), f"bad {column}")
         if partitions is not None:
