@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, hit, jan, physical_plan, rows_of, source_frame, write_sources
 from varve.errors import ConstraintViolation
+from varve.jobs.daily import load_activity_tables
 from varve.jobs.datelists import DateListLoad
 from varve.jobs.dimensions import actors_load, players_load
 from varve.jobs.nightly import take_delivery
+from varve.jobs.purge import purge_users
 from varve.jobs.yearly import load_dimension_tables, load_players
 from varve.operators import fan_out
 from varve.plans import tables, traffic
@@ -112,3 +114,15 @@ def test_bad_keys_among_the_lists_are_refused(spark, target_dir, host, problem):
     with pytest.raises(ConstraintViolation, match=problem):
         load.backfill(jan(1), jan(3))
     assert not stored.partitions()
+
+
+def test_a_purge_sorts_lists_by_key_and_not_their_snapshots(
+    spark, tmp_path, target_dir, written_plans
+):
+    visits = [hit(1, "a", jan(1)), hit(2, "a", jan(1))]
+    source_dir = write_sources(tmp_path / "raw", web_events=visits, devices=[(1, "A")])
+    load_activity_tables(spark, source_dir, target_dir, jan(3))
+    written_plans.clear()
+    hits, devices = (read_source(spark, source_dir, name) for name in ("web_events", "devices"))
+    purge_users(hits.where("user_id = 1"), hits, devices, target_dir)
+    assert windows_after_fan_out(written_plans) == [0] * 2
