@@ -1,5 +1,7 @@
 """What one task sorts, reads and moves stays small, however well the stored rows compress."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from varve.jobs.purge import purge_users
 from varve.jobs.yearly import load_dimension_tables, load_players
 from varve.operators import fan_out
 from varve.plans import tables, traffic
+from varve.reports.stored import season_totals
 from varve.sources import table
 from varve.sources.raw import read_source
 
@@ -126,3 +129,23 @@ def test_a_purge_sorts_lists_by_key_and_not_their_snapshots(
     hits, devices = (read_source(spark, source_dir, name) for name in ("web_events", "devices"))
     purge_users(hits.where("user_id = 1"), hits, devices, target_dir)
     assert windows_after_fan_out(written_plans) == [0] * 2
+
+
+def window_tasks(plan: str, key: str) -> int:
+    """The number of tasks of the plan's one shuffle by ``key`` alone."""
+    (tasks,) = re.findall(rf"hashpartitioning\({key}#\d+, (\d+)\)", plan)
+    return int(tasks)
+
+
+def test_season_totals_add_tasks_as_snapshots_grow(spark, careers_dir, target_dir, monkeypatch):
+    monkeypatch.setattr(fan_out, "GATHER_BYTES", 1 << 20, raising=False)
+    totals = season_totals(load_players(spark, careers_dir, target_dir, "stepwise", 1998))
+    assert window_tasks(physical_plan(totals), "player_name") >= 6
+    assert [(row.snapshot_rows, row.profile_changes) for row in totals.collect()] == [(500, 0)] * 3
+
+
+def test_a_backfill_sorts_each_career_once(spark, careers_dir, target_dir):
+    load = players_load(read_source(spark, careers_dir, "player_seasons"), target_dir, "backfill")
+    stages = physical_plan(load.build(1996, 1998)).split("Exchange")
+    (careers,) = (stage for stage in stages if "Window" in stage)
+    assert careers.count("Sort [") == 1

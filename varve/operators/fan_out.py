@@ -16,6 +16,8 @@ MOST_TASK_BYTES = 1 << 30
 MOST_LANES = 8
 # The unpacked bytes of facts that are worth files of their own, rather than copies for more lanes.
 SLICE_BYTES = 4 << 20
+# The unpacked bytes of snapshots that one task sorts when they are brought together by key again.
+GATHER_BYTES = 64 << 20
 # What a row takes while it is sorted, besides its texts: for itself, per column and per array item.
 ROW_BYTES, COLUMN_BYTES, ITEM_BYTES = 64, 8, 32
 
@@ -37,8 +39,8 @@ class FanOut:
         Adaptive execution would size tasks by the compact state, which is far below their output.
         The size of compressed files says as little, so ``facts`` are read once to measure them.
         """
-        (fact_bytes,) = facts.agg(F.zeroifnull(F.sum(_unpacked_bytes(facts)))).first()
-        return cls.sized(fact_bytes, periods, facts.sparkSession.sparkContext.defaultParallelism)
+        cores = facts.sparkSession.sparkContext.defaultParallelism
+        return cls.sized(_unpacked_bytes(facts), periods, cores)
 
     @classmethod
     def sized(cls, fact_bytes: int, periods: int, cores: int) -> "FanOut":
@@ -68,12 +70,26 @@ def own_periods(snapshots: DataFrame, period_number: Column) -> DataFrame:
     return snapshots.where(is_own).drop("_lane", "_lanes")
 
 
-def _unpacked_bytes(rows: DataFrame) -> Column:
-    """About how much memory each of ``rows`` takes."""
+def gather(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare stored ``snapshots`` for a window over ``keys``, adding tasks as they grow.
+
+    They outnumber their facts and compress very well, so neither the session's number of tasks nor
+    adaptive execution keeps that sort small. They are read once to measure them: pass only the
+    columns that are needed.
+    """
+    tasks = _unpacked_bytes(snapshots) // GATHER_BYTES + 1
+    if tasks == 1:
+        return snapshots
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    return snapshots.repartition(max(tasks, cores), *keys)
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
+    """About how much memory ``rows`` take."""
     size = F.lit(ROW_BYTES + COLUMN_BYTES * len(rows.columns))
     for column in rows.schema:
         if isinstance(column.dataType, StringType):
             size += F.zeroifnull(F.octet_length(column.name))
         elif isinstance(column.dataType, ArrayType):
             size += F.zeroifnull(F.array_size(column.name)) * ITEM_BYTES
-    return size
+    return rows.agg(F.zeroifnull(F.sum(size))).first()[0]

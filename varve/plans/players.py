@@ -67,7 +67,10 @@ def backfill_activity(seasons: DataFrame) -> DataFrame:
     Descriptive columns take their greatest value over the whole career, and players who only
     played before the first season are listed too.
     """
-    career = Window.partitionBy("player_name")
+    # In season order, so that the running windows that follow need no sort of their own.
+    career = timeline(DIMENSION.keys, "season").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     greatest = {name: F.max(name).over(career) for name in DESCRIPTIVE}
     return _activity(season_lines(seasons).withColumns(greatest))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.periods import month_start, period_range
 from varve.operators.cumulative import Dimension
+from varve.operators.fan_out import gather
 from varve.operators.joins import align
 from varve.operators.reduced import unpack_days
 from varve.operators.scd import History
@@ -122,9 +123,9 @@ def season_totals(table: Table) -> DataFrame:
     """Per season of ``players``, the counts in which its two methods differ."""
     profile = F.struct(*players.DESCRIPTIVE)
     last_season = F.lag(profile).over(timeline(["player_name"], "current_season"))
+    snapshots = table.read().withColumn("seasons", F.size("seasons.season")).drop("scoring_class")
     return (
-        table.read()
-        .withColumn("seasons", F.size("seasons.season"))
+        gather(snapshots, ["player_name"])
         .withColumn("is_changed", last_season != profile)
         .groupBy(F.lit(table.method()).alias("method"), "current_season")
         .agg(
