@@ -15,7 +15,7 @@ from varve.jobs.purge import purge_users
 from varve.jobs.yearly import load_dimension_tables, load_players
 from varve.operators import fan_out
 from varve.plans import tables, traffic
-from varve.reports.stored import season_totals
+from varve.reports.stored import season_totals, year_changes
 from varve.sources import table
 from varve.sources.raw import read_source
 
@@ -149,3 +149,16 @@ def test_a_backfill_sorts_each_career_once(spark, careers_dir, target_dir):
     stages = physical_plan(load.build(1996, 1998)).split("Exchange")
     (careers,) = (stage for stage in stages if "Window" in stage)
     assert careers.count("Sort [") == 1
+
+
+def test_a_yearly_run_reads_its_snapshots_in_small_parts(
+    spark, careers_dir, target_dir, written_plans, monkeypatch
+):
+    monkeypatch.setattr(fan_out, "GATHER_BYTES", 16 << 10, raising=False)
+    load_dimension_tables(spark, careers_dir, target_dir, 1998, method="stepwise")
+    (history,) = (plan for plan in map("\n".join, written_plans) if "start_season" in plan)
+    assert window_tasks(history, "player_name") >= 10
+
+    changes = year_changes(spark, target_dir, 1998)
+    assert re.search(r"size\(seasons#\d+\.season", physical_plan(changes))
+    assert [(row.history_entries, row.intervals) for row in changes.collect()] == [(1, 2)] * 500

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from varve.functions.periods import each_period, period_range
 from varve.jobs.base import SnapshotLoad
 from varve.operators import scd
-from varve.operators.spans import as_spans, clip
+from varve.operators.fan_out import gather
+from varve.operators.spans import END, START, as_spans, clip
 from varve.plans import actors, players, tables
 from varve.sources.ledger import Ledger
 from varve.sources.table import Table, TableSpec
@@ -31,7 +32,11 @@ class HistoryLoad(SnapshotLoad):
 
     def build(self, first: int, last: int) -> DataFrame:
         history, version = self._history, self.table.spec.partition
-        intervals = scd.collapse(self._spans(None, last), history)
+        spans = self._spans(None, last)
+        if isinstance(self._states, Table):
+            needed = spans.select(*history.keys, *history.carried, *history.tracked, START, END)
+            spans = gather(needed, history.keys)
+        intervals = scd.collapse(spans, history)
         # An earlier version is the latest one, cut off at its own year.
         versions = each_period(F.greatest(history.start, F.lit(first)), F.lit(last))
         return intervals.withColumn(version, versions).withColumn(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.periods import month_start, period_range
-from varve.operators.cumulative import Dimension
 from varve.operators.fan_out import gather
 from varve.operators.joins import align
 from varve.operators.reduced import unpack_days
@@ -71,7 +70,7 @@ def year_changes(spark: SparkSession, target_dir: str, year: int) -> DataFrame:
     """What ``year`` did to each player and actor: new, changed or extended, with the new state."""
 
     def changes(
-        spec: TableSpec, dimension: Dimension, history_spec: TableSpec, history: History
+        spec: TableSpec, entries: str, history_spec: TableSpec, history: History
     ) -> DataFrame:
         (key,), (tier, _) = history.keys, history.tracked
         snapshots, state = Table(spark, target_dir, spec), F.struct(*history.tracked)
@@ -80,7 +79,7 @@ def year_changes(spark: SparkSession, target_dir: str, year: int) -> DataFrame:
         action = F.when(F.col("before").isNull(), "new").when(F.col("before") == state, "extended")
         return (
             snapshots.read([year])
-            .withColumn("history_entries", F.size(dimension.history))
+            .withColumn("history_entries", F.size(entries))
             .join(before, key, "left")
             .join(intervals, key, "left")
             .select(
@@ -95,9 +94,10 @@ def year_changes(spark: SparkSession, target_dir: str, year: int) -> DataFrame:
             )
         )
 
+    # Naming one small field lets Parquet skip the rest of the nested history.
     return _stacked(
-        changes(tables.PLAYERS, players.DIMENSION, tables.PLAYERS_SCD, players.STATE_HISTORY),
-        changes(tables.ACTORS, actors.DIMENSION, tables.ACTORS_HISTORY_SCD, actors.NAMED_HISTORY),
+        changes(tables.PLAYERS, "seasons.season", tables.PLAYERS_SCD, players.STATE_HISTORY),
+        changes(tables.ACTORS, "films.rating", tables.ACTORS_HISTORY_SCD, actors.NAMED_HISTORY),
     )
 
 
