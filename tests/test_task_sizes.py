@@ -15,6 +15,7 @@ from varve.jobs.purge import purge_users
 from varve.jobs.yearly import load_dimension_tables, load_players
 from varve.operators import fan_out
 from varve.plans import tables, traffic
+from varve.queries import activity
 from varve.reports.stored import season_totals, year_changes
 from varve.sources import table
 from varve.sources.raw import read_source
@@ -162,3 +163,19 @@ def test_a_yearly_run_reads_its_snapshots_in_small_parts(
     changes = year_changes(spark, target_dir, 1998)
     assert re.search(r"size\(seasons#\d+\.season", physical_plan(changes))
     assert [(row.history_entries, row.intervals) for row in changes.collect()] == [(1, 2)] * 500
+
+
+def test_a_purge_counts_rows_without_reading_their_lists(spark, tmp_path, monkeypatch):
+    visits = [hit(1, "a", jan(1)), hit(2, "a", jan(2))]
+    source_dir = write_sources(tmp_path / "raw", web_events=visits, devices=[(1, "ABot")])
+    plans, write = [], activity.materialize
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return write(rows)
+
+    monkeypatch.setattr(activity, "materialize", recording)
+    report = activity.activity_user_purge(spark, source_dir, jan(2)).orderBy("day")
+    assert [(row.host_rows, row.host_rows_removed) for row in report.collect()] == [(0, 1), (0, 2)]
+    (before,) = plans
+    assert "activity_datelist" not in before

@@ -46,13 +46,14 @@ def activity_user_purge(spark: SparkSession, source_dir: str, last: date = LAST_
     hits, devices = _sources(spark, source_dir)
     target_dir = new_folder(spark)
     load_activity_tables(spark, source_dir, target_dir, last)
-    before = materialize(activity_totals(spark, target_dir, FIRST_DAY, last))
+    names = ("browser_rows", "host_rows", "hits")
+    before = materialize(activity_totals(spark, target_dir, FIRST_DAY, last).select("day", *names))
     purge_users(users_of_bots(hits, devices), hits, devices, target_dir)
     after = activity_totals(spark, target_dir, FIRST_DAY, last)
 
     compared = (
         column
-        for name in ("browser_rows", "host_rows", "hits")
+        for name in names
         for column in (after[name], (before[name] - after[name]).alias(f"{name}_removed"))
     )
     return after.join(before, "day").select("day", *compared, after.host_visitors, after.array_rows)
