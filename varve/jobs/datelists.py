@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from varve.functions.periods import is_among, period_range
 from varve.jobs.base import SnapshotLoad
 from varve.operators.datelist import DateLists, datelist_range, datelist_step, union_dates
-from varve.operators.fan_out import FanOut, own_periods
+from varve.operators.fan_out import FanOut, own_days
 from varve.operators.joins import align
 from varve.plans import tables, traffic
-from varve.sources.table import COPY, SHARE, Table
+from varve.sources.table import COPY, Table
 from varve.sources.workspace import Scratch, materialize
 
 
@@ -42,7 +42,7 @@ class DateListLoad(SnapshotLoad):
         lists = self._to_lists(self._hits, self.origin, last)
         if first == last:
             return lists.withColumn(self._layout.as_of, F.lit(last))
-        return self._snapshots(lists, period_range(first, last)).drop(SHARE, COPY)
+        return self._snapshots(lists, period_range(first, last)).drop(COPY)
 
     def backfill(self, first: date, last: date) -> None:
         if first == last:
@@ -108,11 +108,13 @@ class DateListLoad(SnapshotLoad):
 
     def _snapshots(self, lists: DataFrame, days: list[date]) -> DataFrame:
         layout = self._layout
-        dealt = FanOut.of(lists, len(days)).deal(lists, layout.keys)
+        grid = FanOut.of(lists, len(days)).widened(len(days))
         # A list gives one row per day, so a key repeats in a snapshot only if its list does.
-        copy = F.row_number().over(Window.partitionBy(*layout.keys, SHARE).orderBy(layout.dates))
-        snapshots = datelist_range(dealt.withColumn(COPY, copy), layout, days[0], days[-1])
-        return own_periods(snapshots, F.unix_date(layout.as_of)).where(is_among(layout.as_of, days))
+        copy = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(layout.dates))
+        dealt = grid.deal(lists.withColumn(COPY, copy), layout.keys)
+        snapshots = datelist_range(dealt, layout, days[0], days[-1], own_days)
+        wanted = snapshots.where(is_among(layout.as_of, days))
+        return wanted.select(*lists.columns, layout.as_of, COPY)
 
 
 def user_devices_load(

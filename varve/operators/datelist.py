@@ -3,7 +3,7 @@
 *Lists* have one row per key. A *snapshot* is the lists as they stood on one date, stamped with it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,7 +28,9 @@ def lists_from_masks(masks: DataFrame, layout: DateLists) -> DataFrame:
     """Unpack one mask per key and month into one list per key."""
     months = F.sort_array(F.collect_list(F.struct("month", "mask")))
     days = F.flatten(F.transform(months, lambda entry: unpack_month(entry.mask, entry.month)))
-    return masks.groupBy(*layout.keys).agg(days.alias(layout.dates))
+    # Collecting sorts the rows. Led by a hash, that sort hardly ever compares the keys themselves.
+    by_key = masks.repartition(*layout.keys).withColumn("_hash", F.xxhash64(*layout.keys))
+    return by_key.groupBy("_hash", *layout.keys).agg(days.alias(layout.dates)).drop("_hash")
 
 
 def union_dates(left: Column, right: Column) -> Column:
@@ -68,17 +70,24 @@ def visits(lists: DataFrame, layout: DateLists) -> DataFrame:
     )
 
 
-def datelist_range(lists: DataFrame, layout: DateLists, first: date, last: date) -> DataFrame:
+def datelist_range(
+    lists: DataFrame,
+    layout: DateLists,
+    first: date,
+    last: date,
+    each_day: Callable[[Column, Column], Column] = each_period,
+) -> DataFrame:
     """The snapshot of every day from ``first`` through ``last``, without a shuffle.
 
     A snapshot's list is a prefix of the full one, and it holds until the next active day.
+    ``each_day`` generates the days of such a span; tasks that share a list each take their own.
     """
     since = F.greatest("day", F.lit(first))
     until = F.least(F.col("next_day") - 1, F.lit(last))
     return (
         visits(lists, layout)
         .withColumn(layout.dates, F.slice(layout.dates, 1, F.col("visit") + 1))
-        .withColumn(layout.as_of, each_period(since, until))
+        .withColumn(layout.as_of, each_day(since, until))
         .drop("visit", "day", "previous_day", "next_day")
     )
 

@@ -1,5 +1,6 @@
 """Dividing among tasks the work of expanding compact states into one snapshot per period."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from varve.sources.table import SHARE
 LEAST_TASK_BYTES = 2 << 20
 MOST_TASK_BYTES = 1 << 30
 MOST_LANES = 8
+# A lane's copy of a state costs little beside the snapshots of this many periods.
+LANE_PERIODS = 14
 # The unpacked bytes of facts that are worth files of their own, rather than copies for more lanes.
 SLICE_BYTES = 4 << 20
 # The unpacked bytes of snapshots that one task sorts when they are brought together by key again.
@@ -52,6 +55,15 @@ class FanOut:
         lanes = min(tasks // slices, periods, MOST_LANES)
         return cls(tasks // lanes, lanes)
 
+    def widened(self, periods: int) -> "FanOut":
+        """At least as many tasks, in as many lanes as ``periods`` are worth: fewer, larger files.
+
+        This suits states that are ready to be expanded, since every lane repeats any work on them.
+        """
+        tasks = self.slices * self.lanes
+        lanes = max(min(periods // LANE_PERIODS, tasks, MOST_LANES), self.lanes)
+        return FanOut(math.ceil(tasks / lanes), lanes)
+
     def deal(self, states: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
         """Send each state to every lane of its slice, or of ``weight`` slices if it is heavy."""
         tasks = self.slices * self.lanes
@@ -70,6 +82,13 @@ def own_periods(snapshots: DataFrame, period_number: Column) -> DataFrame:
     return snapshots.where(is_own).drop("_lane", "_lanes")
 
 
+def own_days(first: Column, last: Column) -> Column:
+    """A generator of the days from ``first`` through ``last`` that fall to a dealt state's lane."""
+    lanes = F.col("_lanes")
+    start = F.date_add(first, F.pmod(F.col("_lane") - F.unix_date(first), lanes))
+    return F.explode(F.when(start <= last, F.sequence(start, last, F.make_dt_interval(lanes))))
+
+
 def gather(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare stored ``snapshots`` for a window over ``keys``, adding tasks as they grow.
 

@@ -35,7 +35,8 @@ def daily_metrics(
     groups by user as well, so a hot key's visitors are spread over all tasks.
     """
     hits = F.sum(weight) if weight else F.count("*")
-    visitors = F.count_distinct(user)
+    # Inside a struct, a wide decimal id is compared and copied as bytes, without being decoded.
+    visitors = F.count_distinct(F.when(F.col(user).isNotNull(), F.struct(user)))
     return events.groupBy(*keys, "day").agg(hits.alias("hits"), visitors.alias("visitors"))
 
 
@@ -51,10 +52,11 @@ def monthly_arrays(
     """Arrays for every month of ``daily``. They end with the month, or at the day ``through``."""
     if through:
         daily = daily.where(F.col("day") <= through)
-    slots = F.sequence(F.lit(1), month_width(through))
 
     def filled(array: str) -> Column:
-        return F.transform(slots, lambda slot: F.zeroifnull(F.try_element_at(array, slot)))
+        # Named inside the lambda, the month's map would be built again for every slot.
+        slots = F.array_repeat(array, month_width(through))
+        return F.transform(slots, lambda days, slot: F.zeroifnull(F.try_element_at(days, slot + 1)))
 
     return _by_slot(daily, layout).withColumns({array: filled(array) for array in layout.metrics})
 

@@ -74,17 +74,31 @@ ACTORS_HISTORY_SCD = TableSpec(
 
 # Date lists: a full snapshot per day.
 
+_DATE_LIST_OPTIONS = {
+    "parquet.compression.codec.zstd.level": "1",
+    # A file has few rows per user or host: a dictionary of them is slow to build and saves little.
+    "parquet.enable.dictionary#host": "false",
+    "parquet.enable.dictionary#user_id": "false",
+    # These are updated for every listed day, and Spark skips no rows by them.
+    "parquet.column.statistics.enabled#device_activity_datelist.list.element": "false",
+    "parquet.column.statistics.enabled#host_activity_datelist.list.element": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 USER_DEVICES_CUMULATED = TableSpec(
     name="user_devices_cumulated",
     columns="user_id string, browser_type string, date date, device_activity_datelist array<date>",
     partition="date",
     key=("user_id", "browser_type", "date"),
+    compression="zstd",
+    options=_DATE_LIST_OPTIONS,
 )
 HOSTS_CUMULATED = TableSpec(
     name="hosts_cumulated",
     columns="host string, user_id decimal(38,0), host_activity_datelist array<date>, date date",
     partition="date",
     key=("host", "user_id", "date"),
+    compression="zstd",
+    options=_DATE_LIST_OPTIONS,
 )
 
 # Tables that are updated in place.

@@ -56,6 +56,7 @@ class TableSpec:
         labels: the values allowed in each column that holds a class.
         order_by: columns by which rows are written, ascending with nulls last.
         compression: the codec of the files, if it is not the session's.
+        options: further settings of the Parquet writer.
     """
 
     name: str
@@ -67,6 +68,7 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     order_by: tuple[str, ...] = ()
     compression: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def identity(self) -> list[str]:
@@ -366,8 +368,9 @@ class Table:
             raise
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer, codec = rows.write.partitionBy(self.spec.partition), self.spec.compression
-        return writer.option("compression", codec) if codec else writer
+        spec = self.spec
+        writer = rows.write.partitionBy(spec.partition).options(**spec.options)
+        return writer.option("compression", spec.compression) if spec.compression else writer
 
     def _location(self, partition: Period) -> Location:
         return Location(self.spark, self.partition_path(partition))
