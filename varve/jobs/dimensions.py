@@ -47,7 +47,13 @@ class DimensionLoad(SnapshotLoad):
         self._subject = subject
 
     def build(self, first: int, last: int) -> DataFrame:
-        return self._snapshots(self._facts, self._subject.to_activity(self._facts), first, last)
+        facts, keys = self._facts, self._subject.dimension.keys
+        fan_out = FanOut.of(facts, last - first + 1, keys)
+        # One shuffle by entity serves both its periods' totals and its history. The facts of a hot
+        # entity would crowd one task, so those are totalled by period in a shuffle of their own.
+        if fan_out.even:
+            facts = facts.repartition(*keys)
+        return self._snapshots(self._subject.to_activity(facts), first, last, fan_out)
 
     def advance(self, previous: DataFrame, period: int) -> DataFrame:
         subject = self._subject
@@ -82,17 +88,17 @@ class DimensionLoad(SnapshotLoad):
             activity = scratch.materialize(self._subject.to_activity(facts).join(affected, keys))
             start = F.min(F.greatest(period, "stale_from")).alias(dimension.period)
             starts = activity.where(period <= stored[-1]).groupBy(keys).agg(start)
-            periods = max(first, stored[0]), stored[-1]
-            rebuilt = self._snapshots(facts, activity.drop("stale_from"), *periods)
+            since, last = max(first, stored[0]), stored[-1]
+            fan_out = FanOut.of(facts, last - since + 1) if since < last else FanOut(1)
+            rebuilt = self._snapshots(activity.drop("stale_from"), since, last, fan_out)
             self.table.upsert_from(rebuilt, starts)
         self._corrected(first)
 
-    def _snapshots(self, facts: DataFrame, activity: DataFrame, first: int, last: int) -> DataFrame:
-        """The snapshots of ``activity``, in tasks that are sized by the ``facts`` behind it."""
+    def _snapshots(self, activity: DataFrame, first: int, last: int, fan_out: FanOut) -> DataFrame:
+        """The snapshots of ``activity``, in the tasks of ``fan_out`` if there are several."""
         dimension = self._subject.dimension
         if first == last:
             return cumulate_at(activity, dimension, last)
-        fan_out = FanOut.of(facts, last - first + 1)
         return cumulate_spread(activity, dimension, first, last, fan_out)
 
 

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from varve.functions.keys import all_present
 from varve.sources.table import SHARE
 
 # The unpacked bytes of facts, times the periods that they fan out into, that are worth a task of
@@ -23,27 +25,38 @@ SLICE_BYTES = 4 << 20
 GATHER_BYTES = 64 << 20
 # What a row takes while it is sorted, besides its texts: for itself, per column and per array item.
 ROW_BYTES, COLUMN_BYTES, ITEM_BYTES = 64, 8, 32
+# Keys are measured in this many buckets. One that exceeds the median by these bytes has a hot key.
+KEY_BUCKETS, HOT_KEY_BYTES = 256, 4 << 20
 
 
 @dataclass(frozen=True)
 class FanOut:
     """A grid of tasks: keys are hashed into ``slices``, and periods dealt in turn to ``lanes``.
 
-    A period is written as one file per slice, and a state is shuffled once per lane.
+    A period is written as one file per slice, and a state is shuffled once per lane. ``even`` says
+    that the facts were measured by key, and that no key is hot.
     """
 
     slices: int
     lanes: int = 1
+    even: bool = False
 
     @classmethod
-    def of(cls, facts: DataFrame, periods: int) -> "FanOut":
+    def of(cls, facts: DataFrame, periods: int, keys: Sequence[str] = ()) -> "FanOut":
         """The grid for turning ``facts`` into that many snapshots.
 
         Adaptive execution would size tasks by the compact state, which is far below their output.
         The size of compressed files says as little, so ``facts`` are read once to measure them.
+        The same pass looks for hot values of ``keys``, if they are given.
         """
         cores = facts.sparkSession.sparkContext.defaultParallelism
-        return cls.sized(_unpacked_bytes(facts), periods, cores)
+        if not keys:
+            return cls.sized(_unpacked_bytes(facts), periods, cores)
+        bucket = F.when(all_present(keys), F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)))
+        sizes = dict(facts.groupBy(bucket).agg(F.sum(_row_bytes(facts))).collect())
+        keyed = [sizes.get(number, 0) for number in range(KEY_BUCKETS)]
+        even = max(keyed) - median(keyed) <= HOT_KEY_BYTES
+        return replace(cls.sized(sum(sizes.values()), periods, cores), even=even)
 
     @classmethod
     def sized(cls, fact_bytes: int, periods: int, cores: int) -> "FanOut":
@@ -105,10 +118,14 @@ def gather(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _unpacked_bytes(rows: DataFrame) -> int:
     """About how much memory ``rows`` take."""
+    return rows.agg(F.zeroifnull(F.sum(_row_bytes(rows)))).first()[0]
+
+
+def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(ROW_BYTES + COLUMN_BYTES * len(rows.columns))
     for column in rows.schema:
         if isinstance(column.dataType, StringType):
             size += F.zeroifnull(F.octet_length(column.name))
         elif isinstance(column.dataType, ArrayType):
             size += F.zeroifnull(F.array_size(column.name)) * ITEM_BYTES
-    return rows.agg(F.zeroifnull(F.sum(size))).first()[0]
+    return size
