@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, rows_of, source_frame
+from tests.support import frame, physical_plan, rows_of, source_frame
 from varve.jobs.dimensions import actors_load, players_load
 from varve.operators import fan_out
+from varve.plans import tables
+from varve.reports.stored import season_totals
 from varve.sources.raw import read_source
+from varve.sources.table import Table
 
 
 def shuffle_keys(rows) -> list[str]:
@@ -43,3 +46,20 @@ def test_the_lines_of_a_hot_player_are_reduced_before_they_meet(
     lines = [{"player_name": player, "season": 1996} for player in names]
     load = players_load(source_frame(spark, "player_seasons", lines), target_dir)
     assert shuffle_keys(load.build(1996, 1997))[-1] == first_shuffle
+
+
+def test_profiles_are_shuffled_as_one_text_that_tells_all_of_them_apart(spark, target_dir):
+    profiles = [(None, None), (None, None), ("", None), (None, ""), ("-", ""), ("1:a", "")]
+    profiles += [("1:", "a"), ("1:", "a"), (None, None)]
+    idle = {"player_name": "a", "scoring_class": "bad", "is_active": False}
+    rows = [
+        idle | {"height": height, "college": college, "current_season": season}
+        for season, (height, college) in enumerate(profiles, 1996)
+    ]
+    table = Table(spark, target_dir, tables.PLAYERS)
+    table.replace(frame(spark, tables.PLAYERS.columns, rows))
+    totals = season_totals(table)
+    shuffled = physical_plan(totals).split("Exchange")[-1].splitlines()[1]
+    assert "AS profile" in shuffled
+    changes = [row.profile_changes for row in totals.orderBy("current_season").collect()]
+    assert changes == [0, 0, 1, 1, 1, 1, 1, 0, 1]

@@ -1,4 +1,4 @@
-"""Predicates on keys of several columns."""
+"""Comparing keys of several columns."""
 
 from collections.abc import Iterable
 
@@ -14,3 +14,12 @@ def all_present(columns: Iterable[str]) -> Column:
 def same_key(left: str, right: str, columns: Iterable[str]) -> Column:
     """A join condition between two aliased frames in which null equals null."""
     return F.expr(" and ".join(f"`{left}`.`{name}` <=> `{right}`.`{name}`" for name in columns))
+
+
+def as_one_text(columns: Iterable[str]) -> Column:
+    """A text that is equal in two rows exactly when all text ``columns`` are. Null equals null.
+
+    Each value is led by its length, so that no value can be mistaken for a separator.
+    """
+    values = (F.concat(F.octet_length(name), F.lit(":"), name) for name in columns)
+    return F.concat(*(F.coalesce(value, F.lit("-")) for value in values))

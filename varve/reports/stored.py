@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.keys import as_one_text
 from varve.functions.periods import month_start, period_range
 from varve.operators.fan_out import gather
 from varve.operators.joins import align
@@ -121,17 +122,24 @@ def corrected_players(before: DataFrame, after: DataFrame, versions: DataFrame)
 
 def season_totals(table: Table) -> DataFrame:
     """Per season of ``players``, the counts in which its two methods differ."""
-    profile = F.struct(*players.DESCRIPTIVE)
-    last_season = F.lag(profile).over(timeline(["player_name"], "current_season"))
-    snapshots = table.read().withColumn("seasons", F.size("seasons.season")).drop("scoring_class")
+    # Every snapshot is shuffled to meet the one before, so it takes along only what is compared.
+    snapshots = table.read().select(
+        "player_name",
+        "current_season",
+        "is_active",
+        F.isnull("years_since_last_active").alias("has_no_recency"),
+        F.size("seasons.season").alias("seasons"),
+        as_one_text(players.DESCRIPTIVE).alias("profile"),
+    )
+    last_season = F.lag("profile").over(timeline(["player_name"], "current_season"))
     return (
         gather(snapshots, ["player_name"])
-        .withColumn("is_changed", last_season != profile)
+        .withColumn("is_changed", last_season != F.col("profile"))
         .groupBy(F.lit(table.method()).alias("method"), "current_season")
         .agg(
             F.count("*").alias("snapshot_rows"),
             F.count_if("is_active").alias("active_rows"),
-            F.count_if(F.isnull("years_since_last_active")).alias("no_recency_rows"),
+            F.count_if("has_no_recency").alias("no_recency_rows"),
             F.sum("seasons").alias("history_entries"),
             F.count_if("is_changed").alias("profile_changes"),
         )
