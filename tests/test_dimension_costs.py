@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import frame, physical_plan, rows_of, source_frame
+from tests.support import frame, physical_plan, rows_of, source_frame, write_sources
 from varve.jobs.dimensions import actors_load, players_load
+from varve.jobs.yearly import load_dimension_tables
 from varve.operators import fan_out
 from varve.plans import tables
 from varve.reports.stored import season_totals
@@ -63,3 +64,39 @@ def test_profiles_are_shuffled_as_one_text_that_tells_all_of_them_apart(spark, t
     assert "AS profile" in shuffled
     changes = [row.profile_changes for row in totals.orderBy("current_season").collect()]
     assert changes == [0, 0, 1, 1, 1, 1, 1, 0, 1]
+
+
+@pytest.mark.parametrize("method", ["backfill", "stepwise"])
+def test_a_first_yearly_run_shuffles_no_idle_snapshots_for_its_histories(
+    spark, awkward_dir, target_dir, monkeypatch, method
+):
+    plans, write = {}, Table._write
+
+    def recording(table, rows):
+        plans[table.spec.name] = physical_plan(rows)
+        write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    load_dimension_tables(spark, awkward_dir, target_dir, 2020, method)
+    for load in (
+        players_load(read_source(spark, awkward_dir, "player_seasons"), target_dir, method),
+        actors_load(read_source(spark, awkward_dir, "actor_films"), target_dir),
+    ):
+        history = load.history()
+        map_side = plans[history.table.spec.name].split("Exchange")[-1]
+        assert re.search(r"Filter .*is_active#\d+ OR", map_side)
+        from_all_snapshots = history.build(2020, 2020).select(history.table.schema.names)
+        assert rows_of(history.table.read()) == rows_of(from_all_snapshots)
+
+
+def test_a_history_follows_the_idle_snapshots_of_separate_loads(spark, tmp_path, target_dir):
+    line = {"player_name": "a", "season": 1996}
+    loaded = source_frame(spark, "player_seasons", [line | {"pts": 1.0}])
+    players_load(loaded, target_dir, "backfill").backfill(1996, 1997)
+    corrected = write_sources(tmp_path / "raw", player_seasons=[line | {"pts": 30.0}])
+    load_dimension_tables(spark, corrected, target_dir, 1998)
+    assert rows_of(Table(spark, target_dir, tables.PLAYERS_SCD).read()) == [
+        ("a", "bad", False, 1997, 1997, 1998),
+        ("a", "bad", True, 1996, 1996, 1998),
+        ("a", "star", False, 1998, 1998, 1998),
+    ]

@@ -61,10 +61,13 @@ class DimensionLoad(SnapshotLoad):
             return self.build(period, period)
         return cumulate_step(previous, subject.to_activity(self._facts), subject.dimension, period)
 
-    def history(self) -> HistoryLoad:
-        """The load that derives the type-2 history from the stored snapshots."""
-        subject = self._subject
-        return HistoryLoad(self.table, self._target_dir, subject.history_spec, subject.history)
+    def history(self, one_backfill: bool = False) -> HistoryLoad:
+        """The load that derives the type-2 history from the stored snapshots.
+
+        It moves far fewer of them if it is told that ``one_backfill`` wrote them all.
+        """
+        spec, history = self._subject.history_spec, self._subject.history
+        return HistoryLoad(self.table, self._target_dir, spec, history, one_backfill)
 
     def dependents(self) -> list[SnapshotLoad]:
         has_history = is_stored(self.table.spark, self._target_dir, self._subject.history_spec)

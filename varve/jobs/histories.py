@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from varve.functions.periods import each_period, period_range
 from varve.jobs.base import SnapshotLoad
 from varve.operators import scd
+from varve.operators.cumulative import backfilled_spans
 from varve.operators.fan_out import gather
 from varve.operators.spans import END, START, as_spans, clip
 from varve.plans import actors, players, tables
@@ -18,17 +19,24 @@ class HistoryLoad(SnapshotLoad):
     """Stores a complete version of a history per as-of year, so every version stays readable.
 
     ``states`` is the stored table of a dimension's snapshots, or its states as spans.
+    ``one_backfill`` says that a single backfill wrote all of that table.
     """
 
     period_type = int
 
     def __init__(
-        self, states: Table | DataFrame, target_dir: str, spec: TableSpec, history: scd.History
+        self,
+        states: Table | DataFrame,
+        target_dir: str,
+        spec: TableSpec,
+        history: scd.History,
+        one_backfill: bool = False,
     ) -> None:
         spark = states.spark if isinstance(states, Table) else states.sparkSession
         self.table = Table(spark, target_dir, spec)
         self._states = states
         self._history = history
+        self._one_backfill = one_backfill
 
     def build(self, first: int, last: int) -> DataFrame:
         history, version = self._history, self.table.spec.partition
@@ -36,6 +44,8 @@ class HistoryLoad(SnapshotLoad):
         if isinstance(self._states, Table):
             needed = spans.select(*history.keys, *history.carried, *history.tracked, START, END)
             spans = gather(needed, history.keys)
+            if self._one_backfill:
+                spans = backfilled_spans(spans, history.keys, self._states.partitions()[0], last)
         intervals = scd.collapse(spans, history)
         # An earlier version is the latest one, cut off at its own year.
         versions = each_period(F.greatest(history.start, F.lit(first)), F.lit(last))

@@ -34,8 +34,9 @@ def load_dimension_tables(
     method = method or Table(spark, target_dir, tables.PLAYERS).method() or "backfill"
 
     def load(snapshots: DimensionLoad) -> None:
+        was_empty = not snapshots.finished()
         _fill(snapshots, snapshots.origin, as_of, on_loaded)
-        _fill(snapshots.history(), as_of, as_of, on_loaded)
+        _fill(snapshots.history(one_backfill=was_empty), as_of, as_of, on_loaded)
 
     loads = players_load(seasons, target_dir, method), actors_load(credits, target_dir)
     run_together(spark, (partial(load, snapshots) for snapshots in loads))

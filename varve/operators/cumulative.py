@@ -181,6 +181,27 @@ def cumulate_step(
     return align(previous, current, dimension.keys).withColumns(columns).select(dimension.columns)
 
 
+def backfilled_spans(snapshots: DataFrame, keys: Sequence[str], first: int, last: int) -> DataFrame:
+    """The states in ``snapshots``, which are spans of one period, from the active ones alone.
+
+    The snapshots of ``first`` through ``last`` must come from one backfill. An idle one then
+    repeats the state before it, so it need not be shuffled unless it is the very first.
+    """
+    start, is_active = F.col(START), F.col(IS_ACTIVE)
+
+    def span(start: Column, end: Column, active: Column) -> Column:
+        return F.struct(active.alias(IS_ACTIVE), start.alias(START), end.alias(END))
+
+    idle = span(start + 1, F.col("next_active") - 1, F.when(is_active.isNotNull(), False))
+    state = (name for name in snapshots.columns if name not in (IS_ACTIVE, START, END))
+    return (
+        snapshots.where(is_active | (start == first))
+        .withColumn("next_active", F.lead(start, 1, last + 1).over(timeline(keys, START)))
+        .select(*state, F.inline(F.array(span(start, start, is_active), idle)))
+        .where(F.col(START) <= F.col(END))
+    )
+
+
 def _counted(activity: DataFrame, dimension: Dimension, last: int) -> DataFrame:
     """Activity through ``last``, stripped of what does not count because it is too early."""
     period = F.col(dimension.period)
