Read each delivery of hits once

Symptom: activity_nightly_run read 110.0 million rows for a log of 3.47 million hits.
Evidence: Each of the four deliveries was scanned twice, for its checksum and then to file it: 8 scans of the log, 27.8 million rows.
Fix: Take the checksum while the delivery is written aside, then move it into its partition. Checksums keep their values, so a delivery that was filed before is still recognised.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3884 -> 2446 s, shuffle 6.26 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 6.52 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 15313 -> 11052 s, shuffle 38.29 -> 38.29 GB, spill 17.94 -> 17.97 GB, read 58.44 -> 39.85 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 3470 -> 4004 s, shuffle 7.43 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 6.99 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from varve.errors import MethodConflict
@@ -63,11 +63,10 @@ def _file(delivery: DataFrame, filed: Table) -> int:
     rows = delivery.withColumn("day", F.col("event_time").cast("date"))
     columns = filed.schema.names[:-1]
     total = F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)"))
-    checksum = int(rows.agg(total).first()[0] or 0) % (1 << 62)
-    if checksum not in filed.partitions():
-        stamped = rows.withColumn("delivery", F.lit(checksum).cast("bigint"))
-        filed.replace(stamped.sortWithinPartitions("delivery", "day"), [checksum])
-    return checksum
+    # The checksum is taken while the rows are written, so the delivery is read only once.
+    written = Observation()
+    rows = rows.sortWithinPartitions("day").observe(written, total.alias("total"))
+    return filed.add(rows, lambda: int(written.get["total"] or 0) % (1 << 62))
 
 
 def _restate(hits: DataFrame, late: DataFrame, target_dir: str) -> None:

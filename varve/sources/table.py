@@ -1,6 +1,6 @@
 """Stored tables: partitioned Parquet folders with a declared schema, key and labels.
 
-Every write is one dynamic partition overwrite. Spark stages the new files and swaps whole
+Rows are replaced by one dynamic partition overwrite. Spark stages the new files and swaps whole
 partition folders in only after all tasks have succeeded, so a job may read the partition that it
 replaces. A partition counts as finished once it is logged after that swap; readers see finished
 partitions only.
@@ -13,7 +13,7 @@ a stop puts the copies back. This needs atomic renames of files, and one writer
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -171,6 +171,32 @@ class Table:
             rows = rows.sortWithinPartitions(self.spec.identity)
         return self._commit(rows, partitions, atomic)
 
+    def add(self, rows: DataFrame, name: Callable[[], int]) -> int:
+        """Store ``rows`` as a new partition, whose value ``name()`` knows once they are written.
+
+        They are written aside and moved in. A finished partition of that value is left as it is.
+        """
+        column = self.spec.partition
+
+        def stamped(rows: DataFrame, value: int) -> DataFrame:
+            return rows.withColumn(column, F.lit(value).cast(self.schema[column].dataType))
+
+        rows = self._checked(stamped(rows, 0), None).drop(column)
+        with Scratch(self.spark, parent=f"{self.folder.path}/_staged") as scratch:
+            staged = Location(self.spark, f"{scratch.folder}/rows")
+            self._writer(rows).partitionBy([]).parquet(staged.path)
+            value = name()
+            if value in self.partitions():
+                return value
+            if self._location(value).exists():
+                # A stopped write left this folder, which may be incomplete.
+                written = self.spark.read.schema(rows.schema).parquet(staged.path)
+                self.replace(stamped(written, value), [value])
+            else:
+                staged.rename(self._location(value))
+                self._finished.add([value])
+        return value
+
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of the stored rows with their keys.
 
