@@ -1,11 +1,14 @@
-"""A nightly run reads its delivery once."""
+"""A nightly run reads its delivery once, and counts a snapshot again only if it has changed."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, hit, jan, rows_of, source_frame
+from tests.support import data_files, hit, jan, rows_of, source_frame, write_sources
 from varve.jobs import nightly
 from varve.plans import tables
+from varve.queries import activity
 from varve.sources.table import Table
 
 VISITS = [hit(1, "a", jan(2)), hit(1, "a", jan(2)), hit(None, None, jan(1)), {"user_id": 2}]
@@ -45,3 +48,29 @@ def test_a_delivery_whose_filing_was_stopped_is_filed_whole_and_once(spark, file
     assert not filed.partitions()
     nightly._file(delivery, filed)
     assert rows_of(filed.read().select(delivery.columns)) == rows_of(delivery)
+
+
+def test_later_runs_count_only_the_snapshots_that_they_wrote(spark, tmp_path, monkeypatch):
+    # The late hit has no known device, so it changes only one of the two tables of lists.
+    visits = [hit(1, "a", jan(1)), hit(2, "a", jan(3), device=9, days_late=3), *VISITS]
+    source_dir = write_sources(tmp_path / "raw", web_events=visits, devices=[(1, "A")])
+    days_read, write = [], activity.materialize
+
+    def recording(rows):
+        folders = {Path(file).parent.name for file in rows.inputFiles()}
+        days_read.append(sorted(int(name[-2:]) for name in folders if name.startswith("date=")))
+        return write(rows)
+
+    monkeypatch.setattr(activity, "materialize", recording)
+    report = activity.activity_nightly_run(spark, source_dir, stored=jan(3), last=jan(4))
+    assert days_read == [[1, 2, 3, 4], [3, 4]]
+    assert rows_of(report) == [
+        (1, jan(1), 1, 1, 1, 1, 1, 1),
+        (1, jan(2), 1, 2, 1, 2, 2, 1),
+        (1, jan(3), 1, 2, 1, 2, 0, 0),
+        (1, jan(4), 1, 2, 1, 2, 0, 0),
+        (2, jan(1), 1, 1, 1, 1, 1, 1),
+        (2, jan(2), 1, 2, 1, 2, 2, 1),
+        (2, jan(3), 1, 2, 2, 3, 1, 1),
+        (2, jan(4), 1, 2, 2, 3, 0, 0),
+    ]

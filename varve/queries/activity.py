Count a stored snapshot again only if it was rewritten

Symptom: Half of the rows that activity_nightly_run read, 56.2 of 110.0 million, went into its three reports.
Evidence: The second and third report each read all 59 days of both snapshot tables (18.9 million rows), although their runs had written only 10 and 9 of those days.
Fix: Tell from the stored files which days were written since the last report, count those, and keep the other days' figures. The monthly arrays are always counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3884 -> 2446 s, shuffle 6.26 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 6.52 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 15313 -> 11052 s, shuffle 38.29 -> 38.29 GB, spill 17.94 -> 17.97 GB, read 58.44 -> 39.85 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 3470 -> 4004 s, shuffle 7.43 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 6.99 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,7 +15,7 @@ from varve.jobs.host_activity import HostActivityLoad
 from varve.jobs.nightly import take_delivery
 from varve.jobs.purge import purge_users, users_of_bots
 from varve.plans.traffic import FIRST_DAY, LAST_DAY, is_late
-from varve.reports.stored import activity_totals, reconcile_visitors
+from varve.reports.stored import activity_totals, reconcile_visitors, snapshot_versions
 from varve.sources.raw import read_source
 from varve.sources.workspace import materialize, new_folder
 
@@ -26,18 +26,21 @@ def activity_nightly_run(
     """Take the hits night by night as they arrived, and total the tables after each run.
 
     The tables start from what had arrived by the day ``stored``. Each run through ``last`` adds a
-    day, and a final one takes the stragglers.
+    day, and a final one takes the stragglers. A snapshot is counted again only if it was rewritten.
     """
     hits, devices = _sources(spark, source_dir)
     target_dir, received = new_folder(spark), F.col("received_at").cast("date")
     take_delivery(hits.where(received <= stored), devices, target_dir, stored)
 
     nights = [(received == day, day) for day in period_range(shift(stored, 1), last)]
-    reports = []
+    reports, totals, counted = [], None, {}
     for run, (arrived, day) in enumerate([*nights, (received > last, last)], 1):
         take_delivery(hits.where(arrived), devices, target_dir, day)
-        totals = activity_totals(spark, target_dir, FIRST_DAY, day).drop("array_rows")
-        reports.append(materialize(totals.select(F.lit(run).alias("run"), "*")))
+        versions = snapshot_versions(spark, target_dir, FIRST_DAY, day)
+        unchanged = [as_of for as_of in counted if versions.get(as_of) == counted[as_of]]
+        totals = materialize(activity_totals(spark, target_dir, FIRST_DAY, day, totals, unchanged))
+        reports.append(totals.select(F.lit(run).alias("run"), "*").drop("array_rows"))
+        counted = versions
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -1,5 +1,6 @@
 """What the stored tables hold, and where they disagree. Nothing here reads a raw source."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.keys import as_one_text
-from varve.functions.periods import month_start, period_range
+from varve.functions.periods import is_among, month_start, period_range
 from varve.operators.fan_out import gather
 from varve.operators.joins import align
 from varve.operators.reduced import unpack_days
@@ -18,17 +19,25 @@ from varve.plans.traffic import BROWSER_LISTS, HOST_ARRAYS, HOST_LISTS
 from varve.sources.table import Table, TableSpec
 
 
-def activity_totals(spark: SparkSession, target_dir: str, first: date, last: date) -> DataFrame:
+def activity_totals(
+    spark: SparkSession,
+    target_dir: str,
+    first: date,
+    last: date,
+    earlier: DataFrame | None = None,
+    unchanged: Sequence[date] = (),
+) -> DataFrame:
     """One row per day: the rows and list entries of both snapshots, and the sums of the slots.
 
-    ``array_rows`` counts the hosts that have arrays for the day's month.
+    ``array_rows`` counts the hosts that have arrays for the day's month. The snapshots of the days
+    that are ``unchanged`` since the ``earlier`` totals are not counted again.
     """
     days = period_range(first, last)
 
     def listed(spec: TableSpec, dates: str, name: str) -> DataFrame:
         return (
             Table(spark, target_dir, spec)
-            .read(days)
+            .read(set(days) - set(unchanged))
             .groupBy(F.col("date").alias("day"))
             .agg(F.count("*").alias(f"{name}_rows"), F.sum(F.size(dates)).alias(f"{name}_entries"))
         )
@@ -40,10 +49,23 @@ def activity_totals(spark: SparkSession, target_dir: str, first: date, last: dat
         listed(tables.HOSTS_CUMULATED, HOST_LISTS.dates, "host"),
         slots.selectExpr("day", "hits", "visitors as host_visitors", "1 as array_rows"),
     )
+    if unchanged:
+        counted = ("browser_rows", "browser_entries", "host_rows", "host_entries")
+        kept = earlier.where(is_among("day", unchanged)).select("day", *counted)
+        figures = _stacked(figures, kept)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:])
     return figures.groupBy("day").agg(*sums)
 
 
+def snapshot_versions(
+    spark: SparkSession, target_dir: str, first: date, last: date
+) -> dict[date, list[str | None]]:
+    """For each day, a value that changes whenever either of its snapshots is written again."""
+    specs = tables.USER_DEVICES_CUMULATED, tables.HOSTS_CUMULATED
+    lists = [Table(spark, target_dir, spec) for spec in specs]
+    return {day: [table.version(day) for table in lists] for day in period_range(first, last)}
+
+
 def reconcile_visitors(lists: Table, arrays: Table, first: date, last: date) -> DataFrame:
     """Each host's daily visitors by its date lists and by its arrays, and which falls short.
 

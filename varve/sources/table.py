@@ -128,6 +128,11 @@ class Table:
         """The finished partitions, ascending. A partition can be finished and empty."""
         return self._finished.periods()
 
+    def version(self, partition: Period) -> str | None:
+        """The path of one of the partition's files, if any. Every write gives them new names."""
+        file = self._location(partition).any_entry()
+        return file.path if file else None
+
     def read(self, partitions: Iterable[Period] | None = None) -> DataFrame:
         """The rows of the given partitions, which must be finished, or of all finished ones."""
         finished = set(self.partitions())
